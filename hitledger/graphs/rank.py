@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitledger.graphs.hubs import OutEdges
-from hitledger.operators.shares import with_group_total
+from hitledger.operators.shares import with_group_totals
 from hitledger.sources.scratch import materialize
 
 _POOL = ""
@@ -48,7 +48,7 @@ def _flows(edges: DataFrame, nodes: DataFrame, count: int, damping: float) -> Da
     is sent to a node also credits the pool with the part that this node will spread next.
     """
     share = (damping * F.col("weight") / F.col("total")).alias("share")
-    linked = with_group_total(edges, "src", "dst", "weight", "total").select("src", "dst", share)
+    linked = with_group_totals(edges, "src", "dst", total="weight").select("src", "dst", share)
     to_nodes = linked.union(nodes.select(F.lit(_POOL), "node", F.lit(1.0)))
     spread = F.when(F.col("has_edges"), 1 - damping).otherwise(1.0) / count
     to_pool = (

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hitledger.functions import clock
 from hitledger.functions import requests as R
+from hitledger.sources.scratch import staged
 from hitledger.sources.store import Store, Table
 
 DAILY_TOTALS = Table(
@@ -43,7 +44,8 @@ def add_batch(store: Store, requests: DataFrame, batch: str) -> None:
 
     with store.change() as tables:
         if tables.claim(f"{DAILY_TOTALS.name}/{batch}"):
-            tables.merge(DAILY_TOTALS, totals, add)
+            with staged(store.spark, totals) as new:
+                tables.merge(DAILY_TOTALS, new, add)
 
 
 def outcome_of(store: Store, latest_batch: str) -> DataFrame:

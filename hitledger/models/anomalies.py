@@ -1,8 +1,9 @@
 """Scoring unusual behaviour without labels.
 
-The score follows ECOD (Li et al., 2022): each measure adds the negative logarithm of the share
-of host days on which it is at least as high. That needs no assumption about the distributions,
-is not thrown by the outliers themselves, and names the measure that stands out most.
+As in ECOD (Li et al., 2022), a measure's surprise is the negative logarithm of the share of
+host days on which it is at least as high. That needs no assumption about the distributions
+and is not thrown by the outliers themselves. The score is the Euclidean length of the
+surprises: several measures rise with any busy day, and their plain sum would drown one extreme.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,7 +31,7 @@ def anomalous_host_days(requests: DataFrame, flagged_share: float = 0.01) -> Dat
     strongest = F.array_position("surprises", F.array_max("surprises")).cast("int")
     scored = days.withColumn("surprises", surprises).select(
         *days.columns,
-        F.aggregate("surprises", F.lit(0.0), lambda total, one: total + one).alias("anomaly_score"),
+        F.aggregate("surprises", F.lit(0.0), F.hypot).alias("anomaly_score"),
         F.element_at(F.lit(measures), strongest).alias("reason"),
     )
     threshold = scored.agg(F.percentile_approx("anomaly_score", 1 - flagged_share)).scalar()

@@ -20,7 +20,7 @@ from hitledger.functions import clock, endpoints
 from hitledger.operators.navigation import page_views
 from hitledger.operators.ordered import running_total, scan_in_order
 from hitledger.operators.ranking import first_rows_per_group
-from hitledger.operators.shares import grand_total, with_group_total
+from hitledger.operators.shares import grand_total, with_group_totals
 from hitledger.sources.scratch import materialize
 
 _WHOLE_SITE = "*"
@@ -81,7 +81,7 @@ def _unseen_leaders(views: DataFrame, k: int) -> DataFrame:
     site_share = (F.col("viewers") / grand_total(pages, "viewers")).alias("site_share")
     listed = pages.select("*", scopes, (-F.col("viewers")).alias("popular_first"))
     ranked = scan_in_order(listed, ["scope"], ["popular_first", "page"], rank=running_total(F.lit(1)))
-    charts = with_group_total(ranked, "scope", "page", "viewers", "scope_viewers").select(
+    charts = with_group_totals(ranked, "scope", "page", scope_viewers="viewers").select(
         "scope",
         "rank",
         "page",
@@ -91,7 +91,7 @@ def _unseen_leaders(views: DataFrame, k: int) -> DataFrame:
 
     known = seen.select("host", scopes).groupBy("host", "scope").count()
     # Every page lies in two scopes, so a host's counts add up to twice its pages.
-    wanted = with_group_total(known, "host", "scope", "count", "total").select(
+    wanted = with_group_totals(known, "host", "scope", total="count").select(
         "host",
         "scope",
         (2 * F.col("count") / F.col("total")).alias("interest"),

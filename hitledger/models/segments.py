@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitledger.functions import endpoints
@@ -27,15 +27,16 @@ def cluster_hosts(requests: DataFrame, k: int = 5, starts: int = 3) -> DataFrame
     }
     per_host = requests.where(R.has_host()).groupBy("host")
     hosts = materialize(per_host.agg(*(value.alias(name) for name, value in features.items())))
-    if hosts.isEmpty():
+    moments = hosts.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in features)).first()
+    standardized = [
+        (F.col(name) - mean) / spread
+        for name, (mean, spread) in zip(features, moments)
+        if spread and spread > _NO_SPREAD
+    ]
+    if not standardized:
         return hosts.withColumn("segment", F.lit(0))
-    moments = hosts.agg(*(F.array(F.avg(n), F.stddev_pop(n)).alias(n) for n in features)).first()
 
-    def standardized(name: str) -> Column:
-        mean, spread = moments[name]
-        return (F.col(name) - mean) / spread if spread > _NO_SPREAD else F.lit(0.0)
-
-    points = hosts.withColumn("features", array_to_vector(F.array(*map(standardized, features))))
+    points = hosts.withColumn("features", array_to_vector(F.array(*standardized)))
     kmeans = KMeans(k=k, maxIter=50, tol=0.01, predictionCol="segment")
     fits = (kmeans.setSeed(seed).fit(points) for seed in range(starts))
     best = min(fits, key=lambda model: model.summary.trainingCost)

@@ -1,23 +1,33 @@
 """Route templates: the long tail of endpoints folded into a few patterns.
 
-Paths with the same number of segments are compared place by place, as in frequent-word log
-clustering (Vaarandi, 2003). A segment is part of a route if it is common in its place; any
-other is a variable. So ``/birds/heron/img/map.gif`` becomes ``/{name}/{name}/img/map.gif``.
+Paths with equally many segments are compared place by place, as in frequent-word log
+clustering (Vaarandi, 2003). A segment that is common in its place is a fixed word of a route,
+and any other is a variable. So ``/birds/heron/img/map.gif`` may become
+``/{name}/{name}/img/map.gif``. Query strings play no part.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitledger.functions import endpoints
 from hitledger.functions import requests as R
 from hitledger.operators.ranking import heaviest
+from hitledger.operators.shares import grand_total, with_group_totals
 from hitledger.sources.scratch import materialize
 
+# A segment is common if it occurs in this share of the distinct endpoints that have its place.
+COMMON_SHARE = 0.02
+# Words and file types rarer than both of these are taken for typos, even if alone in their place.
+MIN_REQUESTS = 5
+MIN_TRAFFIC_SHARE = 0.0005
 
-def endpoint_templates(requests: DataFrame, min_share: float = 0.1) -> DataFrame:
-    """One row per learned ``template``, with its endpoints, its busiest path and its traffic."""
+_NUMBER = r"^\d+(\.\w+)?\z"
+
+
+def endpoint_templates(requests: DataFrame, max_choices: int = 8) -> DataFrame:
+    """One row per learned ``template``: its endpoints, its busiest path and its traffic."""
     return (
-        path_templates(requests, min_share)
+        path_templates(requests, max_choices)
         .groupBy("template")
         .agg(
             *R.sums("endpoints"),
@@ -27,12 +37,60 @@ def endpoint_templates(requests: DataFrame, min_share: float = 0.1) -> DataFrame
     )
 
 
-def path_templates(requests: DataFrame, min_share: float = 0.1) -> DataFrame:
-    """Every ``path`` with its traffic and its ``template``. Query strings play no part."""
+def path_templates(requests: DataFrame, max_choices: int = 8) -> DataFrame:
+    """Every ``path`` with its traffic and its ``template``.
+
+    A place with more than ``max_choices`` common segments is a variable all the same, except
+    for a segment that draws most of its requests.
+    """
     paths = materialize(
         requests.groupBy("endpoint")
         .agg(R.requests(), R.not_found(), R.total_bytes())
         .groupBy(endpoints.path().alias("path"))
         .agg(F.count("*").alias("endpoints"), *R.sums("requests", "not_found", "total_bytes"))
     )
-    return paths.withColumn("template", F.col("path"))
+    is_last = F.col("position") == F.col("depth")
+    segments = (
+        paths.withColumn("depth", F.regexp_count("path", F.lit("/")))
+        .select("*", F.posexplode(F.split("path", "/")).alias("position", "segment"))
+        .withColumn("file_type", F.when(is_last, endpoints.file_type("segment")).otherwise(""))
+    )
+    least = F.greatest(F.lit(MIN_REQUESTS), grand_total(paths, "requests") * MIN_TRAFFIC_SHARE)
+    is_used = F.col("requests") >= least
+    words = _fixed_words(segments, max_choices).where(is_used).select("position", "segment")
+    types = segments.groupBy("file_type").agg(*R.sums("requests")).where(is_used)
+
+    segment = F.col("segment")
+    variable = F.when(segment.rlike(_NUMBER), "{number}").otherwise("{name}")
+    ending = F.when(F.col("is_known_type"), F.nullif("file_type", F.lit("")))
+    piece = F.when(F.col("is_word") | (segment == ""), segment).otherwise(
+        F.concat_ws(".", variable, ending)
+    )
+    in_order = F.array_sort(F.collect_list(F.struct("position", piece.alias("piece"))))
+    return (
+        segments.join(_marked(words, "is_word"), ["position", "segment"], "left")
+        .join(_marked(types.select("file_type"), "is_known_type"), "file_type", "left")
+        .groupBy(*paths.columns)
+        .agg(F.array_join(in_order["piece"], "/").alias("template"))
+    )
+
+
+def _fixed_words(segments: DataFrame, max_choices: int) -> DataFrame:
+    place = F.struct("depth", "position", "file_type").alias("place")
+    usage = segments.groupBy(place, "position", "segment").agg(*R.sums("endpoints", "requests"))
+    compared = with_group_totals(
+        usage, "place", "segment", all_endpoints="endpoints", all_requests="requests"
+    )
+    is_common = F.col("endpoints") >= COMMON_SHARE * F.col("all_endpoints")
+    dominates = F.col("requests") * 2 > F.col("all_requests")
+    # The filter leaves at most 1 / COMMON_SHARE + 1 rows of a place for the window.
+    return (
+        compared.where(is_common | dominates)
+        .withColumn("choices", F.count("*").over(Window.partitionBy("place")))
+        .where((F.col("choices") <= max_choices) | dominates)
+        .where(~F.col("segment").rlike(_NUMBER))
+    )
+
+
+def _marked(keys: DataFrame, flag: str) -> DataFrame:
+    return materialize(keys.distinct().withColumn(flag, F.lit(True)))

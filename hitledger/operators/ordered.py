@@ -64,7 +64,7 @@ def running_total(value: Column) -> Scan:
         value,
         over=lambda column, window: F.sum(column).over(_earlier(window)),
         summary=lambda place: F.sum(value),
-        finish=lambda own, others: value + F.zeroifnull(own) + F.zeroifnull(others),
+        finish=lambda own, others: F.zeroifnull(value) + F.zeroifnull(own) + F.zeroifnull(others),
     )
 
 

@@ -11,13 +11,13 @@ def grand_total(rows: DataFrame, column: str) -> Column:
     return rows.agg(F.sum(column)).scalar()
 
 
-def with_group_total(rows: DataFrame, key: str, member: str, column: str, name: str) -> DataFrame:
-    """Add the sum of ``column`` over the rows with the same ``key``, as ``name``.
+def with_group_totals(rows: DataFrame, key: str, member: str, **totals: str) -> DataFrame:
+    """Add sums over the rows with the same ``key``; ``totals`` maps new names to columns.
 
     A group is salted by ``member``, a column that varies within it. Only its partial sums,
     one per salt, meet in one task. ``rows`` is read twice.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(member), F.lit(_SALTS)))
-    total = F.sum(F.sum(column)).over(Window.partitionBy(key))
-    totals = salted.groupBy(key, "_salt").agg(total.alias(name))
-    return salted.join(totals, [key, "_salt"]).drop("_salt")
+    group = Window.partitionBy(key)
+    sums = [F.sum(F.sum(column)).over(group).alias(name) for name, column in totals.items()]
+    return salted.join(salted.groupBy(key, "_salt").agg(*sums), [key, "_salt"]).drop("_salt")

@@ -1,6 +1,8 @@
 """Small files and listings on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -48,6 +50,16 @@ class Folder:
         self._fs.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def short_lived_child(self, label: str) -> Iterator[str]:
+        """Like ``temporary_child``, but the new subfolder is removed at the end of the block."""
+        path = self.temporary_child(label)
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._hadoop_path(path), True)
+            self._fs.cancelDeleteOnExit(self._hadoop_path(path))
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 

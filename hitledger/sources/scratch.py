@@ -23,9 +23,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     of the rows when it chooses how to join them.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "stage")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(spark, rows, scratch_folder(spark, "stage"))
+
+
+@contextmanager
+def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, for jobs that run again and again."""
+    with Folder(spark, _shared_folder(spark)).short_lived_child("stage") as path:
+        yield _write_and_read(spark, rows, path)
 
 
 @contextmanager
@@ -38,6 +43,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

@@ -13,7 +13,7 @@ what the owner's lifecycle rules may purge.
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hitledger.sources.folders import Folder
-from hitledger.sources.scratch import cached, scratch_folder
+from hitledger.sources.scratch import scratch_folder
 
-Dates = Iterable[date | None]
+Dates = Collection[date | None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -97,12 +97,14 @@ class Snapshot:
     def merge(
         self, table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
-        """Rewrite the dates that ``rows`` touch as ``combine(stored rows, rows)``."""
-        with cached(rows):
-            dates = None
-            if table.partition_by:
-                dates = [row[0] for row in rows.select(table.partition_by).distinct().collect()]
-            self.replace(table, combine(self.read(table, dates), rows), dates)
+        """Rewrite the dates that ``rows`` touch as ``combine(stored rows, rows)``.
+
+        ``rows`` is read more than once, so it should be staged.
+        """
+        dates = None
+        if table.partition_by:
+            dates = [row[0] for row in rows.select(table.partition_by).distinct().collect()]
+        self.replace(table, combine(self.read(table, dates), rows), dates)
 
     def upsert(self, table: Table, rows: DataFrame, keys: list[str]) -> None:
         """Store ``rows`` in the place of those with equal keys. The keys must fix the date."""
@@ -111,7 +113,14 @@ class Snapshot:
             same_key = [stored[key].eqNullSafe(new[key]) for key in keys]
             return stored.join(new, same_key, "left_anti").unionByName(new.select(*table.columns))
 
-        self.merge(table, rows, overlay)
+        if self.folders(table):
+            self.merge(table, rows, overlay)
+        else:
+            self.append(table, rows)
+
+    def compact(self, table: Table, dates: Dates | None = None) -> None:
+        """Rewrite the many small folders that appending leaves as one per date."""
+        self.replace(table, self.read(table, dates), dates)
 
     def claim(self, source: str, sequence: int = 0) -> bool:
         """Note that this change applies batch ``sequence`` of ``source``; false if one has."""

@@ -1,13 +1,14 @@
 """What all feed jobs share: starting, storing each batch exactly once, and replaying."""
 
 from abc import ABC, abstractmethod
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hitledger.operators.series import consecutive_parts
 from hitledger.settings import overridden
-from hitledger.sources.scratch import cached, scratch_folder
+from hitledger.sources.scratch import scratch_folder, staged
 from hitledger.sources.store import Snapshot, Store
 from hitledger.streaming.feed import Feed
 
@@ -66,13 +67,16 @@ class FeedJob(ABC):
             job.catch_up()
         return job.result()
 
+    @cached_property
+    def _stream(self) -> DataFrame:
+        return self.changes(self.feed.read(self.store.spark))
+
     def _start(self, settings: dict[str, str], **trigger) -> StreamingQuery:
         spark = self.store.spark
         # The first start fixes the number of state stores, each of which costs every batch time.
         one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
         writer = (
-            self.changes(self.feed.read(spark))
-            .writeStream.outputMode(self.output_mode)
+            self._stream.writeStream.outputMode(self.output_mode)
             .foreachBatch(self._store_batch)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
@@ -81,8 +85,8 @@ class FeedJob(ABC):
             return writer.start()
 
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch), self.store.change() as tables:
-            # Counting runs the batch in full, which Spark needs to advance its own state even
-            # when the batch was stored just before a stop and comes again.
-            if batch.count() and tables.claim(type(self).__name__, batch_id):
-                self.apply(tables, batch)
+        # Staging runs the stateful operators exactly once. Spark needs that to advance its own
+        # state, even for a batch that was stored just before a stop and now comes again.
+        with staged(self.store.spark, batch) as rows, self.store.change() as tables:
+            if not rows.isEmpty() and tables.claim(type(self).__name__, batch_id):
+                self.apply(tables, rows)
