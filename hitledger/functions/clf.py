@@ -5,14 +5,16 @@
 Each field is the first match of its own pattern, so damage to one part of a line
 leaves the other parts readable. Unmatched text is ``''`` and an unmatched number is null.
 
-Searching every line once per field is the main cost of a log job. Most lines are
-therefore recognised by a single anchored match, ``regular_head``, and cut at their
-separators; only the rest are searched. Both ways give the same fields.
+Searching every line once per field is the main cost of a log job. Most lines are therefore
+recognised by a single anchored match, ``regular_head``, and cut at known byte offsets; only
+the rest are searched. Both ways give the same fields.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hitledger.functions.text import before_first
+
 # The field patterns, in Java syntax. HOST and REQUEST leave no ambiguity about where a word
 # ends, so a miss on a long word takes linear time. "\z" is the very end of the line.
 CLOCK = r"\d\d/\w{3}/\d{4}:\d\d:\d\d:\d\d [+-]\d{4}"
@@ -21,73 +23,99 @@ TIMESTAMP = rf"\[({CLOCK})\]"
 REQUEST = r'"(\S+)\s(\S+)(?:\s+(\S*))?"'
 STATUS = r"\s(\d{3})\s"
 SIZE = r"\s(\d+)\z"
-REGULAR_HEAD = rf'^[\w-]+\.[\w.-]{{2,}} - - \[{CLOCK}\] "[A-Z]+ /\S* HTTP/\d\.\d" \d\d\d(?= )'
+
+# A flawless line up to its status. After the size, it may have quoted fields such as a referrer.
+REGULAR_HEAD = (
+    rf'^[\w-]+\.[\w.-]{{2,}} - - \[{CLOCK}\] "[A-Z]+ /\S* HTTP/\d\.\d" \d\d\d '
+    r'(?=(?:\d+|-)(?:\z| ".*"\z))'
+)
 
 # Month names as servers write them; any other spelling makes the time unreadable.
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
 
 def regular_head(line: Column) -> Column:
-    """The line from its host to its status if that part is flawless, else ``''``."""
+    """The line up to its size if it is flawless, else ``''``."""
     return F.regexp_extract(line, REGULAR_HEAD, 0)
 
 
 def fields(line: Column, head: Column) -> dict[str, Column]:
     """The seven fields of ``line`` by name, given its ``regular_head``."""
     is_regular = head != ""
-    cut = F.substring_index
-
-    def field(from_head: Column, pattern: str, group: int = 1) -> Column:
-        return F.when(is_regular, from_head).otherwise(F.regexp_extract(line, pattern, group))
-
+    cut = _cut_fields(line, head)
     return {
-        "host": field(cut(head, " ", 1), HOST),
-        "timestamp": field(cut(cut(head, "]", 1), "[", -1), TIMESTAMP),
-        "method": field(cut(cut(head, " ", 6), '"', -1), REQUEST, 1),
-        "endpoint": field(cut(cut(head, " ", -3), " ", 1), REQUEST, 2),
-        "protocol": field(cut(cut(head, " ", -2), '"', 1), REQUEST, 3),
-        "status": _number(field(cut(head, " ", -1), STATUS), "int"),
-        "content_size": _number(F.regexp_extract(_last_words(line), SIZE, 1), "bigint"),
+        name: F.when(is_regular, cut[name]).otherwise(searched)
+        for name, searched in _searched_fields(line).items()
     }
 
 
 def has_status(line: Column) -> Column:
     """Whether the line holds a three-digit word with white space on both sides."""
-    return line.rlike(STATUS)
+    return _last_words(line, 3).rlike(STATUS) | line.rlike(STATUS)
 
 
 def has_size(line: Column) -> Column:
     """Whether the line ends in white space and digits, however many."""
-    return _last_words(line).rlike(SIZE)
+    return _last_words(line, 2).rlike(SIZE)
 
 
 def wall_clock(timestamp: Column) -> Column:
     """The time of a timestamp field as written, offset ignored; null if it cannot exist."""
-    month_numbers = F.str_to_map(F.lit(",".join(f"{m}:{n}" for n, m in enumerate(MONTHS, 1))))
-    iso = F.concat(
-        F.nullif(timestamp.substr(8, 4), F.lit("0000")),
-        F.lit("-"),
-        F.try_element_at(month_numbers, timestamp.substr(4, 3)),
-        F.lit("-"),
-        timestamp.substr(1, 2),
-        F.lit(" "),
-        timestamp.substr(13, 8),
-    )
+    numbers = F.str_to_map(F.lit(",".join(f"{name}:-{n}-" for n, name in enumerate(MONTHS, 1))))
+    year = F.nullif(_slice(timestamp, 7, 4), F.lit("0000"))
+    month = F.try_element_at(numbers, _slice(timestamp, 3, 3))
+    iso = F.concat(year, month, _slice(timestamp, 0, 2), F.lit(" "), _slice(timestamp, 12, 8))
     return iso.try_cast("timestamp_ntz")
 
 
 def utc_offset_seconds(timestamp: Column) -> Column:
     """How far the clock of a timestamp field is ahead of UTC: 19800 for ``+0530``."""
-    hours, minutes = (timestamp.substr(start, 2).try_cast("int") for start in (23, 25))
-    sign = F.when(timestamp.substr(22, 1) == "-", -1).otherwise(1)
-    return sign * (hours * 3600 + minutes * 60)
+    hhmm = _slice(timestamp, 21, 5).try_cast("int")
+    return (hhmm / 100).cast("int") * 3600 + hhmm % 100 * 60
+
+
+def _searched_fields(line: Column) -> dict[str, Column]:
+    def number(digits: Column, sql_type: str) -> Column:
+        # A failing try_cast costs a JVM exception, so the common failure is ruled out first.
+        return F.nullif(digits, F.lit("")).try_cast(sql_type)
+
+    return {
+        "host": F.regexp_extract(line, HOST, 1),
+        "timestamp": F.regexp_extract(line, TIMESTAMP, 1),
+        "method": F.regexp_extract(line, REQUEST, 1),
+        "endpoint": F.regexp_extract(line, REQUEST, 2),
+        "protocol": F.regexp_extract(line, REQUEST, 3),
+        "status": number(F.regexp_extract(line, STATUS, 1), "int"),
+        "content_size": number(F.regexp_extract(_last_words(line, 2), SIZE, 1), "bigint"),
+    }
+
+
+def _cut_fields(line: Column, head: Column) -> dict[str, Column]:
+    """In a regular head only the host, the method and the endpoint vary in length."""
+    clock_width = len("dd/Mon/yyyy:HH:mm:ss -zzzz")
+    host = before_first(head, " ")
+    clock_start = F.octet_length(host) + len(" - - [")
+    request_start = clock_start + (clock_width + len('] "'))
+    size_start = F.octet_length(head)
+    protocol_start = size_start - len('HTTP/1.1" 200 ')
+    method_and_endpoint = _slice(head, request_start, protocol_start - 1 - request_start)
+    ends_in_size = ~line.endswith("-") & ~line.endswith('"')
+    size = F.when(ends_in_size, _slice(line, size_start, F.octet_length(line)))
+    return {
+        "host": host,
+        "timestamp": _slice(head, clock_start, clock_width),
+        "method": before_first(method_and_endpoint, " "),
+        "endpoint": _last_words(method_and_endpoint, 1),
+        "protocol": _slice(head, protocol_start, len("HTTP/1.1")),
+        "status": _slice(head, size_start - len("200 "), 3).try_cast("int"),
+        "content_size": size.try_cast("bigint"),
+    }
 
 
-def _last_words(line: Column) -> Column:
-    """The end of the line, which is all that SIZE can match in."""
-    return F.substring_index(line, " ", -2)
+def _slice(text: Column, offset: Column | int, length: Column | int) -> Column:
+    """A substring by bytes, counted from 0. By characters it would decode all that precede it."""
+    return F.substring(text.cast("binary"), offset + 1, length).cast("string")
 
 
-def _number(digits: Column, sql_type: str) -> Column:
-    # A failing try_cast costs a JVM exception, so the common failure is ruled out first.
-    return F.nullif(digits, F.lit("")).try_cast(sql_type)
+def _last_words(text: Column, count: int) -> Column:
+    return F.substring_index(text, " ", -count)

@@ -12,6 +12,10 @@ NOT_MODIFIED = 304
 NOT_FOUND = 404
 
 
+def has_status() -> Column:
+    return F.col("status").isNotNull()
+
+
 def has_time() -> Column:
     return F.col("time").isNotNull()
 

@@ -12,23 +12,30 @@ class OutEdges:
 
     def __init__(self, edges: DataFrame) -> None:
         self._edges = materialize(edges)
-        self._hubs = None
-        limit = min_slice_rows(edges.sparkSession)
-        if self._edges.count() > limit:
-            shards = F.ceil(F.count("*") / limit).alias("shards")
-            self._hubs = materialize(self._edges.groupBy("src").agg(shards).where("shards > 1"))
+        self._hubs = _hubs_of(self._edges)
+        if self._hubs is not None:
             shard = F.pmod(F.xxhash64("dst"), "shards")
-            sharded = self._with_shard_count(self._edges).withColumn("shard", shard)
+            sharded = self._with_shard_count(self._edges, "src").withColumn("shard", shard)
             self._edges = materialize(sharded.drop("shards"))
 
-    def leaving(self, nodes: DataFrame, how: str = "inner") -> DataFrame:
-        """Join rows that name a ``node`` with the edges out of it; ``node`` becomes ``src``."""
-        nodes = nodes.withColumnRenamed("node", "src")
-        if self._hubs is None:
-            return nodes.join(self._edges, "src", how)
-        every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-        mirrored = self._with_shard_count(nodes).withColumn("shard", every_shard)
-        return mirrored.join(self._edges, ["src", "shard"], how).drop("shard", "shards")
-
-    def _with_shard_count(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._hubs, "src", "left").fillna(1, subset=["shards"])
+    def leaving(self, nodes: DataFrame, strategy: str | None = None) -> DataFrame:
+        """Join rows that name a ``node`` with the edges out of it; ``strategy`` is a join hint."""
+        matches = [F.col("node") == F.col("src")]
+        if self._hubs is not None:
+            mirrors = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+            nodes = self._with_shard_count(nodes, "node").withColumn("mirror", mirrors)
+            matches.append(F.col("mirror") == F.col("shard"))
+        return (nodes.hint(strategy) if strategy else nodes).join(self._edges, matches)
+
+    def _with_shard_count(self, rows: DataFrame, node: str) -> DataFrame:
+        return rows.join(self._hubs.toDF(node, "shards"), node, "left").fillna({"shards": 1})
+
+
+def _hubs_of(edges: DataFrame) -> DataFrame | None:
+    """The nodes with more edges than suit one task, and their numbers of shards."""
+    limit = min_slice_rows(edges.sparkSession)
+    if edges.count() <= limit:
+        return None
+    shards = F.ceil(F.count("*") / limit).alias("shards")
+    hubs = materialize(edges.groupBy("src").agg(shards).where("shards > 1"))
+    return None if hubs.isEmpty() else hubs

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hitledger.graphs.hubs import OutEdges
 from hitledger.sources.scratch import materialize
 
-_STEPS_PER_STAGE = 6
+_LEVELS_PER_TABLE = 8
 
 
 def shortest_paths(edges: DataFrame, start: str) -> DataFrame:
@@ -15,32 +15,20 @@ def shortest_paths(edges: DataFrame, start: str) -> DataFrame:
     Of several nodes one step nearer, ``via`` is the least. There is no limit on the depth.
     """
     out_edges = OutEdges(edges.select("src", "dst"))
-    reached = edges.sparkSession.range(1, numPartitions=1).select(
+    depth = 0
+    reached = frontier = edges.sparkSession.range(1, numPartitions=1).select(
         F.lit(start).alias("node"), F.lit(0).alias("depth"), F.lit(None).cast("string").alias("via")
     )
-    searched = deepest = 0
-    while deepest == searched:
-        for depth in range(searched, searched + _STEPS_PER_STAGE):
-            reached = _step(reached, out_edges, depth)
-        reached = materialize(reached)
-        searched += _STEPS_PER_STAGE
-        deepest = reached.agg(F.max("depth")).first()[0]
-    return reached
-
-
-def _step(reached: DataFrame, out_edges: OutEdges, depth: int) -> DataFrame:
-    """Extend the search beyond the nodes at ``depth``, reading ``reached`` only once."""
-    known = F.struct(F.col("src").alias("node"), "depth", "via")
-    found = F.struct(
-        F.when(F.col("depth") == depth, F.col("dst")).alias("node"),
-        F.lit(depth + 1).alias("depth"),
-        F.col("src").alias("via"),
-    )
-    return (
-        out_edges.leaving(reached, "left")
-        .select(F.inline(F.array(known, found)))
-        .where(F.col("node").isNotNull())
-        .groupBy("node")
-        .agg(F.min(F.struct("depth", "via")).alias("best"))
-        .select("node", "best.*")
-    )
+    while True:
+        depth += 1
+        frontier = materialize(
+            out_edges.leaving(frontier)
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.lit(depth).alias("depth"), F.min("src").alias("via"))
+            .join(reached, "node", "left_anti")
+        )
+        if frontier.isEmpty():
+            return reached
+        reached = reached.unionByName(frontier)
+        if depth % _LEVELS_PER_TABLE == 0:
+            reached = materialize(reached)

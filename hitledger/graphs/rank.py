@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitledger.graphs.hubs import OutEdges
-from hitledger.operators.shares import with_group_totals
 from hitledger.sources.scratch import materialize
 
-_POOL = ""
+_POOL = -1
 _STEPS_PER_STAGE = 7
 
 
@@ -18,42 +17,52 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     rest, or everything if it has no edges, is spread evenly over all nodes.
     """
     edges = materialize(edges)
+    # The steps shuffle numbers instead of names. Sorting makes a retried task number alike.
     nodes = materialize(
-        edges.selectExpr("stack(2, src, true, dst, false) AS (node, has_edges)")
-        .groupBy("node")
-        .agg(F.bool_or("has_edges").alias("has_edges"))
+        edges.selectExpr("stack(2, src, weight, dst, NULL) AS (name, weight)")
+        .groupBy("name")
+        .agg(F.sum("weight").alias("out_weight"))
+        .sortWithinPartitions("name")
+        .withColumn("node", F.monotonically_increasing_id())
     )
     count = nodes.count()
     if not count:
-        return nodes.select("node", F.lit(0.0).alias("score"))
+        return nodes.select(F.col("name").alias("node"), F.lit(0.0).alias("score"))
 
     flows = OutEdges(_flows(edges, nodes, count, damping))
     scores = edges.sparkSession.range(1, numPartitions=1).select(
-        F.lit(_POOL).alias("node"), F.lit(1 / count).alias("score")
+        F.lit(_POOL).cast("bigint").alias("node"), F.lit(1 / count).alias("score")
     )
+    received = F.sum(F.col("score") * F.col("share")).alias("score")
     # The first step hands out the starting scores from the pool.
     for step in range(iterations + 1):
         if step and step % _STEPS_PER_STAGE == 0:
             scores = materialize(scores)
-        received = F.sum(F.col("score") * F.col("share")).alias("score")
-        scores = flows.leaving(scores).groupBy(F.col("dst").alias("node")).agg(received)
-    return scores.where(F.col("node") != _POOL)
+        # A shuffle join reuses the partitions of the last step and one shuffle of the matrix.
+        sent = flows.leaving(scores, "shuffle_hash")
+        scores = sent.groupBy(F.col("dst").alias("node")).agg(received)
+    return scores.join(nodes, "node").select(F.col("name").alias("node"), "score")
 
 
 def _flows(edges: DataFrame, nodes: DataFrame, count: int, damping: float) -> DataFrame:
-    """The matrix of one step, as ``(src, dst, share)``.
+    """The matrix of one step, as ``(src, dst, share)`` over the nodes' numbers.
 
     The evenly spread amount depends on all scores, which would take an extra job per step.
     It is instead kept in one more node, the pool, which gives its value to every node. Whatever
     is sent to a node also credits the pool with the part that this node will spread next.
     """
-    share = (damping * F.col("weight") / F.col("total")).alias("share")
-    linked = with_group_totals(edges, "src", "dst", total="weight").select("src", "dst", share)
-    to_nodes = linked.union(nodes.select(F.lit(_POOL), "node", F.lit(1.0)))
-    spread = F.when(F.col("has_edges"), 1 - damping).otherwise(1.0) / count
-    to_pool = (
-        to_nodes.join(nodes.withColumnRenamed("node", "dst"), "dst")
-        .groupBy("src")
-        .agg(F.lit(_POOL), F.sum(F.col("share") * spread))
+    spread = F.when(F.isnull("out_weight"), 1.0).otherwise(1 - damping) / count
+    receivers = nodes.select(F.col("name").alias("to"), F.col("node").alias("dst"), spread.alias("spread"))
+    along_edges = (
+        edges.selectExpr("src AS name", "dst AS to", "weight")
+        .join(nodes, "name")
+        .join(receivers, "to")
+        .select("node", "dst", damping * F.col("weight") / F.col("out_weight"), "spread")
+    )
+    from_pool = receivers.select(F.lit(_POOL), "dst", F.lit(1.0), "spread")
+    to_nodes = along_edges.union(from_pool).toDF("src", "dst", "share", "spread")
+    return (
+        to_nodes.selectExpr("src", f"stack(2, dst, share, {_POOL}L, share * spread) AS (dst, share)")
+        .groupBy("src", "dst")
+        .agg(F.sum("share").alias("share"))
     )
-    return to_nodes.union(to_pool)

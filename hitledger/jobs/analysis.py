@@ -1,4 +1,9 @@
-"""The whole standard analysis, from a folder of log files to one table of reports."""
+"""The whole standard analysis, from a folder of log files to one table of reports.
+
+Running the report operators one by one would parse the log fourteen times, or need a stored
+copy of it. Instead it is parsed once and counted under three sets of keys as it goes by, and
+every report is added up from these counts.
+"""
 
 import logging
 from dataclasses import dataclass
@@ -7,7 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitledger.operators import errors, parsing, traffic
+from hitledger.functions import requests as R
+from hitledger.operators import parsing
 from hitledger.sources.logfiles import scan_for_parsing
 from hitledger.sources.scratch import materialize
 
@@ -16,55 +22,103 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Analysis:
-    """What ``analyse_logs`` found. ``requests`` is stored, so further reports need no parsing."""
+    """How many lines were read and dropped, and the ``reports`` as ``(report, item, amount)``."""
 
     lines: int
     null_lines: int
     lines_without_status: int
-    requests: DataFrame
     reports: DataFrame
 
 
 def analyse_logs(spark: SparkSession, folder: str, pattern: str = "*.gz") -> Analysis:
-    """Parse the log files once, audit and clean the rows, and build all reports on them."""
-    parsed = parsing.parse_access_log(scan_for_parsing(spark, folder, pattern))
-    stored = materialize(parsing.with_event_time(parsed))
-    # A text field is null only if its whole line is.
-    is_null_line = F.isnull("method")
-    counts = stored.agg(
-        F.count("*").alias("lines"),
-        F.count_if(is_null_line).alias("null_lines"),
-        F.count_if(~is_null_line & F.isnull("status")).alias("lines_without_status"),
-    )
-    audit = counts.first().asDict()
-    log.info("Read %s: %s", folder, audit)
-    requests = parsing.fill_content_size(parsing.drop_missing_status(stored))
-    return Analysis(**audit, requests=requests, reports=standard_reports(requests))
-
-
-def standard_reports(requests: DataFrame) -> DataFrame:
-    """The size, status, host, endpoint, daily and 404 reports as ``(report, item, amount)``."""
-    everything = F.lit("all")
-    reports = {
-        "content_size": traffic.describe_content_size(requests),
-        "status": traffic.status_frequency(requests),
-        "top_hosts": traffic.top_hosts(requests),
-        "top_endpoints": traffic.top_endpoints(requests),
-        "top_error_endpoints": errors.top_error_endpoints(requests),
-        "unique_hosts": traffic.unique_hosts(requests).select(everything, "*"),
-        "daily_hosts": traffic.daily_unique_hosts(requests),
-        "daily_avg_reqs": traffic.daily_requests_per_host(requests).select("day", "avg_reqs"),
-        "not_found_total": errors.not_found_count(requests).select(everything, "*"),
-        "not_found_endpoints": errors.top_not_found_endpoints(requests),
-        "not_found_hosts": errors.top_not_found_hosts(requests),
-        "not_found_by_day": errors.not_found_by_day(requests),
-        "not_found_top_days": errors.top_not_found_days(requests),
-        "not_found_by_hour": errors.not_found_by_hour(requests),
+    """``analyse_lines`` for the log files in a folder."""
+    return analyse_lines(scan_for_parsing(spark, folder, pattern))
+
+
+def analyse_lines(lines: DataFrame) -> Analysis:
+    """Parse, audit and clean lines, and report on sizes, statuses, hosts, endpoints and 404s."""
+    parsed = parsing.with_clean_fields(lines)
+    counts = materialize(_count(parsed))
+
+    per_size = counts.where(F.isnotnull("content_size"))
+    audited = {
+        "lines": F.lit(True),
+        "null_lines": F.col("is_null_line"),
+        "lines_without_status": ~F.col("is_null_line") & F.isnull("status"),
     }
-    uniform = [
-        report.toDF("item", "amount").select(
-            F.lit(name).alias("report"), F.col("item").cast("string"), F.col("amount").cast("double")
+    totals = (F.zeroifnull(F.sum(F.when(which, F.col("count")))) for which in audited.values())
+    audit = dict(zip(audited, per_size.agg(*totals).first()))
+    log.info("Audit of the log: %s", audit)
+
+    labelled = (
+        report.toDF("item", "amount").selectExpr(
+            f"'{name}' AS report", "string(item) AS item", "double(amount) AS amount"
         )
-        for name, report in reports.items()
+        for name, report in _reports(parsing.drop_missing_status(counts)).items()
+    )
+    return Analysis(**audit, reports=reduce(DataFrame.union, labelled))
+
+
+def _count(parsed: DataFrame) -> DataFrame:
+    """Count every row by host, by endpoint and by size; a count's other keys are null."""
+    key_sets = [
+        ["status", "host", "day", "hour"],
+        ["status", "endpoint"],
+        ["status", "content_size", "is_null_line"],
     ]
-    return reduce(DataFrame.unionByName, uniform)
+    derived = {
+        "day": F.dayofmonth("time"),
+        "hour": F.when(R.is_not_found(), F.hour("time")),
+        "is_null_line": F.isnull("value"),
+    }
+    keys = dict.fromkeys(key for key_set in key_sets for key in key_set)
+    return parsed.withColumns(derived).groupingSets(key_sets, *keys).count()
+
+
+def _reports(counts: DataFrame) -> dict[str, DataFrame]:
+    """Each report as two columns, its item and its amount."""
+
+    def total(rows: DataFrame, key: str) -> DataFrame:
+        return rows.groupBy(key).agg(*R.sums("count"))
+
+    def top(rows: DataFrame, key: str, k: int) -> DataFrame:
+        return total(rows, key).orderBy(F.desc("count"), key).limit(k)
+
+    per_host, per_endpoint, per_size = (
+        counts.where(F.isnotnull(key)) for key in ("host", "endpoint", "content_size")
+    )
+    misses = per_host.where(R.is_not_found())
+    timed = per_host.where(F.isnotnull("day"))
+    return {
+        "content_size": _size_summary(per_size),
+        "status": total(per_size, "status"),
+        "top_hosts": top(per_host, "host", 10),
+        "top_endpoints": top(per_endpoint, "endpoint", 20),
+        "top_error_endpoints": top(per_endpoint.where(R.is_error()), "endpoint", 10),
+        "unique_hosts": per_host.agg(F.lit("all"), R.hosts()),
+        "daily_hosts": per_host.groupBy("day").agg(R.hosts()),
+        "daily_avg_reqs": timed.groupBy("day").agg(F.sum("count") / R.hosts()),
+        "not_found_total": misses.agg(F.lit("all"), F.zeroifnull(F.sum("count"))),
+        "not_found_endpoints": top(per_endpoint.where(R.is_not_found()), "endpoint", 20),
+        "not_found_hosts": top(misses, "host", 20),
+        "not_found_by_day": total(misses, "day"),
+        "not_found_top_days": top(misses, "day", 3),
+        "not_found_by_hour": total(misses, "hour"),
+    }
+
+
+def _size_summary(per_size: DataFrame) -> DataFrame:
+    size, count = F.col("content_size").cast("double"), F.col("count")
+    mean = F.sum(size * count) / F.sum(count)
+    squares = count * (size - per_size.agg(mean).scalar()) ** 2
+    return (
+        per_size.withColumn("squares", squares)
+        .agg(
+            F.zeroifnull(F.sum(count)).alias("count"),
+            mean.alias("mean"),
+            F.sqrt(F.try_divide(F.sum("squares"), F.sum(count) - 1)).alias("stddev"),
+            F.min(size).alias("min"),
+            F.max(size).alias("max"),
+        )
+        .unpivot([], None, "item", "amount")
+    )

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from hitledger.functions import clock
 from hitledger.functions import requests as R
 from hitledger.operators import parsing
-from hitledger.sources.logfiles import scan_for_parsing
-from hitledger.sources.scratch import materialize
+from hitledger.sources.logfiles import scan_for_parsing, scan_log_lines
 from hitledger.sources.store import Store, Table
 from hitledger.sources.tables import REQUEST_FIELDS
 
@@ -22,32 +21,31 @@ class LostRowsError(RuntimeError):
     """The stored rows do not add up to the lines that were read."""
 
 
-def load_request_table(
-    store: Store, folder: str, pattern: str = "*.gz", dates: Collection[date] | None = None
-) -> None:
+def load_request_table(store: Store, folder: str, pattern: str = "*.gz") -> None:
     """Make the request table and the quarantine mirror the log files in ``folder``.
 
     Requests without a time are kept under a null date, and lines without a status go to the
-    quarantine. With ``dates``, the requests of all other dates stay as they are stored. The
-    load is published only if the rows read back add up to the lines read.
+    quarantine. The load is published only if the rows read back add up to a separate count of
+    the lines.
     """
-    parsed = parsing.with_fields(scan_for_parsing(store.spark, folder, pattern))
-    is_rejected = F.isnull("status")
-    routed = parsing.with_event_time(parsed).withColumns(
-        {"value": F.when(is_rejected, F.col("value")), "log_date": clock.log_date()}
-    )
-    if dates is not None:
-        routed = routed.where(is_rejected | F.col("log_date").isin(*dates))
-    routed = materialize(routed)
-    read = routed.count()
-
+    lines = scan_for_parsing(store.spark, folder, pattern)
+    parsed = parsing.with_clean_fields(lines)
     with store.change() as tables:
-        requests = parsing.fill_content_size(parsing.drop_missing_status(routed))
-        tables.replace(REQUESTS, requests, dates)
-        tables.replace(QUARANTINE, routed.where(is_rejected))
-        stored = tables.read(REQUESTS, dates).count() + tables.read(QUARANTINE).count()
+        tables.drop(REQUESTS)
+        tables.drop(QUARANTINE)
+        tables.split(parsed.select("*", clock.log_date()), R.has_status(), REQUESTS, QUARANTINE)
+        stored = tables.read(REQUESTS).count() + tables.read(QUARANTINE).count()
+        read = scan_log_lines(store.spark, folder, pattern).count()
         if stored != read:
-            raise LostRowsError(f"Read {read} lines from {folder} but stored {stored}")
+            raise LostRowsError(f"{folder} has {read} lines, but {stored} were stored")
+
+
+def reload_dates(store: Store, folder: str, dates: Collection[date], pattern: str = "*.gz") -> None:
+    """Replace the stored requests of some dates by those in ``folder``, and leave the rest."""
+    requests = parsing.timed_requests(scan_for_parsing(store.spark, folder, pattern))
+    wanted = requests.select("*", clock.log_date()).where(F.col("log_date").isin(*dates))
+    with store.change() as tables:
+        tables.replace(REQUESTS, wanted, dates)
 
 
 def load_summary(store: Store) -> DataFrame:

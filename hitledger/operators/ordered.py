@@ -8,12 +8,13 @@ The cuts are sampled from the full sort key, so even rows that share a key and a
 divided. Where the cuts fall affects only the balance of the tasks, never the result.
 """
 
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from hitledger.settings import min_slice_rows
 from hitledger.sources.scratch import cached
@@ -74,18 +75,25 @@ def scan_in_order(rows: DataFrame, keys: list[str], order: list[str], **scans: S
     ``order`` must tell the rows of a key apart. ``rows`` is sampled right away and read up to
     twice more later, so it should be a plain scan or a materialized table.
     """
-    slice_number = _slice_number(rows, keys, order)
-    if slice_number is None:
+    place, key_hash = F.struct(*keys, *order), F.xxhash64(F.lit(0), *keys)
+    places = rows.select(*keys, *order)
+    cuts = _sample_cuts(places, F.to_json(place), key_hash)
+    # A single cut may fall into any key by chance; a key with two is larger than a slice.
+    cuts_in = Counter(key for _, key in cuts)
+    hot_keys = {key for key, count in cuts_in.items() if count > 1}
+    if not hot_keys:
         whole = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns(
             {name: s.finish(s.over(s.value, whole), F.lit(None)) for name, s in scans.items()}
         )
 
-    sliced = rows.withColumn("_slice", slice_number)
+    is_hot = key_hash.isin(*hot_keys)
+    hot_cuts = [cut for cut, key in cuts if key in hot_keys]
+    sliced = rows.withColumn("_slice", F.when(is_hot, _cuts_passed(place, hot_cuts, places.schema)))
     group = [*keys, "_slice"]
     across = Window.partitionBy(*keys).orderBy("_slice")
     others = (
-        sliced.where(F.col("_slice").isNotNull())
+        sliced.where(is_hot)
         .groupBy(*group)
         .agg(*(s.summary(F.struct(*order)).alias(name) for name, s in scans.items()))
         .select(
@@ -101,26 +109,18 @@ def scan_in_order(rows: DataFrame, keys: list[str], order: list[str], **scans: S
     ).drop("_slice", "_group", "_rest")
 
 
-def _slice_number(rows: DataFrame, keys: list[str], order: list[str]) -> Column | None:
-    """Each row's slice, null for a key that stays whole; None if the table needs no cuts."""
-    place = F.struct(*keys, *order)
-    key_hash = F.xxhash64(F.lit(0), *keys)
-    cuts = _sample_cuts(rows.select(*keys, *order), F.to_json(place), key_hash)
-    if not cuts:
-        return None
-    texts, cut_keys = zip(*cuts)
-    schema = ArrayType(rows.select(*keys, *order).schema)
-    cut_array = F.from_json(F.lit(f"[{','.join(texts)}]"), schema)
+def _cuts_passed(place: Column, cuts: list[str], schema: StructType) -> Column:
+    """How many of the ordered ``cuts``, given as JSON, lie at or before ``place``."""
+    cut_array = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(schema))
 
     def advance(passed: Column, step: Column) -> Column:
         return passed + F.when(F.get(cut_array, passed + step - 1) <= place, step).otherwise(0)
 
     binary_search_steps = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
-    cuts_passed = F.aggregate(F.lit(binary_search_steps), F.lit(0), advance)
-    return F.when(key_hash.isin(*set(cut_keys)), cuts_passed)
+    return F.aggregate(F.lit(binary_search_steps), F.lit(0), advance)
 
 
-def _sample_cuts(places: DataFrame, *describe: Column) -> list:
+def _sample_cuts(places: DataFrame, *describe: Column) -> list[Row]:
     """Fewer than ``MAX_SLICES`` rows that divide ``places`` about evenly, in order."""
     spark = places.sparkSession
     slice_rows = min_slice_rows(spark)

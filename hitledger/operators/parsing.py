@@ -11,6 +11,8 @@ Further columns, such as a line or file number, are passed through. No line can
 operators fail, and fields that a query does not use are never extracted.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +24,8 @@ FIELDS = ("host", "timestamp", "method", "endpoint", "protocol", "status", "cont
 
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add the seven fields beside the raw line. A null line gives seven nulls."""
-    line = F.col("value")
-    headed = _with_column_once(lines, "_head", clf.regular_head(line))
-    return headed.withColumns(clf.fields(line, F.col("_head"))).drop("_head")
+    headed = _with_column_once(lines, "_head", clf.regular_head(F.col("value")))
+    return headed.withColumns(_field_columns()).drop("_head")
 
 
 def parse_access_log(lines: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def with_event_time(parsed: DataFrame) -> DataFrame:
 
 def drop_missing_status(parsed: DataFrame) -> DataFrame:
     """Drop the rows without a status, the only ones that cleaning removes."""
-    return parsed.where(F.col("status").isNotNull())
+    return parsed.where(R.has_status())
 
 
 def fill_content_size(parsed: DataFrame, value: int = 0) -> DataFrame:
@@ -72,20 +73,20 @@ def fill_content_size(parsed: DataFrame, value: int = 0) -> DataFrame:
     return parsed.fillna(value, subset=["content_size"])
 
 
-def clean_parsed(parsed: DataFrame) -> DataFrame:
-    """Turn parsed rows into requests."""
-    return with_event_time(fill_content_size(drop_missing_status(parsed)))
+def with_clean_fields(lines: DataFrame) -> DataFrame:
+    """Add the fields of a request beside every raw line, also one that has no status."""
+    return with_event_time(fill_content_size(with_fields(lines)))
 
 
 def clean_access_log(lines: DataFrame) -> DataFrame:
     """Turn lines into requests. Store or cache the result to feed many reports from one parse."""
-    return clean_parsed(parse_access_log(lines))
+    return _clean(parse_access_log(lines))
 
 
 def timed_requests(lines: DataFrame) -> DataFrame:
     """The requests that have a time, with their clock's ``utc_offset`` in seconds."""
     offset = clf.utc_offset_seconds(F.col("timestamp"))
-    requests = clean_parsed(parse_access_log(lines).withColumn("utc_offset", offset))
+    requests = _clean(parse_access_log(lines).withColumn("utc_offset", offset))
     return _with_column_once(requests, "time", F.col("time")).where(R.has_time())
 
 
@@ -95,10 +96,20 @@ def requests_with_status(lines: DataFrame, status: int) -> DataFrame:
     return clean_access_log(candidates).where(R.status_in(status))
 
 
+def _clean(parsed: DataFrame) -> DataFrame:
+    return with_event_time(fill_content_size(drop_missing_status(parsed)))
+
+
 def _extract(lines: DataFrame, *wanted: str) -> DataFrame:
     return parse_access_log(lines).drop(*(field for field in FIELDS if field not in wanted))
 
 
+@cache
+def _field_columns() -> dict[str, Column]:
+    """Built once: it takes hundreds of calls into the JVM, and every query starts with it."""
+    return clf.fields(F.col("value"), F.col("_head"))
+
+
 def _with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly value that is filtered on later.
 

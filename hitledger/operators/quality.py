@@ -12,8 +12,7 @@ from hitledger.operators.parsing import (
     FIELDS,
     drop_missing_status,
     fill_content_size,
-    parse_access_log,
-    with_event_time,
+    with_clean_fields,
     with_fields,
 )
 from hitledger.sources.scratch import materialize
@@ -92,7 +91,7 @@ def file_faults(lines: DataFrame) -> DataFrame:
         "no_time": ~no_status & ~R.has_time(),
         "no_endpoint": ~no_status & ~R.has_endpoint(),
     }
-    flagged = with_event_time(parse_access_log(lines)).withColumns(faults)
+    flagged = with_clean_fields(lines).withColumns(faults)
     return flagged.groupBy("file_id").agg(
         F.count("*").alias("n_lines"),
         *(F.count_if(name).alias(name) for name in faults),

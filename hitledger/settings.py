@@ -10,7 +10,7 @@ MIN_SLICE_ROWS_SETTING = "spark.hitledger.minSliceRows"
 
 def min_slice_rows(spark: SparkSession) -> int:
     """The fewest rows that are worth a task of their own when a hot key is split."""
-    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, "150000"))
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, "100000"))
 
 
 @contextmanager

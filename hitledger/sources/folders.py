@@ -16,13 +16,15 @@ class Folder:
         self._hadoop_path = context._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(path).getFileSystem(context._jsc.hadoopConfiguration())
 
-    def names(self, prefix: str = "") -> list[str]:
-        """The names in the folder that start with ``prefix``, in order."""
-        return [entry.getPath().getName() for entry in self._entries(prefix)]
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, both relative to the folder."""
+        depth = pattern.count("/") + 1
+        paths = (entry.getPath().toString() for entry in self._entries(pattern))
+        return ["/".join(path.split("/")[-depth:]) for path in paths]
 
-    def last_name(self, prefix: str = "") -> str | None:
-        """The last of ``names``, without fetching the others."""
-        entries = self._entries(prefix)
+    def last_matching(self, pattern: str) -> str | None:
+        """The greatest name in the folder that matches a glob pattern."""
+        entries = self._entries(pattern)
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
     def read_text(self, name: str) -> str:
@@ -63,5 +65,5 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def _entries(self, prefix: str):
-        return self._fs.globStatus(self._child(f"{prefix}*")) or []
+    def _entries(self, pattern: str):
+        return self._fs.globStatus(self._child(pattern)) or []

@@ -5,7 +5,7 @@ write goes to a new folder, and a small manifest that lists the current folders
 last. Readers go by the newest manifest, so they never see the work of a stopped job.
 
     <store>/manifests/v0000000007.json
-    <store>/<table>/write=<id>/<partition column>=<value>/part-*.parquet
+    <store>/data/_write=<id>/_table=<name>/<date column>=<date>/part-*.parquet
 
 A store has one writer at a time. Nothing is ever deleted from it; ``retired_folders`` names
 what the owner's lifecycle rules may purge.
@@ -18,7 +18,8 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hitledger.sources.folders import Folder
@@ -45,18 +46,19 @@ class Table:
 class Snapshot:
     """The tables of a store as one manifest lists them, plus the changes made since."""
 
-    def __init__(self, spark: SparkSession, path: str, manifest: dict) -> None:
+    def __init__(self, spark: SparkSession, data: Folder, manifest: dict) -> None:
         self._spark = spark
-        self._path = path
+        self._data = data
         self.manifest = manifest
 
     def read(self, table: Table, dates: Dates | None = None) -> DataFrame:
         """The rows of the table, or of some of its dates. A table never written is empty."""
-        root = f"{self._path}/{table.name}"
-        paths = [f"{root}/{folder}" for folder in self.folders(table, dates)]
+        paths = [f"{self._data.path}/{folder}" for folder in self.folders(table, dates)]
         reader = self._spark.read.schema(table.schema)
-        if paths and table.partition_by:
-            reader = reader.option("basePath", root)
+        if not paths:
+            return reader.parquet().limit(0)
+        if table.partition_by:
+            reader = reader.option("basePath", self._data.path)
         return reader.parquet(*paths).select(*table.columns)
 
     def folders(self, table: Table, dates: Dates | None = None) -> list[str]:
@@ -73,16 +75,16 @@ class Snapshot:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. A large date is written by many tasks and a small one as a single file."""
-        write = f"write=w{uuid.uuid4().hex}"
-        path = f"{self._path}/{table.name}/{write}"
-        rows = rows.select(*table.columns)
-        if column := table.partition_by:
-            rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
-            added = [f"{write}/{name}" for name in Folder(self._spark, path).names(f"{column}=")]
-        else:
-            rows.write.parquet(path)
-            added = [write]
-        self.manifest["tables"][table.name] = self.folders(table) + added
+        self._write(rows.select(*table.columns, F.lit(table.name).alias("_table")), table)
+
+    def split(self, rows: DataFrame, condition: Column, table: Table, otherwise: Table) -> None:
+        """Add each row to one of two tables, in a single pass. The second is not partitioned."""
+        goes_first = F.col("_table") == table.name
+        first, second = table.columns, otherwise.columns
+        owned = {name: F.when(goes_first, F.col(name)) for name in first if name not in second}
+        owned |= {name: F.when(~goes_first, F.col(name)) for name in second if name not in first}
+        target = F.when(condition, table.name).otherwise(otherwise.name).alias("_table")
+        self._write(rows.select(*dict.fromkeys(first + second), target).withColumns(owned), table)
 
     def drop(self, table: Table, dates: Dates | None = None) -> None:
         """Take some dates, or all rows, out of the table without reading them."""
@@ -102,7 +104,7 @@ class Snapshot:
         ``rows`` is read more than once, so it should be staged.
         """
         dates = None
-        if table.partition_by:
+        if table.partition_by and self.folders(table):
             dates = [row[0] for row in rows.select(table.partition_by).distinct().collect()]
         self.replace(table, combine(self.read(table, dates), rows), dates)
 
@@ -113,10 +115,7 @@ class Snapshot:
             same_key = [stored[key].eqNullSafe(new[key]) for key in keys]
             return stored.join(new, same_key, "left_anti").unionByName(new.select(*table.columns))
 
-        if self.folders(table):
-            self.merge(table, rows, overlay)
-        else:
-            self.append(table, rows)
+        self.merge(table, rows, overlay)
 
     def compact(self, table: Table, dates: Dates | None = None) -> None:
         """Rewrite the many small folders that appending leaves as one per date."""
@@ -129,6 +128,17 @@ class Snapshot:
         self.manifest["applied"][source] = sequence
         return True
 
+    def _write(self, rows: DataFrame, like: Table) -> None:
+        levels = ["_table"]
+        if like.partition_by:
+            levels.append(like.partition_by)
+            rows = rows.hint("rebalance", *levels)
+        write = f"_write=w{uuid.uuid4().hex}"
+        rows.write.partitionBy(*levels).parquet(f"{self._data.path}/{write}")
+        for folder in self._data.matching(write + "/*=*" * len(levels)):
+            name = folder.split("/")[1].removeprefix("_table=")
+            self.manifest["tables"].setdefault(name, []).append(folder)
+
 
 class Store:
     """A folder of tables that change together."""
@@ -137,6 +147,7 @@ class Store:
         self.spark = spark
         self.path = path.rstrip("/")
         self._manifests = Folder(spark, f"{self.path}/manifests")
+        self._data = Folder(spark, f"{self.path}/data")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Store":
@@ -149,10 +160,10 @@ class Store:
 
     def snapshot(self) -> Snapshot:
         """A consistent view of all tables."""
-        newest = self._manifests.last_name("v")
+        newest = self._manifests.last_matching("v*.json")
         empty = {"version": 0, "tables": {}, "applied": {}}
         manifest = json.loads(self._manifests.read_text(newest)) if newest else empty
-        return Snapshot(self.spark, self.path, manifest)
+        return Snapshot(self.spark, self._data, manifest)
 
     @contextmanager
     def change(self) -> Iterator[Snapshot]:
@@ -167,16 +178,10 @@ class Store:
 
     def retired_folders(self, table: Table) -> list[str]:
         """Folders that are no longer, or never became, part of the table. Ask between runs."""
-        root = f"{self.path}/{table.name}"
-        found = Folder(self.spark, root).names("write=")
-        if table.partition_by:
-            found = [
-                f"{write}/{name}"
-                for write in found
-                for name in Folder(self.spark, f"{root}/{write}").names(f"{table.partition_by}=")
-            ]
+        writes = self._data.matching(f"_write=*/_table={table.name}")
+        found = [leaf for top in writes for leaf in self._data.matching(f"{top}/*=*") or [top]]
         current = set(self.snapshot().folders(table))
-        return [f"{root}/{folder}" for folder in found if folder not in current]
+        return [f"{self._data.path}/{folder}" for folder in found if folder not in current]
 
 
 def _date_of(folder: str) -> date | None:

@@ -7,7 +7,6 @@ from hitledger.functions import clock
 from hitledger.functions import requests as R
 from hitledger.operators.parsing import requests_with_status, timed_requests
 from hitledger.operators.reliability import working_endpoints
-from hitledger.sources.scratch import staged
 from hitledger.sources.store import Snapshot, Store, Table
 from hitledger.streaming.feed import Feed, is_on_time, wall_clock_of
 from hitledger.streaming.job import FeedJob
@@ -113,9 +112,8 @@ class ErrorRecovery(FeedJob):
         successes = tables.read(self.RECENT_SUCCESSES).unionByName(new_successes)
 
         is_settled = clock.to_seconds("failed_at") + self.PATIENCE < earliest_to_come
-        with staged(self.store.spark, self._match(failures, successes)) as matched:
-            tables.append(self.SETTLED, matched.where(is_settled))
-            tables.replace(self.PENDING, matched.where(~is_settled))
+        tables.drop(self.PENDING)
+        tables.split(self._match(failures, successes), is_settled, self.SETTLED, self.PENDING)
         still_needed = successes.where(clock.to_seconds() > earliest_to_come)
         tables.replace(self.RECENT_SUCCESSES, still_needed.distinct())
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitledger.functions import clock
+from hitledger.functions import requests as R
 from hitledger.operators import parsing
 from hitledger.sources.store import Snapshot, Table
 from hitledger.sources.tables import REQUEST_FIELDS, SCHEMAS
@@ -24,12 +25,11 @@ class CleanRequests(FeedJob):
     output_mode = "append"
 
     def changes(self, messages: DataFrame) -> DataFrame:
-        return parsing.with_fields(self.feed.once(messages))
+        return self.feed.once(messages)
 
     def apply(self, tables: Snapshot, batch: DataFrame) -> None:
-        requests = parsing.clean_parsed(batch)
-        tables.append(self.REQUESTS, requests.withColumn("ship_date", clock.log_date("shipped_at")))
-        tables.append(self.QUARANTINE, batch.where(F.isnull("status")))
+        dated = parsing.with_clean_fields(batch).withColumn("ship_date", clock.log_date("shipped_at"))
+        tables.split(dated, R.has_status(), self.REQUESTS, self.QUARANTINE)
 
     def result(self) -> DataFrame:
         return self.store.read(self.REQUESTS).drop("ship_date")
@@ -45,8 +45,8 @@ class FeedHealth(FeedJob):
     )
 
     def changes(self, messages: DataFrame) -> DataFrame:
-        lag = F.when(F.isnotnull("status"), clock.to_seconds("shipped_at") - clock.to_seconds())
-        distinct = parsing.with_event_time(parsing.parse_access_log(self.feed.once(messages)))
+        lag = F.when(R.has_status(), clock.to_seconds("shipped_at") - clock.to_seconds())
+        distinct = parsing.with_clean_fields(self.feed.once(messages))
         # Each message is seen as every copy that arrives, and once more with its lag.
         both = distinct.select("shipped_at", "server_name", lag.alias("lag")).unionByName(
             messages.select("shipped_at", "server_name", F.lit(1).alias("copy")),

@@ -12,13 +12,17 @@ from hitledger.sources.scratch import scratch_folder, staged
 from hitledger.sources.store import Snapshot, Store
 from hitledger.streaming.feed import Feed
 
-# State grows with the traffic, so it is kept on disk and only its changes are uploaded.
-STATE_SETTINGS = {
+# State grows with the traffic, so it is kept on disk. Counting its rows costs a read per write.
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A running job uploads only the changes of its state. A short run would have to replay them all.
+_WHILE_FOLLOWING = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
+# Expired state is cleared by the next run's first batch, not by an extra empty one.
+_WHILE_CATCHING_UP = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 class FeedJob(ABC):
@@ -45,13 +49,11 @@ class FeedJob(ABC):
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Follow the feed in the background, from where the last run ended."""
-        return self._start({}, processingTime=every)
+        return self._start(_WHILE_FOLLOWING, processingTime=every)
 
     def catch_up(self) -> None:
         """Work off the messages that have arrived since the last run, then stop."""
-        # Expired state is cleared by the next run's first batch, not by an extra empty one.
-        no_empty_batch = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        self._start(no_empty_batch, availableNow=True).awaitTermination()
+        self._start(_WHILE_CATCHING_UP, availableNow=True).awaitTermination()
 
     @classmethod
     def replay(cls, messages: DataFrame, batches: int = 3, **arguments) -> DataFrame:
@@ -81,7 +83,7 @@ class FeedJob(ABC):
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
         )
-        with overridden(spark, STATE_SETTINGS | one_per_core | settings):
+        with overridden(spark, _STATE_ON_DISK | one_per_core | settings):
             return writer.start()
 
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -8,7 +8,6 @@ from hitledger.functions import requests as R
 from hitledger.operators.parsing import clean_access_log, timed_requests
 from hitledger.operators.ranking import first_rows_per_group
 from hitledger.operators.sessions import SESSION_GAP, extend_sessions
-from hitledger.sources.scratch import staged
 from hitledger.sources.store import Snapshot, Table
 from hitledger.streaming.feed import is_on_time, wall_clock_of
 from hitledger.streaming.ingest import FEED_REQUEST_FIELDS
@@ -140,9 +139,9 @@ class HostSessions(FeedJob):
     def apply(self, tables: Snapshot, batch: DataFrame) -> None:
         last_chance = clock.to_seconds("session_end") + SESSION_GAP
         is_finished = last_chance < self.feed.earliest_second_after(batch)
-        with staged(self.store.spark, extend_sessions(tables.read(self.OPEN), batch)) as sessions:
-            tables.append(self.FINISHED, sessions.where(is_finished))
-            tables.replace(self.OPEN, sessions.where(~is_finished))
+        sessions = extend_sessions(tables.read(self.OPEN), batch)
+        tables.drop(self.OPEN)
+        tables.split(sessions, is_finished, self.FINISHED, self.OPEN)
 
     def result(self) -> DataFrame:
         tables = self.store.snapshot()

@@ -37,7 +37,9 @@ def log_folder(spark, tmp_path):
 def test_the_analysis_counts_what_it_drops(spark, log_folder):
     found = analysis.analyse_logs(spark, log_folder)
     assert (found.lines, found.null_lines, found.lines_without_status) == (6, 0, 2)
-    assert found.requests.count() == 4
+    assert rows_of(found.reports.where("report = 'status'")) == [("status", "200", 4.0)]
+    found = analysis.analyse_lines(tables.lines(spark, [None, None, "torn", line()]))
+    assert (found.lines, found.null_lines, found.lines_without_status) == (4, 2, 1)
 
 
 def test_loading_again_or_after_a_stop_is_like_loading_once(store, log_folder):
@@ -54,14 +56,14 @@ def test_loading_again_or_after_a_stop_is_like_loading_once(store, log_folder):
 
 def test_one_date_can_be_reloaded_alone(store, log_folder):
     load.load_request_table(store, log_folder)
-    load.load_request_table(store, log_folder, dates=[TOMORROW])
+    load.reload_dates(store, log_folder, [TOMORROW])
     assert store.read(load.REQUESTS).count() == 4
     assert [f.rpartition("=")[2] for f in store.retired_folders(load.REQUESTS)] == [str(TOMORROW)]
 
 
 def test_a_load_that_loses_rows_is_not_published(store, log_folder):
-    append = Snapshot.append
-    with mock.patch.object(Snapshot, "append", lambda s, t, rows: append(s, t, rows.limit(1))):
+    split = Snapshot.split
+    with mock.patch.object(Snapshot, "split", lambda s, rows, *to: split(s, rows.limit(1), *to)):
         with pytest.raises(load.LostRowsError):
             load.load_request_table(store, log_folder)
     assert store.read(load.REQUESTS).isEmpty()

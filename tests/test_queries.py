@@ -31,6 +31,8 @@ def check(spark, name, data, data_dir):
         session.conf.set(key, value)
     query = QUERIES[name]
     result = query.run(session, data_dir)
+    plan = result._jdf.queryExecution().simpleString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan), plan
     if query.sql:
         is_ordered = re.search(r"ORDER BY [^()]*$", query.sql) is not None
         assert_matches_sql(result, query.sql, data_dir, is_ordered)
