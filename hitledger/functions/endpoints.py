@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hitledger.functions.text import after_first, ascii_lower, before_first
 
 PAGE_ENDINGS = ("/", ".html")
+DOWNLOAD_ENDINGS = (".pdf", ".zip", ".mp4")
 
 
 def path(endpoint: Column | str = "endpoint") -> Column:
@@ -44,3 +45,8 @@ def ends_in(*endings: str) -> Column:
 def is_page() -> Column:
     """Whether the endpoint is something people read rather than an asset or a script."""
     return ends_in(*PAGE_ENDINGS)
+
+
+def is_download() -> Column:
+    """Whether the endpoint is a file that people save or play."""
+    return ends_in(*DOWNLOAD_ENDINGS)

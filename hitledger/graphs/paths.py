@@ -16,8 +16,8 @@ def shortest_paths(edges: DataFrame, start: str) -> DataFrame:
     """
     out_edges = OutEdges(edges.select("src", "dst"))
     depth = 0
-    reached = frontier = edges.sparkSession.range(1, numPartitions=1).select(
-        F.lit(start).alias("node"), F.lit(0).alias("depth"), F.lit(None).cast("string").alias("via")
+    reached = frontier = edges.sparkSession.sql(
+        "VALUES (:start, 0, string(NULL)) AS start(node, depth, via)", {"start": start}
     )
     while True:
         depth += 1

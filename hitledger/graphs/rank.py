@@ -30,9 +30,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         return nodes.select(F.col("name").alias("node"), F.lit(0.0).alias("score"))
 
     flows = OutEdges(_flows(edges, nodes, count, damping))
-    scores = edges.sparkSession.range(1, numPartitions=1).select(
-        F.lit(_POOL).cast("bigint").alias("node"), F.lit(1 / count).alias("score")
-    )
+    scores = edges.sparkSession.sql(f"VALUES ({_POOL}L, 1 / {count}) AS pool(node, score)")
     received = F.sum(F.col("score") * F.col("share")).alias("score")
     # The first step hands out the starting scores from the pool.
     for step in range(iterations + 1):
@@ -52,7 +50,7 @@ def _flows(edges: DataFrame, nodes: DataFrame, count: int, damping: float) -> Da
     is sent to a node also credits the pool with the part that this node will spread next.
     """
     spread = F.when(F.isnull("out_weight"), 1.0).otherwise(1 - damping) / count
-    receivers = nodes.select(F.col("name").alias("to"), F.col("node").alias("dst"), spread.alias("spread"))
+    receivers = nodes.select("name", "node", spread).toDF("to", "dst", "spread")
     along_edges = (
         edges.selectExpr("src AS name", "dst AS to", "weight")
         .join(nodes, "name")
@@ -61,8 +59,6 @@ def _flows(edges: DataFrame, nodes: DataFrame, count: int, damping: float) -> Da
     )
     from_pool = receivers.select(F.lit(_POOL), "dst", F.lit(1.0), "spread")
     to_nodes = along_edges.union(from_pool).toDF("src", "dst", "share", "spread")
-    return (
-        to_nodes.selectExpr("src", f"stack(2, dst, share, {_POOL}L, share * spread) AS (dst, share)")
-        .groupBy("src", "dst")
-        .agg(F.sum("share").alias("share"))
-    )
+    and_to_pool = f"stack(2, dst, share, {_POOL}L, share * spread) AS (dst, share)"
+    flows = to_nodes.selectExpr("src", and_to_pool)
+    return flows.groupBy("src", "dst").agg(F.sum("share").alias("share"))

@@ -1,6 +1,6 @@
 """Log retention: old requests are kept only as hourly totals."""
 
-from datetime import datetime, time
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,9 +28,10 @@ def expire_requests(store: Store, cutoff: datetime, table: Table = HISTORY) -> N
     Both tables change in one step. Whole dates are dropped without being rewritten, and
     requests without a time never expire.
     """
+    is_expired = F.col("time") < clock.at(cutoff)
+    last_date = (cutoff - datetime.resolution).date()
     with store.change() as tables:
-        dates = [day for day in tables.dates(table) if day and datetime.combine(day, time()) < cutoff]
-        is_expired = F.col("time") < clock.at(cutoff)
+        dates = [day for day in tables.dates(table) if day and day <= last_date]
         expired = tables.read(table, dates).where(is_expired)
         if expired.isEmpty():
             return

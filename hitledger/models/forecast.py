@@ -10,13 +10,16 @@ from hitledger.functions import requests as R
 from hitledger.operators.series import fill_gaps
 from hitledger.sources.scratch import materialize
 
+# Traffic grows and shrinks, so its level is taken from this many weeks before the cutoff.
+LEVEL_WEEKS = 5
+
 
 def forecast_hourly_requests(requests: DataFrame, cutoff: datetime, hours: int = 168) -> DataFrame:
     """For each hour from ``cutoff``: its ``actual`` load, the ``forecast`` and a ``baseline``.
 
-    The forecast is the weekday's median load times the hour's usual share of a day, both
-    learned before the cutoff; the median shrugs off outages and one-off busy days. The
-    baseline is the mean of all training hours.
+    The forecast is the weekday's median load in the last weeks times the hour's usual share of
+    a day, both learned before the cutoff. The median shrugs off outages and one-off busy days.
+    The baseline is the mean of all training hours.
     """
     first = clock.slot_of(clock.HOUR, clock.at(cutoff))
     hour = F.col("hour")
@@ -32,7 +35,8 @@ def forecast_hourly_requests(requests: DataFrame, cutoff: datetime, hours: int =
     mean = F.zeroifnull(training.agg(F.avg("actual")).scalar())
     hour_means = training.groupBy("hour_of_day").agg(F.avg("actual").alias("hour_mean"))
     weekday_levels = (
-        training.groupBy("weekday", "log_date")
+        training.where(hour >= first - LEVEL_WEEKS * 7 * 24)
+        .groupBy("weekday", "log_date")
         .agg(F.avg("actual").alias("level"))
         .groupBy("weekday")
         .agg(F.median("level").alias("level"))

@@ -10,11 +10,13 @@ from hitledger.functions import requests as R
 from hitledger.models.evaluation import ranking_quality
 from hitledger.sources.scratch import materialize
 
-# Evidence never fades below this many halvings, so that old requests keep a usable weight.
+HALF_LIFE = 7 * clock.DAY
+
+# Evidence never fades by more halvings than this, so that old requests keep a usable weight.
 _MAX_HALVINGS = 100
 
 
-def predict_not_found(requests: DataFrame, cutoff: datetime, half_life_days: int = 7) -> DataFrame:
+def predict_not_found(requests: DataFrame, cutoff: datetime) -> DataFrame:
     """Each request from ``cutoff`` on with its outcome and the ``probability`` of a 404.
 
     The model backs off through rates learned before the cutoff: that of the path, of the paths
@@ -23,33 +25,41 @@ def predict_not_found(requests: DataFrame, cutoff: datetime, half_life_days: int
     recent requests, because pages are removed and restored.
     """
     is_training = F.col("time") < clock.at(cutoff)
-    age = (clock.to_seconds(clock.at(cutoff)) - clock.to_seconds()) / (half_life_days * clock.DAY)
-    weight = F.pow(0.5, F.least(age, F.lit(_MAX_HALVINGS)))
-    rate = F.sum(weight * R.is_not_found().cast("int")) / F.sum(weight)
-    paths = materialize(
-        requests.where(is_training)
-        .groupBy(endpoints.path().alias("key"))
-        .agg(rate.alias("rate"), F.count("*").alias("observations"))
+    later = requests.where(~is_training).withColumn("path", endpoints.path())
+    rates = materialize(_path_rates(requests.where(is_training), cutoff))
+    probabilities = materialize(_back_off(later.select("path").distinct(), rates))
+    return later.join(probabilities, "path").select(
+        "request_id", R.is_not_found().alias("is_not_found"), "probability"
     )
-    overall = paths.agg((F.zeroifnull(F.sum("rate")) + 0.5) / (F.count("*") + 1)).scalar()
-    levels = [
-        (part, paths.groupBy(part("key")).agg(F.avg("rate"), F.count("*")).toDF(*paths.columns))
-        for part in (endpoints.file_type, endpoints.file_name)
-    ]
-
-    scored = requests.where(~is_training).withColumn("probability", overall)
-    observations = F.col("observations")
-    refined = (F.col("rate") * observations + F.col("probability")) / (observations + 1)
-    for part, rates in [*levels, (endpoints.path, paths)]:
-        scored = (
-            scored.withColumn("key", part())
-            .join(rates, "key", "left")
-            .withColumn("probability", F.coalesce(refined, "probability"))
-            .drop(*rates.columns)
-        )
-    return scored.select("request_id", R.is_not_found().alias("is_not_found"), "probability")
 
 
 def prediction_quality(scored: DataFrame) -> DataFrame:
     """``ranking_quality`` of the probabilities."""
     return ranking_quality(scored, "is_not_found", "probability")
+
+
+def _path_rates(training: DataFrame, cutoff: datetime) -> DataFrame:
+    age = clock.to_seconds(clock.at(cutoff)) - clock.to_seconds()
+    weight = F.pow(0.5, F.least(age / HALF_LIFE, F.lit(_MAX_HALVINGS)))
+    missed = F.sum(F.when(R.is_not_found(), F.col("weight")).otherwise(0))
+    return (
+        training.withColumn("weight", weight)
+        .groupBy(endpoints.path().alias("path"))
+        .agg((missed / F.sum("weight")).alias("rate"), F.count("*").alias("observations"))
+    )
+
+
+def _back_off(paths: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each of ``paths`` with its ``probability``, refined from the coarsest rate to its own."""
+    overall = rates.agg((F.zeroifnull(F.sum("rate")) + 0.5) / (F.count("*") + 1)).scalar()
+    levels = [
+        (key, materialize(rates.groupBy(key.alias("key")).agg(F.avg("rate"), F.count("*"))))
+        for key in (endpoints.file_type("path"), endpoints.file_name("path"))
+    ]
+    weight = F.col("observations")
+    refined = (F.col("rate") * weight + F.col("probability")) / (weight + 1)
+    paths = paths.withColumn("probability", overall)
+    for key, level in [*levels, (F.col("path"), rates)]:
+        known = paths.join(level.toDF("key", "rate", "observations"), key == F.col("key"), "left")
+        paths = known.select("path", F.coalesce(refined, "probability").alias("probability"))
+    return paths

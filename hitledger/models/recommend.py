@@ -79,8 +79,12 @@ def _unseen_leaders(views: DataFrame, k: int) -> DataFrame:
     pages = materialize(seen.groupBy("page").agg(F.count("*").alias("viewers")))
 
     site_share = (F.col("viewers") / grand_total(pages, "viewers")).alias("site_share")
-    listed = pages.select("*", scopes, (-F.col("viewers")).alias("popular_first"))
-    ranked = scan_in_order(listed, ["scope"], ["popular_first", "page"], rank=running_total(F.lit(1)))
+    ranked = scan_in_order(
+        pages.select("*", scopes, (-F.col("viewers")).alias("popular_first")),
+        keys=["scope"],
+        order=["popular_first", "page"],
+        rank=running_total(F.lit(1)),
+    )
     charts = with_group_totals(ranked, "scope", "page", scope_viewers="viewers").select(
         "scope",
         "rank",
@@ -97,4 +101,5 @@ def _unseen_leaders(views: DataFrame, k: int) -> DataFrame:
         (2 * F.col("count") / F.col("total")).alias("interest"),
         F.explode(F.sequence(F.lit(1), F.col("count") + k)).alias("rank"),
     )
-    return wanted.join(charts, ["scope", "rank"]).join(seen, ["host", "page"], "left_anti")
+    offered = wanted.join(materialize(charts), ["scope", "rank"])
+    return offered.join(seen, ["host", "page"], "left_anti")

@@ -1,4 +1,4 @@
-"""Hosts that scan or hammer the site."""
+"""Hosts that scan, hammer or poll the site."""
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from hitledger.functions import clock
 from hitledger.functions import requests as R
 from hitledger.graphs.grouping import connected_components
 from hitledger.operators.audience import attributable
+from hitledger.operators.ordered import last_before, scan_in_order
 from hitledger.operators.ranking import heaviest
 from hitledger.operators.series import with_trailing
 from hitledger.sources.scratch import materialize
@@ -87,6 +88,30 @@ def host_peak_rates(requests: DataFrame, window: int = clock.MINUTE, limit: int
     )
 
 
+def periodic_pollers(requests: DataFrame, min_intervals: int = 20) -> DataFrame:
+    """The hosts that ask for one endpoint by the clock, such as uptime monitors.
+
+    Intervals between requests are taken to the nearest minute, and those of zero minutes are
+    ignored. A poller has the same interval at least ``min_intervals`` times and half the time.
+    """
+    keys = ["host", "endpoint"]
+    timed = attributable(requests).withColumn("second", clock.to_seconds())
+    minutes = F.floor((F.col("second") - F.col("previous")) / clock.MINUTE + 0.5)
+    return (
+        scan_in_order(timed, keys, ["second", "request_id"], previous=last_before(F.col("second")))
+        .where(minutes > 0)
+        .groupBy(*keys, minutes.alias("minutes"))
+        .count()
+        .groupBy(*keys)
+        .agg(
+            heaviest("minutes", "count").alias("period_minutes"),
+            F.max("count").alias("on_schedule"),
+            F.sum("count").alias("intervals"),
+        )
+        .where(F.col("on_schedule") >= F.greatest(F.lit(min_intervals), F.col("intervals") / 2))
+    )
+
+
 def _missing_endpoint() -> Column:
     return F.when(R.is_not_found(), F.col("endpoint")).alias("missing")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitledger.functions import clock
+from hitledger.functions import clock, endpoints
 from hitledger.functions import requests as R
 from hitledger.operators.ordered import last_before, running_total, scan_in_order
 from hitledger.operators.shares import grand_total
@@ -72,3 +72,24 @@ def not_modified_savings(requests: DataFrame) -> DataFrame:
             F.sum(F.zeroifnull("saved")).alias("saved_bytes"),
         )
     )
+
+
+def aborted_downloads(requests: DataFrame) -> DataFrame:
+    """Per download, how often it was broken off and how many bytes that wasted.
+
+    A server logs the bytes that it sent, so a 200 below the file's largest size was cut short.
+    """
+    is_started = R.status_in(R.OK) & (F.col("method") == "GET") & (F.col("content_size") > 0)
+    completed = F.max_by("requests", "content_size")
+    return (
+        requests.where(endpoints.is_download() & is_started)
+        .groupBy("endpoint", "content_size")
+        .agg(R.requests(), R.total_bytes())
+        .groupBy("endpoint")
+        .agg(
+            F.max("content_size").alias("full_size"),
+            completed.alias("completed"),
+            (F.sum("requests") - completed).alias("aborted"),
+            (F.sum("total_bytes") - completed * F.max("content_size")).alias("wasted_bytes"),
+        )
+    )

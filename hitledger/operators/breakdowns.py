@@ -53,14 +53,14 @@ def network_traffic(requests: DataFrame, networks: DataFrame) -> DataFrame:
     in use, which makes it an equi-join.
     """
     blocks = materialize(_address_blocks(networks))
-    # Length 0 is always tried, so that addresses survive an empty list of blocks.
-    lengths = blocks.agg(F.array_union(F.collect_set("length"), F.lit([0]))).scalar()
+    # There are at most 33 lengths. Without any block, addresses still need one lookup to survive.
+    lengths = blocks.agg(F.collect_set("length")).first()[0] or [0]
+    starts_with_digit = (F.col("host") >= "0") & (F.col("host") < ":")
     measures = ["requests", "not_found", "total_bytes"]
     return (
-        _per_host(requests)
+        _per_host(requests.where(starts_with_digit))
         .withColumn("address", addresses.ipv4_number(F.col("host")))
-        .withColumn("lengths", F.when(F.col("address").isNotNull(), lengths))
-        .withColumn("length", F.explode("lengths"))
+        .withColumn("length", F.explode(F.when(F.isnotnull("address"), F.lit(lengths))))
         .withColumn("bits", addresses.leading_bits(F.col("address"), F.col("length")))
         .join(blocks, ["length", "bits"], "left")
         .withColumn("matched_length", F.when(F.col("network_id").isNotNull(), F.col("length")))

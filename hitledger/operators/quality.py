@@ -99,6 +99,36 @@ def file_faults(lines: DataFrame) -> DataFrame:
     )
 
 
+def line_damage_report(lines: DataFrame) -> DataFrame:
+    """Per kind of damage: the lines and files that have it, and a first line to look at.
+
+    ``lines`` needs ``line_id`` and ``file_id``. A line with a status can have several kinds.
+    """
+    line = F.col("value")
+    of_request = {
+        "no_host": ~R.has_host(),
+        "no_timestamp": F.col("timestamp") == "",
+        "impossible_time": (F.col("timestamp") != "") & clf.wall_clock(F.col("timestamp")).isNull(),
+        "no_request": ~R.has_endpoint(),
+        "no_protocol": R.has_endpoint() & (F.col("protocol") == ""),
+        "unknown_status": ~F.col("status").between(100, 599),
+        "unreadable_size": F.isnull("content_size") & ~line.endswith("-"),
+    }
+    lost = F.when(line.isNull(), "null_line").when(line == "", "empty_line").otherwise("no_status")
+    found = F.concat_ws(" ", *(F.when(has_it, kind) for kind, has_it in of_request.items()))
+    kinds = F.when(R.has_status(), F.nullif(found, F.lit(""))).otherwise(lost)
+    return (
+        with_fields(lines)
+        .withColumn("damage", F.explode(F.split(kinds, " ")))
+        .groupBy("damage")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.count_distinct("file_id").alias("n_files"),
+            F.min("line_id").alias("first_line_id"),
+        )
+    )
+
+
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """The non-empty lines that occur more than once, a sign of double deliveries.
 

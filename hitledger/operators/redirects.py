@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hitledger.functions import endpoints
 from hitledger.functions import requests as R
+from hitledger.operators.ranking import heaviest
 from hitledger.operators.similarity import close_pairs
 from hitledger.sources.scratch import materialize
 
@@ -23,11 +24,16 @@ def not_found_suggestions(requests: DataFrame) -> DataFrame:
     )
     missing = paths.where(F.col("served") == 0).select("path", "not_found")
     served = paths.where(F.col("served") > 0).select(F.col("path").alias("target"), "served")
-    nearest = (
-        close_pairs(missing.select("path"), served.select("target"))
-        .join(served, "target")
-        .groupBy(F.col("probe").alias("path"))
-        .agg(F.min(F.struct("distance", -F.col("served"), "target")).alias("nearest"))
-        .select("path", F.col("nearest.target").alias("suggestion"), "nearest.distance")
-    )
-    return missing.join(nearest, "path", "left")
+
+    def best_within(edits: int, wanted: DataFrame) -> DataFrame:
+        return (
+            close_pairs(wanted.select("path"), served.select("target"), edits)
+            .join(served, "target")
+            .groupBy(F.col("probe").alias("path"))
+            .agg(heaviest("target", "served").alias("suggestion"), F.lit(edits).alias("distance"))
+        )
+
+    # A path among many similar ones has a near match, and is spared its far more numerous others.
+    near = materialize(best_within(1, missing))
+    farther = best_within(2, missing.join(near, "path", "left_anti"))
+    return missing.join(near.unionByName(farther), "path", "left")

@@ -1,4 +1,4 @@
-"""An exact join of strings within edit distance 2 that never compares all pairs.
+"""An exact join of strings within one or two edits that never compares all pairs.
 
 Cut a string into six pieces. Two edits touch at most two of them, so two close strings agree
 outside some two pieces, once each of these may be a character longer or shorter in the other
@@ -7,7 +7,7 @@ and only those that share a bucket are compared.
 
 Paths often differ in just one short stretch, such as an id, and then crowd the same buckets.
 A crowded bucket is divided in the same way by the two pieces that it ignores, and so on until
-no more than two characters are ignored.
+no more than two characters are ignored. For one edit, a single piece is ignored instead.
 """
 
 from functools import reduce
@@ -17,26 +17,30 @@ from pyspark.sql import functions as F
 
 from hitledger.sources.scratch import materialize
 
-MAX_DISTANCE = 2
-
 _PIECES = 6
 
 
-def close_pairs(probes: DataFrame, targets: DataFrame, crowd: int = 128) -> DataFrame:
-    """Every ``(probe, target, distance)`` within ``MAX_DISTANCE``, at least once.
+def close_pairs(probes: DataFrame, targets: DataFrame, edits: int, crowd: int = 128) -> DataFrame:
+    """Every ``(probe, target, distance)`` within ``edits``, which is 1 or 2, at least once.
 
     Both inputs have one string column and are read several times. A bucket with more than
     ``crowd`` strings on both sides is divided, which changes the cost but not the result.
     """
+    if edits not in (1, 2):
+        raise ValueError("edits must be 1 or 2")
+    # A string is copied up to 135 times, so even a small input is work for every core.
+    tasks = probes.sparkSession.sparkContext.defaultParallelism
     probes, targets = (
-        side.toDF("text").selectExpr("text", "0L AS bucket", "text AS ignored")
+        side.toDF("text").repartition(tasks).selectExpr("text", "0L AS bucket", "text AS ignored")
         for side in (probes, targets)
     )
     found = []
     while True:
-        probes, targets = _into_buckets(probes, slack=1), _into_buckets(targets, slack=0)
-        crowded = materialize(_crowded_buckets(probes, targets, crowd))
-        found.append(_compare(probes, targets.join(crowded, "bucket", "left_anti")))
+        probes = _into_buckets(probes, edits, slack=1)
+        targets = _into_buckets(targets, edits, slack=0)
+        divisible = targets.where(F.length("ignored") > edits)
+        crowded = materialize(_crowded(divisible, crowd).intersect(_crowded(probes, crowd)))
+        found.append(_compare(probes, targets.join(crowded, "bucket", "left_anti"), edits))
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, found)
         probes, targets = (
@@ -44,8 +48,8 @@ def close_pairs(probes: DataFrame, targets: DataFrame, crowd: int = 128) -> Data
         )
 
 
-def _into_buckets(strings: DataFrame, slack: int) -> DataFrame:
-    """Split ``ignored`` for each choice of two pieces, each up to ``slack`` off in length."""
+def _into_buckets(strings: DataFrame, edits: int, slack: int) -> DataFrame:
+    """Split ``ignored`` for each choice of pieces i and j, each up to ``slack`` off in length."""
 
     def each(first: Column | int, last: int) -> Column:
         return F.explode(F.sequence(F.lit(first), F.lit(last)))
@@ -69,11 +73,12 @@ def _into_buckets(strings: DataFrame, slack: int) -> DataFrame:
         "end": F.length(text),
     }
     kept = [part("begin", "i_begin"), part("i_end", "j_begin"), part("j_end", "end")]
+    # For a single edit, j is an empty piece beyond the end.
     return (
-        strings.withColumn("i", each(0, _PIECES - 2))
-        .withColumn("j", each(i + 1, _PIECES - 1))
+        strings.withColumn("i", each(0, _PIECES - edits))
+        .withColumn("j", each(i + 1, _PIECES - 1) if edits == 2 else F.lit(_PIECES))
         .withColumn("grown_i", each(-slack, slack))
-        .withColumn("grown_j", each(-slack, slack))
+        .withColumn("grown_j", each(-slack, slack) if edits == 2 else F.lit(0))
         .withColumns(offsets)
         .where((target_length >= 0) & F.expr("i_begin <= i_end AND j_begin <= j_end"))
         .select(
@@ -84,19 +89,16 @@ def _into_buckets(strings: DataFrame, slack: int) -> DataFrame:
     )
 
 
-def _crowded_buckets(probes: DataFrame, targets: DataFrame, crowd: int) -> DataFrame:
-    def crowded(side: DataFrame) -> DataFrame:
-        return side.groupBy("bucket").count().where(F.col("count") > crowd).select("bucket")
-
-    divisible = targets.where(F.length("ignored") > MAX_DISTANCE)
-    return crowded(divisible).join(crowded(probes), "bucket", "left_semi")
+def _crowded(side: DataFrame, crowd: int) -> DataFrame:
+    return side.groupBy("bucket").count().where(F.col("count") > crowd).select("bucket")
 
 
-def _compare(probes: DataFrame, targets: DataFrame) -> DataFrame:
-    distance = F.levenshtein("probe", "target", MAX_DISTANCE).alias("distance")
+def _compare(probes: DataFrame, targets: DataFrame, edits: int) -> DataFrame:
+    distance = F.levenshtein("probe", "target", edits).alias("distance")
+    # Spark sizes both sides as they were before bucketing, and would broadcast far too much.
     return (
         probes.selectExpr("bucket", "text AS probe")
-        .join(targets.selectExpr("bucket", "text AS target"), "bucket")
+        .join(targets.selectExpr("bucket", "text AS target").hint("merge"), "bucket")
         .select("probe", "target", distance)
         .where(F.col("distance") >= 0)
     )

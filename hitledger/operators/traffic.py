@@ -37,12 +37,12 @@ def distinct_status_count(requests: DataFrame) -> DataFrame:
 
 def status_log_frequency(requests: DataFrame) -> DataFrame:
     """``status_frequency`` with natural logarithms, which keep rare statuses visible."""
-    return status_frequency(requests).withColumn("log_count", F.ln("count"))
+    return _status_counts(requests).orderBy("status")
 
 
 def status_ranking(requests: DataFrame) -> DataFrame:
     """``status_log_frequency`` with the most frequent status first."""
-    return status_log_frequency(requests).orderBy(F.desc("count"), "status")
+    return _status_counts(requests).orderBy(F.desc("count"), "status")
 
 
 def status_code_report(requests: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def status_code_report(requests: DataFrame) -> DataFrame:
     by_count = Window.orderBy(F.desc("count"), "status")
     everything = by_count.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        status_log_frequency(requests)
+        _status_counts(requests)
         .withColumn("count_rank", F.row_number().over(by_count))
         .withColumn("distinct_statuses", F.count("*").over(everything))
         .orderBy("status")
@@ -106,3 +106,7 @@ def daily_requests_per_host(requests: DataFrame) -> DataFrame:
         .withColumn("avg_reqs", F.try_divide("total_reqs", "total_hosts"))
         .orderBy("day")
     )
+
+
+def _status_counts(requests: DataFrame) -> DataFrame:
+    return requests.groupBy("status").count().withColumn("log_count", F.ln("count"))

@@ -97,6 +97,25 @@ FROM numbered GROUP BY host, session_number
 """
 
 
+def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most visits that were going on at once on each date, for sizing session stores."""
+    return sessions.peak_concurrent_sessions(read_history(spark, data_dir))
+
+
+PEAK_CONCURRENT_SESSIONS_SQL = f"""
+WITH visits AS ({HOST_SESSIONS_SQL}),
+starts AS (
+    SELECT started.session_start AS time, count(*) AS going_on
+    FROM visits started JOIN visits other
+      ON started.session_start BETWEEN other.session_start AND other.session_end
+    GROUP BY started.host, started.session_start
+)
+SELECT time::DATE AS log_date, count(*) AS sessions, max(going_on) AS peak_sessions,
+       first(time ORDER BY going_on DESC, time) AS peak_time
+FROM starts GROUP BY log_date
+"""
+
+
 def sample_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable tenth of the hosts, with all their requests."""
     return audience.sample_hosts(read_history(spark, data_dir))

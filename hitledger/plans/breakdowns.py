@@ -173,3 +173,19 @@ SELECT cached.time::DATE AS log_date, cached.endpoint, count(*) AS not_modified,
 FROM cached ASOF LEFT JOIN sent ON cached.endpoint = sent.endpoint AND cached.time >= sent.time
 GROUP BY ALL
 """
+
+
+def aborted_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each download was broken off, and the bytes that this wasted."""
+    return bandwidth.aborted_downloads(read_history(spark, data_dir))
+
+
+ABORTED_DOWNLOADS_SQL = r"""
+SELECT endpoint, full_size, count(*) FILTER (content_size = full_size) AS completed,
+       count(*) FILTER (content_size < full_size) AS aborted,
+       sum(if(content_size < full_size, content_size, 0))::BIGINT AS wasted_bytes
+FROM (SELECT *, max(content_size) OVER (PARTITION BY endpoint) AS full_size FROM request_history
+      WHERE regexp_matches(endpoint, '\.(pdf|zip|mp4)$')
+        AND status = 200 AND method = 'GET' AND content_size > 0)
+GROUP BY endpoint, full_size
+"""

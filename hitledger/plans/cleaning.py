@@ -215,3 +215,29 @@ SELECT min(line_id) AS first_line_id, arg_min(file_id, line_id) AS first_file_id
        count(*) AS copies, count(DISTINCT file_id) AS n_files
 FROM access_log WHERE value <> '' GROUP BY value HAVING count(*) > 1
 """
+
+
+def line_damage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines and files have each kind of damage, with a line to look at."""
+    return quality.line_damage_report(read_lines(spark, data_dir, "file_id"))
+
+
+LINE_DAMAGE_REPORT_SQL = f"""
+WITH {LOG},
+damaged AS (
+    SELECT line_id, file_id, unnest(CASE
+        WHEN value IS NULL THEN ['null_line']
+        WHEN value = '' THEN ['empty_line']
+        WHEN status IS NULL THEN ['no_status']
+        ELSE [if(host = '', 'no_host', NULL),
+              if(timestamp = '', 'no_timestamp', if(time IS NULL, 'impossible_time', NULL)),
+              if(endpoint = '', 'no_request', if(protocol = '', 'no_protocol', NULL)),
+              if(status NOT BETWEEN 100 AND 599, 'unknown_status', NULL),
+              if(content_size IS NULL AND value NOT LIKE '%-', 'unreadable_size', NULL)]
+        END) AS damage
+    FROM parsed
+)
+SELECT damage, count(*) AS n_lines, count(DISTINCT file_id) AS n_files,
+       min(line_id) AS first_line_id
+FROM damaged WHERE damage IS NOT NULL GROUP BY damage
+"""

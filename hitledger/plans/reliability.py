@@ -129,3 +129,21 @@ SELECT host, count(*) AS requests, max(n) AS peak_load,
        first(time ORDER BY n DESC, time) AS peak_time, count(*) FILTER (n > 20) AS over_limit
 FROM loaded GROUP BY host
 """
+
+
+def periodic_pollers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hosts that ask for one endpoint at a fixed interval, such as uptime monitors."""
+    return abuse.periodic_pollers(read_history(spark, data_dir))
+
+
+PERIODIC_POLLERS_SQL = f"""
+WITH {ATTRIBUTABLE},
+spaced AS (
+    SELECT host, endpoint, (date_diff('second', lag(time) OVER same, time) + 30) // 60 AS minutes
+    FROM attributable WINDOW same AS (PARTITION BY host, endpoint ORDER BY time)
+)
+SELECT host, endpoint, first(minutes ORDER BY n DESC, minutes) AS period_minutes,
+       max(n) AS on_schedule, sum(n)::BIGINT AS intervals
+FROM (SELECT *, count(*) AS n FROM spaced WHERE minutes > 0 GROUP BY ALL)
+GROUP BY host, endpoint HAVING on_schedule >= 20 AND on_schedule * 2 >= intervals
+"""

@@ -122,7 +122,7 @@ class ErrorRecovery(FeedJob):
         return tables.read(self.SETTLED).unionByName(tables.read(self.PENDING))
 
     def _match(self, failures: DataFrame, successes: DataFrame) -> DataFrame:
-        """Lower each failure's ``recovered_at`` to the earliest of ``successes`` that answers it."""
+        """Lower each failure's ``recovered_at`` to the first of ``successes`` to answer it."""
         slot = clock.slot_of(self.PATIENCE)
         # Two slots hold at most 600 distinct seconds, however busy the host is.
         nearby = (

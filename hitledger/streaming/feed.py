@@ -51,7 +51,7 @@ class Feed:
 
     def _promised_disorder(self) -> int:
         if self.max_disorder is None:
-            raise ValueError("Windows and sessions can be closed only on a feed with a max_disorder")
+            raise ValueError("Closing windows and sessions needs a feed with a max_disorder")
         return self.max_disorder
 
 

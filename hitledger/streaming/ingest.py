@@ -28,8 +28,8 @@ class CleanRequests(FeedJob):
         return self.feed.once(messages)
 
     def apply(self, tables: Snapshot, batch: DataFrame) -> None:
-        dated = parsing.with_clean_fields(batch).withColumn("ship_date", clock.log_date("shipped_at"))
-        tables.split(dated, R.has_status(), self.REQUESTS, self.QUARANTINE)
+        rows = parsing.with_clean_fields(batch).withColumn("ship_date", F.to_date("shipped_at"))
+        tables.split(rows, R.has_status(), self.REQUESTS, self.QUARANTINE)
 
     def result(self) -> DataFrame:
         return self.store.read(self.REQUESTS).drop("ship_date")

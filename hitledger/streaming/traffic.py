@@ -22,7 +22,8 @@ class StatusWindows(FeedJob):
 
     WINDOWS = Table(
         "status_windows",
-        "window_start timestamp_ntz, status int, requests bigint, total_bytes bigint, log_date date",
+        "window_start timestamp_ntz, status int, requests bigint, total_bytes bigint, "
+        "log_date date",
         partition_by="log_date",
     )
     SET_ASIDE = Table("set_aside", FEED_REQUEST_FIELDS)

@@ -151,6 +151,7 @@ def _awkward_requests(rng: random.Random) -> list[dict]:
         paths = [f"/probe{n}.php" for n in range(first, first + (4 if first == 30 else 5))]
         requests += [request(f"scan{scanner}.example", path, 404, 0) for path in paths]
     requests += [request(endpoint=typo, status=404) for typo in ["/a/x.hmtl", "/\U0001f33f", "?x"]]
+    requests += [request("monitor.example", time=n * 300 + rng.randrange(35)) for n in range(30)]
     requests += rng.sample(requests, 60)
     rng.shuffle(requests)
     return requests

@@ -58,7 +58,8 @@ def test_approx_heavy_hitters(spark, data_dir):
     """
     counts = {(kind, item): count for kind, item, count in rows_of(run_sql(exact, data_dir))}
     total = sum(counts.values()) // 2
-    for kind, item, estimate, all_requests in estimates.approx_heavy_hitters(spark, data_dir).collect():
+    reported = rows_of(estimates.approx_heavy_hitters(spark, data_dir))
+    for kind, item, estimate, all_requests in reported:
         count = counts.pop((kind, item))
         assert all_requests == total and count >= 0.008 * total
         assert abs(estimate - count) <= 0.0005 * total

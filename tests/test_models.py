@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -52,10 +52,11 @@ def test_the_forecast_beats_the_mean(spark, data_dirs):
 
 
 def test_the_forecast_repeats_a_clean_rhythm_whatever_happens_later(spark):
-    cutoff = NOON + timedelta(days=13, hours=12)
-    daily = [request(time=(day * 24 - 12) * clock.HOUR) for day in range(14)] * 3
+    cutoff = NOON + timedelta(days=34, hours=12)
+    daily = [request(time=(day * 24 - 12) * clock.HOUR) for day in range(35)] * 3
     later = [request(time=cutoff + timedelta(hours=1))] * 50 + [request(time=None)]
-    for past, at_midnight in [(daily, 3), ([], 0)]:
+    reset_clock = request(time=datetime(1970, 1, 1))
+    for past, at_midnight in [(daily, 3), ([*daily, reset_clock], 3), ([], 0)]:
         hours = forecast.forecast_hourly_requests(tables.history(spark, past + later), cutoff, 48)
         guesses = [row.forecast for row in hours.orderBy("hour_start").collect()]
         assert guesses == pytest.approx(([at_midnight] + [0] * 23) * 2)
@@ -112,7 +113,8 @@ def test_identical_hosts_share_a_segment(spark):
 
 def viewed_pages(data_dir):
     earlier, later = defaultdict(set), defaultdict(set)
-    for host, page, time in rows_of(run_sql(f"WITH {VIEWS} SELECT host, page, time FROM views", data_dir)):
+    views = run_sql(f"WITH {VIEWS} SELECT host, page, time FROM views", data_dir)
+    for host, page, time in rows_of(views):
         (earlier if time < learning.RECOMMENDATION_CUTOFF else later)[host].add(page)
     return earlier, later
 
@@ -173,7 +175,7 @@ def test_404_predictions_cover_every_later_request_and_ignore_its_outcome(spark,
     assert_same_rows([row[:2] for row in rows_of(scored) if 0 <= row[2] <= 1], expected)
 
     is_later = F.col("time") >= clock.at(cutoff)
-    masked = {name: F.when(is_later, 404).otherwise(F.col(name)) for name in ("status", "content_size")}
+    masked = {c: F.when(is_later, 404).otherwise(F.col(c)) for c in ("status", "content_size")}
     again = not_found.predict_not_found(history.withColumns(masked), cutoff)
     assert_same_rows(rows_of(again.drop("is_not_found")), rows_of(scored.drop("is_not_found")))
     untrained = not_found.predict_not_found(history.where(is_later), cutoff)
@@ -205,7 +207,8 @@ def test_templates_recover_the_routes_behind_the_paths(spark):
     paths = [f"/user/u{n}x/{page}.html" for n in range(99) for page in ("posts", "likes")]
     paths += [f"/item/{n}?ref={n}" for n in range(60)] + [f"/img/p{n}.PNG" for n in range(70)]
     paths += ["/", "", "/user/u1x/posts.htmll"]
-    found = templates.endpoint_templates(tables.history(spark, [request(endpoint=p) for p in paths]))
+    history = tables.history(spark, [request(endpoint=path) for path in paths])
+    found = templates.endpoint_templates(history)
     assert {row.template: row.requests for row in found.collect()} == {
         "/user/{name}/posts.html": 99,
         "/user/{name}/likes.html": 99,

@@ -17,9 +17,9 @@ from tests.compare import assert_same_rows, rows_of
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_scans_do_not_depend_on_the_slices(spark, keys, slice_rows):
     rng = random.Random(slice_rows)
+    names = ["hot", "hot", None, 'é"']
     rows = [
-        (rng.choice(["hot", "hot", None, 'é"']), rng.randrange(3), n, rng.choice([None] * 20 + [n]))
-        for n in range(400)
+        (rng.choice(names), rng.randrange(3), n, rng.choice([None] * 20 + [n])) for n in range(400)
     ]
     expected = []
     for row in rows:
@@ -53,7 +53,8 @@ def test_one_key_in_one_second_is_spread_over_the_tasks(spark):
 
 
 def test_trailing_windows_reach_across_blocks(spark):
-    series = fill_gaps(spark.createDataFrame([(-3, 1), (9_999, 10), (20_001, 100)], "t int, n int"), "t")
+    sparse = spark.createDataFrame([(-3, 1), (9_999, 10), (20_001, 100)], "t int, n int")
+    series = fill_gaps(sparse, "t")
 
     def recent(window):
         return {"recent": F.sum("n").over(window.rangeBetween(-4, 0))}

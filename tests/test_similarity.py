@@ -26,8 +26,8 @@ def mistyped(rng, text, alphabet):
     return text
 
 
-@pytest.mark.parametrize("crowd", [3, 10_000])
-def test_no_close_pair_is_missed(spark, crowd):
+@pytest.mark.parametrize(("edits", "crowd"), [(1, 3), (2, 3), (2, 10_000)])
+def test_no_close_pair_is_missed(spark, edits, crowd):
     rng, alphabet = random.Random(crowd), "ab/\U0001f33f"
     targets = {"".join(rng.choices(alphabet, k=length)) for length in [*range(20), 300] * 3}
     targets |= {f"/one/long/common/prefix/{n}/and/a/common/suffix.html" for n in range(95, 125)}
@@ -36,10 +36,10 @@ def test_no_close_pair_is_missed(spark, crowd):
         (probe, target, distance)
         for probe in probes
         for target in targets
-        if (distance := distance_up_to(probe, target)) <= 2
+        if (distance := distance_up_to(probe, target)) <= edits
     }
     sides = (spark.createDataFrame([(text,) for text in side]) for side in (probes, targets))
-    assert set(rows_of(close_pairs(*sides, crowd=crowd).distinct())) == expected
+    assert set(rows_of(close_pairs(*sides, edits, crowd).distinct())) == expected
 
 
 @pytest.mark.parametrize("data", ["sf0.001", "awkward"])
