@@ -8,9 +8,11 @@ surprises: several measures rise with any busy day, and their plain sum would dr
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from hitledger.functions import clock
 from hitledger.functions import requests as R
+from hitledger.functions.arrays import constant_array
 from hitledger.operators.audience import attributable
 from hitledger.sources.scratch import materialize
 
@@ -88,6 +90,6 @@ def _surprises(days: DataFrame, measures: list[str]) -> list[Column]:
     for measure, reached, surprise in histogram:
         tables[measure][reached] = surprise
     return [
-        F.from_json(F.lit(str(table)), "array<double>")[step(name).cast("int")]
+        constant_array(table, DoubleType())[step(name).cast("int")]
         for name, table in zip(measures, tables)
     ]

@@ -20,6 +20,7 @@ from hitledger.functions import clock, endpoints
 from hitledger.operators.navigation import page_views
 from hitledger.operators.ordered import running_total, scan_in_order
 from hitledger.operators.ranking import first_rows_per_group
+from hitledger.operators.series import with_range
 from hitledger.operators.shares import grand_total, with_group_totals
 from hitledger.sources.scratch import materialize
 
@@ -95,11 +96,9 @@ def _unseen_leaders(views: DataFrame, k: int) -> DataFrame:
 
     known = seen.select("host", scopes).groupBy("host", "scope").count()
     # Every page lies in two scopes, so a host's counts add up to twice its pages.
-    wanted = with_group_totals(known, "host", "scope", total="count").select(
-        "host",
-        "scope",
-        (2 * F.col("count") / F.col("total")).alias("interest"),
-        F.explode(F.sequence(F.lit(1), F.col("count") + k)).alias("rank"),
+    interests = with_group_totals(known, "host", "scope", total="count").selectExpr(
+        "host", "scope", "count", "2 * count / total AS interest"
     )
+    wanted = with_range(interests, "rank", F.lit(1), F.col("count") + k).drop("count")
     offered = wanted.join(materialize(charts), ["scope", "rank"])
     return offered.join(seen, ["host", "page"], "left_anti")

@@ -14,12 +14,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
+from hitledger.functions.arrays import cuts_passed
 from hitledger.settings import min_slice_rows
 from hitledger.sources.scratch import cached
 
-MAX_SLICES = 8192
+MAX_SLICES = 32_768
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 20
 
@@ -89,7 +89,7 @@ def scan_in_order(rows: DataFrame, keys: list[str], order: list[str], **scans: S
 
     is_hot = key_hash.isin(*hot_keys)
     hot_cuts = [cut for cut, key in cuts if key in hot_keys]
-    sliced = rows.withColumn("_slice", F.when(is_hot, _cuts_passed(place, hot_cuts, places.schema)))
+    sliced = rows.withColumn("_slice", F.when(is_hot, cuts_passed(place, hot_cuts, places.schema)))
     group = [*keys, "_slice"]
     across = Window.partitionBy(*keys).orderBy("_slice")
     others = (
@@ -109,17 +109,6 @@ def scan_in_order(rows: DataFrame, keys: list[str], order: list[str], **scans: S
     ).drop("_slice", "_group", "_rest")
 
 
-def _cuts_passed(place: Column, cuts: list[str], schema: StructType) -> Column:
-    """How many of the ordered ``cuts``, given as JSON, lie at or before ``place``."""
-    cut_array = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(schema))
-
-    def advance(passed: Column, step: Column) -> Column:
-        return passed + F.when(F.get(cut_array, passed + step - 1) <= place, step).otherwise(0)
-
-    binary_search_steps = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
-    return F.aggregate(F.lit(binary_search_steps), F.lit(0), advance)
-
-
 def _sample_cuts(places: DataFrame, *describe: Column) -> list[Row]:
     """Fewer than ``MAX_SLICES`` rows that divide ``places`` about evenly, in order."""
     spark = places.sparkSession

@@ -4,24 +4,31 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType
 
 from hitledger.functions import clock
+from hitledger.functions.arrays import constant_array, cuts_passed
 
 # The periods that one task generates, or runs a window over, at a time.
 _BLOCK = 10_000
 
 
-def span_of(series: DataFrame, period: str) -> DataFrame:
-    """Every period from the first to the last of the series; none if it is empty."""
-    start, last = F.col("start"), F.col("last")
+def with_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
+    """Repeat each row for every number from ``first`` to ``last``; many tasks share a long one."""
+    start = F.col(name)
     return (
-        series.agg(F.min(period).alias("first"), F.max(period).alias("last"))
-        .select(F.explode(F.sequence("first", last, F.lit(_BLOCK))).alias("start"), last)
-        .repartition(start)
-        .select(F.explode(F.sequence(start, F.least(start + _BLOCK - 1, last))).alias(period))
+        rows.withColumn(name, F.explode(F.sequence(first, last, F.lit(_BLOCK))))
+        .repartition(*rows.columns, name)
+        .withColumn(name, F.explode(F.sequence(start, F.least(start + _BLOCK - 1, last))))
     )
 
 
+def span_of(series: DataFrame, period: str) -> DataFrame:
+    """Every period from the first to the last of the series; none if it is empty."""
+    ends = series.agg(F.min(period).alias("first"), F.max(period).alias("last"))
+    return with_range(ends, period, F.col("first"), F.col("last")).select(period)
+
+
 def fill_gaps(series: DataFrame, period: str) -> DataFrame:
     """Add a row of zeros for each period that is missing within the series."""
     return span_of(series, period).join(series, period, "left").fillna(0)
@@ -49,10 +56,9 @@ def with_trailing(
     )
 
 
-def consecutive_parts(rows: DataFrame, time: str, parts: int) -> list[DataFrame]:
-    """Cut rows by a time that is never null into parts of about equal size, earliest first."""
+def with_part_number(rows: DataFrame, time: str, parts: int) -> DataFrame:
+    """Cut rows by a time into about equal parts, and add each row's ``part``, counted from 0."""
     seconds = clock.to_seconds(time)
-    quantiles = [number / parts for number in range(1, parts + 1)]
-    ends = rows.agg(F.percentile_approx(seconds, quantiles, 100)).first()[0] or []
-    part = sum(((seconds > end).cast("int") for end in ends[:-1]), F.lit(0))
-    return [rows.where(part == number) for number in range(parts)]
+    quantiles = constant_array([number / parts for number in range(parts)], DoubleType())
+    starts = rows.agg(F.percentile_approx(seconds, quantiles)).first()[0] or []
+    return rows.withColumn("part", cuts_passed(seconds, starts[1:], LongType()))

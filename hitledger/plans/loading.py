@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hitledger.jobs import analysis, daily_totals, deliveries, load, quality_gate, retention
 from hitledger.operators.parsing import timed_requests
-from hitledger.operators.series import consecutive_parts
+from hitledger.operators.series import with_part_number
 from hitledger.plans import reports
 from hitledger.plans.definitions import LOG
 from hitledger.sources import logfiles
@@ -79,8 +79,9 @@ def incremental_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored files after the deliveries were loaded in two runs, in order of arrival."""
     store = Store.temporary(spark)
     lines = read_lines(spark, data_dir, "file_id")
-    for arrived in consecutive_parts(read_table(spark, data_dir, "log_files"), "delivered_at", 2):
-        deliveries.load_new_deliveries(store, arrived, lines)
+    files = with_part_number(read_table(spark, data_dir, "log_files"), "delivered_at", 2)
+    for run in range(2):
+        deliveries.load_new_deliveries(store, files.where(files["part"] <= run), lines)
     return deliveries.stored_files(store)
 
 

@@ -11,6 +11,8 @@ class Folder:
     """A folder on HDFS, an object store or a local disk. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        if set(path) & set("*?[]{}\\"):
+            raise ValueError(f"{path} would be read as a pattern, not as one folder")
         context = spark.sparkContext
         self.path = path.rstrip("/")
         self._hadoop_path = context._jvm.org.apache.hadoop.fs.Path
@@ -45,6 +47,11 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def move(self, name: str, destination: str) -> None:
+        """Move a file or subfolder into an existing folder on the same file system."""
+        if not self._fs.rename(self._child(name), self._hadoop_path(f"{destination}/{name}")):
+            raise OSError(f"Cannot move {self.path}/{name} to {destination}")
+
     def temporary_child(self, label: str) -> str:
         """Make a new, uniquely named subfolder that is removed when this application exits."""
         name = f"{label}-{uuid.uuid4().hex}"

@@ -23,12 +23,14 @@ class Feed:
 
     folder: str
     max_disorder: int | None = None
-    max_bytes_per_batch: int = 64 * 1024**3
+    max_bytes_per_batch: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The stream of messages, resent copies included."""
         reader = spark.readStream.schema(SCHEMAS["log_feed"])
-        return reader.option("maxBytesPerTrigger", self.max_bytes_per_batch).parquet(self.folder)
+        if self.max_bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
+        return reader.parquet(self.folder, recursiveFileLookup=True)
 
     def once(self, messages: DataFrame) -> DataFrame:
         """Drop the resent copies from a stream with ``message_id`` and ``shipped_at``."""

@@ -6,8 +6,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hitledger.operators.series import consecutive_parts
+from hitledger.operators.series import with_part_number
 from hitledger.settings import overridden
+from hitledger.sources.folders import Folder
 from hitledger.sources.scratch import scratch_folder, staged
 from hitledger.sources.store import Snapshot, Store
 from hitledger.streaming.feed import Feed
@@ -24,9 +25,15 @@ _WHILE_FOLLOWING = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointi
 # Expired state is cleared by the next run's first batch, not by an extra empty one.
 _WHILE_CATCHING_UP = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
+# Messages in one batch of a replay, and so in the state at one time.
+_REPLAYED_PER_CORE = 5_000_000
+
 
 class FeedJob(ABC):
-    """A streaming query that keeps the tables of its own store current."""
+    """A streaming query that keeps the tables of its own store current.
+
+    The session's shuffle partitions at the first start fix how many parts its state has.
+    """
 
     output_mode = "update"
 
@@ -56,17 +63,25 @@ class FeedJob(ABC):
         self._start(_WHILE_CATCHING_UP, availableNow=True).awaitTermination()
 
     @classmethod
-    def replay(cls, messages: DataFrame, batches: int = 3, **arguments) -> DataFrame:
+    def replay(cls, messages: DataFrame, min_batches: int = 3, **arguments) -> DataFrame:
         """Run the job over recorded messages in the order of shipping, and return its result.
 
         The job is restarted from its checkpoint for each batch.
         """
         spark = messages.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        batches = max(min_batches, messages.count() // (cores * _REPLAYED_PER_CORE))
+        waiting = Folder(spark, scratch_folder(spark, "replay"))
+        in_batches = with_part_number(messages, "shipped_at", batches)
+        in_batches.write.mode("append").partitionBy("part").parquet(waiting.path)
+
         feed = Feed(scratch_folder(spark, "feed"), max_disorder=0)
         job = cls(feed, Store.temporary(spark), **arguments)
-        for part in consecutive_parts(messages, "shipped_at", batches):
-            part.write.mode("append").parquet(feed.folder)
-            job.catch_up()
+        with overridden(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            for number in range(batches):
+                for batch in waiting.matching(f"part={number}"):
+                    waiting.move(batch, feed.folder)
+                    job.catch_up()
         return job.result()
 
     @cached_property
@@ -74,16 +89,13 @@ class FeedJob(ABC):
         return self.changes(self.feed.read(self.store.spark))
 
     def _start(self, settings: dict[str, str], **trigger) -> StreamingQuery:
-        spark = self.store.spark
-        # The first start fixes the number of state stores, each of which costs every batch time.
-        one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
         writer = (
             self._stream.writeStream.outputMode(self.output_mode)
             .foreachBatch(self._store_batch)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
         )
-        with overridden(spark, _STATE_ON_DISK | one_per_core | settings):
+        with overridden(self.store.spark, _STATE_ON_DISK | settings):
             return writer.start()
 
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
