@@ -69,7 +69,8 @@ def expire(args: argparse.Namespace) -> DataFrame:
 
 def follow(args: argparse.Namespace) -> DataFrame:
     """Run a streaming job on a feed folder, until it has caught up or, with --every, for good."""
-    job = FEED_JOBS[args.job](Feed(args.feed, args.max_disorder), Store(_session(), args.store))
+    feed = Feed(args.feed, args.max_disorder, args.resend_storms)
+    job = FEED_JOBS[args.job](feed, Store(_session(), args.store))
     if args.every:
         job.start(args.every).awaitTermination()
     else:
@@ -92,18 +93,20 @@ def _parser() -> argparse.ArgumentParser:
         "feed": {"help": "folder in which the messages arrive"},
         "--pattern": {"default": "*.gz", "help": "names of the log files (default: *.gz)"},
         "--max-disorder": {"type": int, "help": "seconds by which messages may be out of order"},
+        "--resend-storms": {"action": "store_true", "help": "one message may be resent en masse"},
         "--every": {"help": "interval between batches, such as '1 minute'"},
         "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
         "--rows": {"type": int, "default": 300, "help": "rows to show (default: 300)"},
     }
     result = ["--output", "--rows"]
+    streaming = ["--max-disorder", "--resend-storms", "--every"]
     commands = {
         "list": (list_queries, []),
         "query": (run_query, ["name", "data_dir", *result]),
         "analyse": (analyse, ["folder", "--pattern", *result]),
         "load": (load_logs, ["folder", "store", "--pattern", *result]),
         "expire": (expire, ["store", "cutoff", *result]),
-        "follow": (follow, ["job", "feed", "store", "--max-disorder", "--every", *result]),
+        "follow": (follow, ["job", "feed", "store", *streaming, *result]),
     }
     parser = argparse.ArgumentParser(prog="hitledger", description="Analyse web access logs.")
     subparsers = parser.add_subparsers(required=True)

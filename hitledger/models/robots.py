@@ -71,7 +71,7 @@ def behaviour_features(requests: DataFrame) -> DataFrame:
     }
 
     def variety(value: Column) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(value), 10)) / F.count("*")
+        return F.approx_count_distinct(value, rsd=0.1) / F.count("*")
 
     return (
         requests.where(R.has_host())

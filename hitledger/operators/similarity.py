@@ -38,11 +38,12 @@ def close_pairs(probes: DataFrame, targets: DataFrame, edits: int, crowd: int =
     while True:
         probes = _into_buckets(probes, edits, slack=1)
         targets = _into_buckets(targets, edits, slack=0)
-        divisible = targets.where(F.length("ignored") > edits)
-        crowded = materialize(_crowded(divisible, crowd).intersect(_crowded(probes, crowd)))
-        found.append(_compare(probes, targets.join(crowded, "bucket", "left_anti"), edits))
+        crowded = _crowded(targets.where(F.length("ignored") > edits), crowd)
+        if not crowded.isEmpty():
+            crowded = _crowded(probes.join(crowded, "bucket", "left_semi"), crowd)
         if crowded.isEmpty():
-            return reduce(DataFrame.unionByName, found)
+            return reduce(DataFrame.unionByName, found, _compare(probes, targets, edits))
+        found.append(_compare(probes, targets.join(crowded, "bucket", "left_anti"), edits))
         probes, targets = (
             materialize(side.join(crowded, "bucket", "left_semi")) for side in (probes, targets)
         )
@@ -90,7 +91,7 @@ def _into_buckets(strings: DataFrame, edits: int, slack: int) -> DataFrame:
 
 
 def _crowded(side: DataFrame, crowd: int) -> DataFrame:
-    return side.groupBy("bucket").count().where(F.col("count") > crowd).select("bucket")
+    return materialize(side.groupBy("bucket").count().where(F.col("count") > crowd))
 
 
 def _compare(probes: DataFrame, targets: DataFrame, edits: int) -> DataFrame:

@@ -14,15 +14,20 @@ MAX_LAG = clock.HOUR
 
 @dataclass(frozen=True)
 class Feed:
-    """Where the messages arrive, and what is known about their order.
+    """Where the messages arrive, and what is known about them.
 
     ``max_disorder`` promises that no message first arrives after one shipped more than that
     many seconds later. It lets jobs forget old messages; resent copies may still come at any
     time. Without it any order is handled, at the price of remembering every message id.
+
+    ``resend_storms`` is for shippers that can get stuck on one message. Its copies are then
+    thinned out in many tasks before they meet in one, which doubles the state of message ids.
+    It cannot be changed once a job has run.
     """
 
     folder: str
     max_disorder: int | None = None
+    resend_storms: bool = False
     max_bytes_per_batch: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -35,8 +40,9 @@ class Feed:
     def once(self, messages: DataFrame) -> DataFrame:
         """Drop the resent copies from a stream with ``message_id`` and ``shipped_at``."""
         if self.max_disorder is None:
-            return messages.dropDuplicates(["message_id"])
-        return _once_within(messages, F.col("shipped_at"), self.max_disorder).drop("event_time")
+            return self._drop_copies(messages)
+        watermarked = _with_event_time(messages, F.col("shipped_at"), self.max_disorder)
+        return self._drop_copies(watermarked, "event_time").drop("event_time")
 
     def once_by_request_time(self, requests: DataFrame) -> DataFrame:
         """Like ``once``, with an ``event_time`` whose watermark no first copy falls behind.
@@ -44,13 +50,21 @@ class Feed:
         It is the request's time if that is on time, else the time of shipping.
         """
         time = F.when(is_on_time(), F.col("time")).otherwise(F.col("shipped_at"))
-        return _once_within(requests, time, 2 * MAX_LAG + self._promised_disorder())
+        watermarked = _with_event_time(requests, time, 2 * MAX_LAG + self._promised_disorder())
+        return self._drop_copies(watermarked, "event_time")
 
     def earliest_second_after(self, batch: DataFrame) -> int:
         """The earliest time, in seconds, that an on-time request in a later batch can have."""
         last_shipped = batch.agg(F.max(clock.to_seconds("shipped_at"))).first()[0]
         return last_shipped - self._promised_disorder() - MAX_LAG
 
+    def _drop_copies(self, messages: DataFrame, *more_keys: str) -> DataFrame:
+        keys = ["message_id", *more_keys]
+        if self.resend_storms:
+            salted = messages.withColumn("_salt", F.spark_partition_id())
+            messages = salted.dropDuplicates([*keys, "_salt"]).drop("_salt")
+        return messages.dropDuplicates(keys)
+
     def _promised_disorder(self) -> int:
         if self.max_disorder is None:
             raise ValueError("Closing windows and sessions needs a feed with a max_disorder")
@@ -68,11 +82,8 @@ def wall_clock_of(event_time: Column | str) -> Column:
     return clock.from_seconds(F.unix_seconds(event_time))
 
 
-def _once_within(messages: DataFrame, time: Column, delay: int) -> DataFrame:
+def _with_event_time(messages: DataFrame, time: Column, delay: int) -> DataFrame:
     # Watermarks need instants. Reading the wall clock as UTC keeps the session zone out of it.
+    timed = messages.withColumn("event_time", F.timestamp_seconds(clock.to_seconds(time)))
     # Spark drops a row that lies exactly on the watermark, hence the extra second.
-    return (
-        messages.withColumn("event_time", F.timestamp_seconds(clock.to_seconds(time)))
-        .withWatermark("event_time", f"{delay + 1} seconds")
-        .dropDuplicates(["message_id", "event_time"])
-    )
+    return timed.withWatermark("event_time", f"{delay + 1} seconds")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hitledger.operators.series import with_part_number
-from hitledger.settings import overridden
+from hitledger.settings import min_slice_rows, overridden
 from hitledger.sources.folders import Folder
 from hitledger.sources.scratch import scratch_folder, staged
 from hitledger.sources.store import Snapshot, Store
@@ -70,12 +70,16 @@ class FeedJob(ABC):
         """
         spark = messages.sparkSession
         cores = spark.sparkContext.defaultParallelism
-        batches = max(min_batches, messages.count() // (cores * _REPLAYED_PER_CORE))
+        count, most_copies = messages.selectExpr(
+            "count(*)", "zeroifnull(get(approx_top_k(message_id, 1), 0).count)"
+        ).first()
+        batches = max(min_batches, count // (cores * _REPLAYED_PER_CORE))
         waiting = Folder(spark, scratch_folder(spark, "replay"))
         in_batches = with_part_number(messages, "shipped_at", batches)
         in_batches.write.mode("append").partitionBy("part").parquet(waiting.path)
 
-        feed = Feed(scratch_folder(spark, "feed"), max_disorder=0)
+        is_stormy = most_copies > min_slice_rows(spark)
+        feed = Feed(scratch_folder(spark, "feed"), max_disorder=0, resend_storms=is_stormy)
         job = cls(feed, Store.temporary(spark), **arguments)
         with overridden(spark, {"spark.sql.shuffle.partitions": str(cores)}):
             for number in range(batches):

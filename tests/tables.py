@@ -122,7 +122,7 @@ def write(folder: Path, **rows_by_table: list[dict]) -> str:
 
 
 def awkward(seed: int = 1) -> dict[str, list[dict]]:
-    """Tables full of ties, limits, nulls and copies, in which one host has a third of the rows."""
+    """Tables full of ties, limits, nulls and copies, with a hot host, file and message."""
     rng = random.Random(seed)
     return {
         "request_history": _numbered(_awkward_requests(rng), "request_id"),
@@ -198,6 +198,7 @@ def _awkward_feed(rng: random.Random) -> list[dict]:
         server = rng.choice(["web01", "web02", None])
         copy = message(message_id, shipped, _maybe_damaged(rng, fields), server)
         messages += [copy] * rng.choice([1, 1, 1, 1, 2, 3])
+    messages += [message(-1, 1, line(status=404))] * (len(messages) // 2)
     rng.shuffle(messages)
     return messages
 
