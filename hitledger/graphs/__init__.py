@@ -1,4 +1,4 @@
-"""Graph algorithms on DataFrames of edges ``(src, dst, weight)``; nodes are non-empty strings.
+"""Graph algorithms on DataFrames of edges ``(src, dst, weight)`` between named nodes.
 
 Iterations are joins and aggregations. Their state is written to the shared checkpoint folder
 every few steps, so plans stay short and a lost executor costs only the steps since then.

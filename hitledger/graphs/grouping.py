@@ -13,7 +13,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitledger.operators.shares import grand_total
 from hitledger.sources.scratch import materialize
 
 _HOPS_PER_STAGE = 6
@@ -32,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         return None if parents.isEmpty() else parents
 
-    return _contract(edges, least_neighbours)
+    return _contract(_undirected(edges), least_neighbours)
 
 
 def communities(edges: DataFrame, tolerance: float = 0.005) -> DataFrame:
@@ -42,10 +41,11 @@ def communities(edges: DataFrame, tolerance: float = 0.005) -> DataFrame:
     that this neighbour is the heavier of the two. Merging ends when a level promises to gain
     no more than ``tolerance``.
     """
+    whole = _undirected(edges)
+    total = float(whole.agg(F.sum("weight")).first()[0] or 1)
 
     def best_neighbours(graph: DataFrame) -> DataFrame | None:
         degrees = materialize(graph.groupBy("src").agg(F.sum("weight").alias("degree")))
-        total = grand_total(degrees, "degree")
         expected = F.col("degree") / total * F.col("dst_degree")
         gain = (2 * (F.col("weight") - expected) / total).alias("gain")
         parents = materialize(
@@ -60,21 +60,24 @@ def communities(edges: DataFrame, tolerance: float = 0.005) -> DataFrame:
         promised = parents.agg(F.sum("gain")).first()[0] or 0
         return parents.drop("gain") if promised > tolerance else None
 
-    return _contract(edges, best_neighbours)
+    return _contract(whole, best_neighbours)
 
 
-def _contract(edges: DataFrame, pick_parents: Callable[[DataFrame], DataFrame | None]) -> DataFrame:
-    """Merge nodes into their parents, which must form a forest, until none are picked."""
+def _undirected(edges: DataFrame) -> DataFrame:
+    return _merged(edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight"))
+
 
-    def merged(graph: DataFrame) -> DataFrame:
-        return materialize(graph.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+def _merged(edges: DataFrame) -> DataFrame:
+    return materialize(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
 
-    graph = merged(edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight"))
+
+def _contract(graph: DataFrame, pick_parents: Callable[[DataFrame], DataFrame | None]) -> DataFrame:
+    """Merge nodes into their parents, which must form a forest, until none are picked."""
     groups = graph.selectExpr("src AS node", "src AS group").distinct()
     while (parents := pick_parents(graph)) is not None:
         roots = _roots(parents)
         groups = _relabel(groups, "group", roots)
-        graph = merged(_relabel(_relabel(graph, "src", roots), "dst", roots))
+        graph = _merged(_relabel(_relabel(graph, "src", roots), "dst", roots))
     return groups
 
 

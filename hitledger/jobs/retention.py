@@ -26,7 +26,8 @@ def expire_requests(store: Store, cutoff: datetime, table: Table = HISTORY) -> N
     """Move the requests before ``cutoff`` from ``table`` into the archive's totals.
 
     Both tables change in one step. Whole dates are dropped without being rewritten, and
-    requests without a time never expire.
+    requests without a time never expire. Old requests that are stored later are added to the
+    totals by the next run, so do not load the files of expired dates again.
     """
     is_expired = F.col("time") < clock.at(cutoff)
     last_date = (cutoff - datetime.resolution).date()

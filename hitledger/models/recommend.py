@@ -28,7 +28,7 @@ _WHOLE_SITE = "*"
 
 
 class PageRecommender:
-    """Learns from the page views before ``cutoff``, and is judged on those from then on."""
+    """Learns from the page views before ``cutoff``, and is measured on those from then on."""
 
     def __init__(
         self, requests: DataFrame, cutoff: datetime, k: int = 5, loyalty: float = 1 / 3

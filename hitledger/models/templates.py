@@ -17,7 +17,7 @@ from hitledger.sources.scratch import materialize
 
 # A segment is common if it occurs in this share of the distinct endpoints that have its place.
 COMMON_SHARE = 0.02
-# Words and file types rarer than both of these are taken for typos, even if alone in their place.
+# Words and file types with fewer requests than either of these are taken for typos.
 MIN_REQUESTS = 5
 MIN_TRAFFIC_SHARE = 0.0005
 

@@ -20,7 +20,7 @@ def first_rows_per_group(
 ) -> DataFrame:
     """The first ``k`` rows of each group in ``order``, with their ``position``.
 
-    Spark applies a constant limit on a row number before the shuffle as well, so a group's
+    For ``k`` up to 1000 Spark applies this limit before the shuffle as well, so a group's
     task receives at most ``k`` rows from each task before it, however large the group is.
     """
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))

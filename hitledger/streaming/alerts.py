@@ -133,9 +133,10 @@ class ErrorRecovery(FeedJob):
         failed = clock.to_seconds("failed_at")
         retries = F.filter("seconds", lambda second: (second - failed).between(1, self.PATIENCE))
         first_retry = clock.from_seconds(F.array_min(retries))
+        # Spark splits the failures of a hot key only if the other side is shuffled afresh too.
         return (
             failures.withColumn("slot", clock.slot_of(self.PATIENCE, "failed_at"))
-            .join(nearby, ["host", "endpoint", "slot"], "left")
+            .join(nearby.hint("rebalance"), ["host", "endpoint", "slot"], "left")
             .withColumn("recovered_at", F.least("recovered_at", first_retry))
             .select(*self.SETTLED.columns)
         )

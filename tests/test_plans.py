@@ -1,11 +1,27 @@
 """Properties of the physical plans that the speed on large logs depends on."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from hitledger.models.not_found import predict_not_found
+from hitledger.operators.sessions import host_sessions
 from hitledger.plans.catalog import QUERIES
+from hitledger.settings import overridden
+from hitledger.sources.scratch import materialize
+from hitledger.sources.tables import read_history
+from tests.tables import NOON
 
 ONE_PASS_REPORTS = [name for name, query in QUERIES.items() if query.topic == "reports"]
 
+# Under these settings, a sample table looks to Spark like one that is too large to broadcast.
+LARGE_CLUSTER = {
+    "spark.sql.shuffle.partitions": "64",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k",
+}
+
 
 @pytest.fixture
 def plan_of(spark, data_dirs):
@@ -35,3 +51,24 @@ def test_a_top_report_does_not_sort_all_keys(plan_of):
 def test_filters_and_columns_reach_the_scan(plan_of):
     assert "StringContains(value,404)" in plan_of("top_not_found_endpoints")
     assert "ReadSchema: struct<time:timestamp_ntz>" in plan_of("logging_gaps")
+
+
+@pytest.mark.parametrize(
+    ("operator", "hot_values"),
+    [
+        (host_sessions, {"host": "'a.org'", "time": f"'{NOON}'", "endpoint": "request_id"}),
+        (lambda requests: predict_not_found(requests, NOON), {"endpoint": "'/'"}),
+    ],
+    ids=["sessions", "predictions"],
+)
+def test_spark_can_split_a_hot_join_key(spark, data_dirs, operator, hot_values):
+    history = read_history(spark, data_dirs["sf0.1"])
+    types = dict(history.dtypes)
+    skew = {
+        name: F.expr(f"if(request_id % 3 = 0, CAST({value} AS {types[name]}), {name})")
+        for name, value in hot_values.items()
+    }
+    with overridden(spark, LARGE_CLUSTER):
+        result = operator(materialize(history.withColumns(skew).repartition(8)))
+        result.toArrow()
+    assert "skew=true" in result._jdf.queryExecution().simpleString()

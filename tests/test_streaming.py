@@ -7,7 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hitledger.functions.clock import DAY, HOUR
+from hitledger.plans.live import STREAM_HOST_SESSIONS_SQL
 from hitledger.sources.folders import Folder
+from hitledger.sources.tables import read_table
 from hitledger.streaming.alerts import ErrorRecovery, NotFoundAlerts
 from hitledger.streaming.feed import Feed
 from hitledger.streaming.ingest import CleanRequests, FeedHealth
@@ -18,7 +20,7 @@ from hitledger.streaming.traffic import (
     TopEndpoints,
 )
 from tests import tables
-from tests.compare import rows_of
+from tests.compare import assert_matches_sql, rows_of
 from tests.tables import NOON, line, message
 
 
@@ -139,3 +141,9 @@ def test_a_running_job_picks_up_new_files(spark, deliver):
     finally:
         query.stop()
     assert message_ids(job.result()) == [1, 2]
+
+
+@pytest.mark.parametrize("batches", [1, 6])
+def test_the_result_does_not_depend_on_the_number_of_batches(spark, data_dirs, batches):
+    sessions = HostSessions.replay(read_table(spark, data_dirs["awkward"], "log_feed"), batches)
+    assert_matches_sql(sessions, STREAM_HOST_SESSIONS_SQL, data_dirs["awkward"])
