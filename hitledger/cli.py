@@ -5,6 +5,7 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hitledger.jobs import analysis, load, retention
 from hitledger.plans.catalog import QUERIES
@@ -50,21 +51,22 @@ def run_query(args: argparse.Namespace) -> DataFrame:
 
 def analyse(args: argparse.Namespace) -> DataFrame:
     """Give all standard reports on a folder of log files."""
-    return analysis.analyse_logs(_session(), args.folder, args.pattern).reports
+    reports = analysis.analyse_logs(_session(), args.folder, args.pattern).reports
+    return reports.orderBy("report", F.col("item").try_cast("int"), F.desc("amount"))
 
 
 def load_logs(args: argparse.Namespace) -> DataFrame:
     """Load a folder of log files into a store's request table."""
     store = Store(_session(), args.store)
     load.load_request_table(store, args.folder, args.pattern)
-    return load.load_summary(store)
+    return load.load_summary(store).orderBy("target", "log_date")
 
 
 def expire(args: argparse.Namespace) -> DataFrame:
     """Fold the loaded requests before a cutoff, such as 2024-02-01, into hourly totals."""
     store = Store(_session(), args.store)
     retention.expire_requests(store, args.cutoff, load.REQUESTS)
-    return retention.retention_summary(store, load.REQUESTS)
+    return retention.retention_summary(store, load.REQUESTS).orderBy("hour_start", "status")
 
 
 def follow(args: argparse.Namespace) -> DataFrame:

@@ -96,18 +96,19 @@ def _cut_fields(line: Column, head: Column) -> dict[str, Column]:
     host = before_first(head, " ")
     clock_start = F.octet_length(host) + len(" - - [")
     request_start = clock_start + (clock_width + len('] "'))
-    size_start = F.octet_length(head)
-    protocol_start = size_start - len('HTTP/1.1" 200 ')
+    head_end = F.octet_length(head)
+    protocol_start = head_end - len('HTTP/1.1" 200 ')
     method_and_endpoint = _slice(head, request_start, protocol_start - 1 - request_start)
     ends_in_size = ~line.endswith("-") & ~line.endswith('"')
-    size = F.when(ends_in_size, _slice(line, size_start, F.octet_length(line)))
+    # Offsets in the head do not hold in the line, where bytes that are not UTF-8 are shorter.
+    size = F.when(ends_in_size, _last_words(line, 1))
     return {
         "host": host,
         "timestamp": _slice(head, clock_start, clock_width),
         "method": before_first(method_and_endpoint, " "),
         "endpoint": _last_words(method_and_endpoint, 1),
         "protocol": _slice(head, protocol_start, len("HTTP/1.1")),
-        "status": _slice(head, size_start - len("200 "), 3).try_cast("int"),
+        "status": _slice(head, head_end - len("200 "), 3).try_cast("int"),
         "content_size": size.try_cast("bigint"),
     }
 

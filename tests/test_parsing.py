@@ -1,5 +1,6 @@
 """The line rules. All lines are made up, and many are damaged on purpose."""
 
+import gzip
 import re
 import time
 from datetime import datetime
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 
 from hitledger.functions.clf import MONTHS
 from hitledger.operators import errors, parsing, quality, traffic
+from hitledger.sources.logfiles import scan_log_lines
 from tests import tables
 from tests.compare import rows_of
 
@@ -132,6 +134,14 @@ def test_written_requests_are_read_back(spark, requests):
     assert cleaned.toArrow().to_pylist() == requests
 
 
+def test_bytes_that_are_not_utf8_spoil_no_other_field(spark, tmp_path):
+    latin1 = tables.line(endpoint="/café/", size=12345).encode("latin-1")
+    (tmp_path / "a.gz").write_bytes(gzip.compress(latin1))
+    cleaned = parsing.clean_access_log(scan_log_lines(spark, str(tmp_path)))
+    fields = ("h.example", "GET", "/caf\ufffd/", "HTTP/1.1", 200, 12345, tables.NOON)
+    assert rows_of(cleaned) == [fields]
+
+
 def test_all_months_are_known(spark):
     times = [datetime(2024, month, 1) for month in range(1, len(MONTHS) + 1)]
     cleaned = parsing.clean_access_log(tables.lines(spark, [tables.line(time=t) for t in times]))
