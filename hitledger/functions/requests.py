@@ -32,6 +32,11 @@ def status_in(*statuses: int) -> Column:
     return F.col("status").isin(*statuses)
 
 
+def status_class() -> Column:
+    """The first digit of the status."""
+    return F.floor(F.col("status") / 100).cast("int").alias("status_class")
+
+
 def is_error() -> Column:
     """Any status but 200, so redirects and cache hits count too."""
     return F.col("status") != OK

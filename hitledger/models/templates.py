@@ -40,8 +40,9 @@ def endpoint_templates(requests: DataFrame, max_choices: int = 8) -> DataFrame:
 def path_templates(requests: DataFrame, max_choices: int = 8) -> DataFrame:
     """Every ``path`` with its traffic and its ``template``.
 
-    A place with more than ``max_choices`` common segments is a variable all the same, except
-    for a segment that draws most of its requests.
+    A place is a variable all the same if it has more than ``max_choices`` common segments, or
+    if they cover at most half of its endpoints. A segment that draws most of its place's
+    requests is a word in any case.
     """
     paths = materialize(
         requests.groupBy("endpoint")
@@ -83,11 +84,14 @@ def _fixed_words(segments: DataFrame, max_choices: int) -> DataFrame:
     )
     is_common = F.col("endpoints") >= COMMON_SHARE * F.col("all_endpoints")
     dominates = F.col("requests") * 2 > F.col("all_requests")
+    of_place = Window.partitionBy("place")
+    are_few = F.count("*").over(of_place) <= max_choices
+    cover_most = F.sum("endpoints").over(of_place) * 2 > F.col("all_endpoints")
     # The filter leaves at most 1 / COMMON_SHARE + 1 rows of a place for the window.
     return (
         compared.where(is_common | dominates)
-        .withColumn("choices", F.count("*").over(Window.partitionBy("place")))
-        .where((F.col("choices") <= max_choices) | dominates)
+        .withColumn("is_choice", are_few & cover_most)
+        .where(F.col("is_choice") | dominates)
         .where(~F.col("segment").rlike(_NUMBER))
     )
 

@@ -18,9 +18,8 @@ def traffic_subtotals(requests: DataFrame) -> DataFrame:
     to 1 for the status class. Requests are folded per host before the cube multiplies them.
     """
     dimensions = ["log_month", "method", "protocol", "status_class"]
-    status_class = F.floor(F.col("status") / 100).cast("int").alias("status_class")
     return (
-        requests.groupBy(clock.log_month(), "method", "protocol", status_class, "host")
+        requests.groupBy(clock.log_month(), "method", "protocol", R.status_class(), "host")
         .agg(R.requests(), R.total_bytes())
         .cube(*dimensions)
         .agg(

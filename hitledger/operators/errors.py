@@ -91,14 +91,11 @@ def not_found_report(requests: DataFrame, k: int = 20, top_days: int = 3) -> Dat
 
 def endpoint_error_rates(requests: DataFrame) -> DataFrame:
     """Each endpoint's responses by status class, and the share that is 4xx or 5xx."""
-    status = F.col("status")
-    classes = [
-        F.count_if(status.between(digit * 100, digit * 100 + 99)).alias(f"n_{digit}xx")
-        for digit in (2, 3, 4, 5)
-    ]
+    digits = (2, 3, 4, 5)
+    classes = [F.count_if(R.status_class() == digit).alias(f"n_{digit}xx") for digit in digits]
     return (
         requests.groupBy("endpoint")
-        .agg(R.requests(), *classes, F.count_if(~status.between(200, 599)).alias("n_other"))
+        .agg(R.requests(), *classes, F.count_if(~R.status_class().isin(*digits)).alias("n_other"))
         .withColumn("failure_rate", (F.col("n_4xx") + F.col("n_5xx")) / F.col("requests"))
     )
 

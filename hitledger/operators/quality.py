@@ -47,7 +47,8 @@ def blank_counts(requests: DataFrame) -> DataFrame:
 
 def bad_rows(parsed: DataFrame) -> DataFrame:
     """The parsed rows with a null in any field."""
-    return parsed.where(_any_null(FIELDS))
+    # Text fields are null only together with the status. Testing them too would extract them twice.
+    return parsed.where(_any_null(("status", "content_size")))
 
 
 def lines_missing_status(lines: DataFrame) -> DataFrame:

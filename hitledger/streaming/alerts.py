@@ -99,8 +99,7 @@ class ErrorRecovery(FeedJob):
     output_mode = "append"
 
     def changes(self, messages: DataFrame) -> DataFrame:
-        matters = R.is_server_error() | F.col("status").between(200, 399)
-        counted = is_on_time() & R.has_host() & R.has_endpoint() & matters
+        counted = is_on_time() & R.has_host() & R.has_endpoint() & R.status_class().isin(2, 3, 5)
         requests = self.feed.once(timed_requests(messages).where(counted))
         return requests.select("message_id", "shipped_at", "host", "endpoint", "status", "time")
 

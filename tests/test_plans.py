@@ -1,5 +1,7 @@
 """Properties of the physical plans that the speed on large logs depends on."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,6 +40,14 @@ def test_a_standard_report_scans_once_and_matches_each_line_once(plan_of, name):
     assert plan.count("HTTP/") == 1
 
 
+@pytest.mark.parametrize("name", ["clean_access_log", "bad_rows", "non_200_requests"])
+def test_the_widest_parsers_are_small_enough_for_the_jit_compiler(spark, data_dirs, capsys, name):
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        QUERIES[name].run(spark, data_dirs["sf0.1"]).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_fields_that_a_report_does_not_use_are_not_extracted(plan_of):
     plan = plan_of("top_hosts")
     assert plan.count("timestamp_ntz") == plan.count("as bigint") == 0
