@@ -48,14 +48,17 @@ def communities(edges: DataFrame, tolerance: float = 0.005) -> DataFrame:
         degrees = materialize(graph.groupBy("src").agg(F.sum("weight").alias("degree")))
         expected = F.col("degree") / total * F.col("dst_degree")
         gain = (2 * (F.col("weight") - expected) / total).alias("gain")
+        # Ties go by hash. By name, a row of numbered pages would form a single tree.
+        src_rank = F.struct("degree", F.xxhash64("src"), "src")
+        dst_rank = F.struct("dst_degree", F.xxhash64("dst"), "dst").alias("rank")
         parents = materialize(
             graph.where("src <> dst")
             .join(degrees, "src")
             .join(degrees.toDF("dst", "dst_degree"), "dst")
             .groupBy("src", "degree")
-            .agg(F.max(F.struct(gain, "dst_degree", "dst")).alias("best"))
-            .where("best.gain > 0 AND (degree, src) < (best.dst_degree, best.dst)")
-            .selectExpr("src AS child", "best.dst AS parent", "best.gain")
+            .agg(F.max(F.struct(gain, dst_rank)).alias("best"))
+            .where((F.col("best.gain") > 0) & (src_rank < F.col("best.rank")))
+            .selectExpr("src AS child", "best.rank.dst AS parent", "best.gain")
         )
         promised = parents.agg(F.sum("gain")).first()[0] or 0
         return parents.drop("gain") if promised > tolerance else None

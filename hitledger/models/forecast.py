@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitledger.functions import clock
@@ -18,8 +18,8 @@ def forecast_hourly_requests(requests: DataFrame, cutoff: datetime, hours: int =
     """For each hour from ``cutoff``: its ``actual`` load, the ``forecast`` and a ``baseline``.
 
     The forecast is the weekday's median load in the last weeks times the hour's usual share of
-    a day, both learned before the cutoff. The median shrugs off outages and one-off busy days.
-    The baseline is the mean of all training hours.
+    a day, both learned before the cutoff. Every day weighs the same in both, so an outage or a
+    flood hardly moves them. The baseline is the mean of all training hours.
     """
     first = clock.slot_of(clock.HOUR, clock.at(cutoff))
     hour = F.col("hour")
@@ -33,7 +33,12 @@ def forecast_hourly_requests(requests: DataFrame, cutoff: datetime, hours: int =
 
     training = series.where(hour < first)
     mean = F.zeroifnull(training.agg(F.avg("actual")).scalar())
-    hour_means = training.groupBy("hour_of_day").agg(F.avg("actual").alias("hour_mean"))
+    day_mean = F.avg("actual").over(Window.partitionBy("log_date"))
+    hour_factors = (
+        training.withColumn("factor", F.try_divide("actual", day_mean))
+        .groupBy("hour_of_day")
+        .agg(F.avg("factor").alias("factor"))
+    )
     weekday_levels = (
         training.where(hour >= first - LEVEL_WEEKS * 7 * 24)
         .groupBy("weekday", "log_date")
@@ -41,13 +46,12 @@ def forecast_hourly_requests(requests: DataFrame, cutoff: datetime, hours: int =
         .groupBy("weekday")
         .agg(F.median("level").alias("level"))
     )
-    shape = F.coalesce(F.try_divide("hour_mean", "baseline"), F.lit(1.0))
     return (
         series.where(hour >= first)
-        .join(hour_means, "hour_of_day", "left")
+        .join(hour_factors, "hour_of_day", "left")
         .join(weekday_levels, "weekday", "left")
         .withColumn("baseline", mean)
-        .withColumn("forecast", F.coalesce("level", "baseline") * shape)
+        .withColumn("forecast", F.coalesce("level", "baseline") * F.coalesce("factor", F.lit(1.0)))
         .select("hour_start", "actual", "forecast", "baseline")
     )
 

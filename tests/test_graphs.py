@@ -119,6 +119,12 @@ def test_communities_are_the_cliques_of_a_ring_of_cliques(spark):
     assert found == set(map(frozenset, cliques))
 
 
+def test_numbered_pages_in_a_row_do_not_collapse_into_one_community(spark):
+    links = [(f"/{n:03d}", f"/{n + 1:03d}", 1) for n in range(150)]
+    community = dict(rows_of(grouping.communities(graph(spark, links))))
+    assert modularity(links, community.get) > 0.75
+
+
 def test_components_of_long_chains(spark):
     ascending = [f"a{n:03d}" for n in range(200)]
     shuffled = random.Random(1).sample([f"b{n}" for n in range(60)], 60)

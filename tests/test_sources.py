@@ -104,6 +104,11 @@ def test_compacting_keeps_the_rows_and_deletes_nothing(spark, filled):
     assert [Path(folder).is_dir() for folder in filled.retired_folders(NOTES)] == [True] * 6
 
 
+def test_a_store_refuses_a_path_that_spark_would_read_as_a_pattern(spark, tmp_path):
+    with pytest.raises(ValueError, match="pattern"):
+        Store(spark, str(tmp_path / "store[1]"))
+
+
 def test_staged_rows_are_removed_after_their_block(spark):
     with scratch.staged(spark, notes(spark)) as rows:
         assert_same_rows(rows_of(rows), ROWS)

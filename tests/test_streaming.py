@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hitledger.functions.clock import DAY, HOUR
-from hitledger.plans.live import STREAM_HOST_SESSIONS_SQL
+from hitledger.plans.live import STREAM_FEED_HEALTH_SQL, STREAM_HOST_SESSIONS_SQL
 from hitledger.sources.folders import Folder
 from hitledger.sources.tables import read_table
 from hitledger.streaming.alerts import ErrorRecovery, NotFoundAlerts
@@ -147,3 +147,12 @@ def test_a_running_job_picks_up_new_files(spark, deliver):
 def test_the_result_does_not_depend_on_the_number_of_batches(spark, data_dirs, batches):
     sessions = HostSessions.replay(read_table(spark, data_dirs["awkward"], "log_feed"), batches)
     assert_matches_sql(sessions, STREAM_HOST_SESSIONS_SQL, data_dirs["awkward"])
+
+
+def test_an_unordered_backlog_is_worked_off_in_batches(spark, data_dirs, store, tmp_path):
+    feed = Feed(str(tmp_path / "feed"), resend_storms=True, max_bytes_per_batch=1)
+    read_table(spark, data_dirs["awkward"], "log_feed").repartition(3).write.parquet(feed.folder)
+    job = FeedHealth(feed, store)
+    job.catch_up()
+    assert store.snapshot().manifest["version"] == 3
+    assert_matches_sql(job.result(), STREAM_FEED_HEALTH_SQL, data_dirs["awkward"])
