@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +16,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return Folder(spark, _shared_folder(spark)).temporary_child(label)
 
 
+def short_lived_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """``scratch_folder`` for the length of a block."""
+    return Folder(spark, _shared_folder(spark)).short_lived_child(label)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return them as a table in the shared folder.
 
@@ -29,10 +34,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, for jobs that run again and again."""
-    with Folder(spark, _shared_folder(spark)).short_lived_child("stage") as path:
+    with short_lived_folder(spark, "stage") as path:
         yield _write_and_read(spark, rows, path)
 
 
+class Workspace(ExitStack):
+    """A block whose intermediate tables are all removed at its end."""
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` until the workspace is closed."""
+        return self.enter_context(staged(rows.sparkSession, rows))
+
+    def supersede(self, rows: DataFrame) -> DataFrame:
+        """Keep ``rows``, then remove all that was kept before, as each pass of a loop can."""
+        with self.pop_all():
+            return self.keep(rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the actions inside the block. Lost blocks are recomputed."""
