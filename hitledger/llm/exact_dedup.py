@@ -25,6 +25,8 @@ from hitledger.sources.scratch import materialize, short_lived_folder, staged
 MAX_DEPTH = 20
 
 _KEY_BITS = 63
+# A bucket has room for this many texts however long they are, since no split makes one smaller.
+_LEAST_ENTRIES = 8
 _ENTRIES = (
     "key bigint, chain_length bigint, text string, text_sha256 string, "
     "keep_id bigint, group_size bigint, bucket int"
@@ -173,7 +175,7 @@ def _directory(sizes: DataFrame, bucket_bytes: int) -> DataFrame:
     prefix = F.expr(f"shiftright(key, {_KEY_BITS} - local_depth)").cast("int").alias("prefix")
     overfull = materialize(
         sizes.groupBy(F.col("key").bitwiseAND(-1 << _KEY_BITS - MAX_DEPTH + 1).alias("key"))
-        .agg(F.sum("once").alias("bytes"))
+        .agg(F.sum(F.least("once", F.lit(bucket_bytes // _LEAST_ENTRIES))).alias("bytes"))
         .withColumn("local_depth", F.explode(F.lit(list(range(MAX_DEPTH)))))
         .groupBy("local_depth", prefix)
         .agg(F.sum("bytes").alias("bytes"))
