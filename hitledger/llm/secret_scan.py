@@ -109,8 +109,10 @@ def _found_in_text(pattern: str, find: Callable[[str], Iterator[tuple]], returns
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
     def search(texts: pa.Array) -> pa.Array:
-        suspects = pc.if_else(pc.match_substring_regex(texts, pattern), texts, None).to_pylist()
-        return pa.array([list(find(text)) if text else [] for text in suspects], arrow_type)
+        found = [[]] * len(texts)
+        for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
+            found[row] = list(find(texts[row].as_py()))
+        return pa.array(found, arrow_type)
 
     return apply_to_text(search, returns)
 
