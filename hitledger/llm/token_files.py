@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +53,7 @@ def write_token_files(
     """
     tokenizer = load_tokenizer(docs.sparkSession, tokenizer_path, match_special_tokens=False)
 
-    def flat_ids(texts: pa.Array) -> bytes:
+    def flat_ids(texts: pa.Array) -> memoryview:
         if tokenizer.get().id_limit > 256**layout.id_bytes:
             raise ValueError(f"The vocabulary's ids do not fit into {layout.id_bytes} bytes")
         ids = tokenizer.get().encode(texts)
@@ -63,7 +64,7 @@ def write_token_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
-        files, root = FileSystem.from_uri(folder)
+        files, root = _locate(folder)
         files.create_dir(root)
         draft, digest, doc_ids = f"{root}/_{uuid.uuid4().hex}", xxhash.xxh3_64(), []
         with files.open_output_stream(draft) as stream:
@@ -126,6 +127,11 @@ def count_tokens(
     )
 
 
+def _locate(path: str) -> tuple[FileSystem, str]:
+    """Spark spells a path with its scheme but without the escapes of a URI, which Arrow needs."""
+    return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe="/:@"))
+
+
 def _blocks(files: DataFrame, layout: TokenFormat, block_tokens: int) -> DataFrame:
     """The range of ids, ``first`` to ``stop``, of each block of a file with ``size`` ids."""
     sized = files.selectExpr("path", f"length DIV {layout.id_bytes} AS size")
@@ -143,7 +149,7 @@ def _find_ends(blocks: DataFrame, layout: TokenFormat) -> DataFrame:
     """Add the indexes at which documents end: the separators, and the end of a cut-off file."""
 
     def ends_in(path: str, size: int, first: int, stop: int) -> np.ndarray:
-        files, name = FileSystem.from_uri(path)
+        files, name = _locate(path)
         with files.open_input_file(name) as file:
             content = file.read_at((stop - first) * layout.id_bytes, first * layout.id_bytes)
         is_end = np.frombuffer(content, layout.dtype, stop - first) == layout.separator
