@@ -48,14 +48,14 @@ def fit_paired_logistic(
     covariate: np.ndarray,
     labels: np.ndarray,
     changes: SparseRows,
-    sparsity: float,
+    costs: np.ndarray,
     pairing: float,
 ) -> tuple[np.ndarray, float, float]:
     """Non-negative weights for the columns, a free weight for ``covariate``, and a constant.
 
-    They minimise the logistic loss, in which both classes count the same, plus ``sparsity``
-    times the sum of the weights, plus ``pairing`` times the squared change of the logit that each
-    row of ``changes`` causes. Coordinate descent works on a small set of columns, which those
+    They minimise the logistic loss, in which both classes count the same, plus each weight
+    times its entry in ``costs``, plus ``pairing`` times the squared change of the logit that
+    each row of ``changes`` causes. Coordinate descent works on a small set of columns, which those
     with the steepest gradients join in each pass.
     """
     importance = np.where(labels, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
@@ -75,7 +75,7 @@ def fit_paired_logistic(
         steps = []
         for number, ((rows, values), (pairs, moves)) in active.items():
             slope, curvature = slope_and_curvature(rows, values)
-            slope += sparsity + 2 * pairing * (moves @ gaps[pairs])
+            slope += costs[number] + 2 * pairing * (moves @ gaps[pairs])
             curvature += 2 * pairing * (moves @ moves)
             steps.append(max(newton_step(slope, curvature), -weights[number]))
             weights[number] += steps[-1]
@@ -90,7 +90,7 @@ def fit_paired_logistic(
 
     for _ in range(_MAX_PASSES):
         slopes = examples.column_sums(importance * (sigmoid(logits) - labels))
-        slopes = slopes + sparsity + 2 * pairing * changes.column_sums(gaps)
+        slopes = slopes + costs + 2 * pairing * changes.column_sums(gaps)
         slopes[weights > 0] = 0
         steepest = np.argsort(slopes, kind="stable")[:_NEW_FEATURES_PER_PASS]
         joining = steepest[slopes[steepest] < -_SETTLED_STEP]

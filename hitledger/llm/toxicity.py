@@ -4,12 +4,13 @@ Abuse often names its target, so a plain classifier learns that the names themse
 Here each labelled sentence with an identity term is paired with copies that name other groups or
 none, and any change of the score within a pair is penalised (counterfactual logit pairing; Garg
 and others, 2019). The model is a sparse logistic regression on words, word beginnings and word
-pairs. These only ever count against a text, so friendly words cannot offset abuse.
+pairs. Each counts by how far it exceeds what a harmless text of that length would hold, and only
+ever against a text, so neither length nor friendly words can hide abuse or suggest it.
 """
 
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -41,7 +42,9 @@ NEUTRAL_TERM = "some"
 
 _PREFIX_LENGTHS = (3, 4, 5, 6)
 _SWAPS_PER_SENTENCE = 3
-_VECTOR = "features array<int>, values array<float>, length double"
+# A feature with this G-test gain bears the plain sparsity penalty, and a weaker one bears more.
+_ORDINARY_GAIN = 20
+_VECTOR = "features array<int>, counts array<int>, words bigint"
 
 
 @dataclass(frozen=True)
@@ -56,16 +59,17 @@ class TrainingSettings:
     rows_per_class: int = 10_000
     max_sentences: int = 20_000
     max_features: int = 8192
-    sparsity: float = 1.0
+    sparsity: float = 0.3
     pairing: float = 1.0
     identity_terms: Sequence[str] = IDENTITY_TERMS
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Hashed features with their weights, the weight of a text's log length, and a constant."""
+    """Hashed features, their rates per harmless word, and the weights of the regression."""
 
     features: np.ndarray
+    rates: np.ndarray
     weights: np.ndarray
     length_weight: float
     bias: float
@@ -83,33 +87,19 @@ def train_toxicity(
     with staged(docs.sparkSession, _examples(docs, labels, settings.rows_per_class)) as examples:
         toxic, harmless = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
         if not toxic or not harmless:
-            return ToxicityModel(np.empty(0, np.uint64), np.empty(0), 0.0, -np.log(harmless + 2))
-        features = _telling_features(examples, toxic, harmless, settings.max_features)
+            none = np.empty(0)
+            return ToxicityModel(none.astype(np.uint64), none, none, 0.0, -np.log(harmless + 2))
+        features, gains = _telling_features(examples, toxic, harmless, settings.max_features)
         vector = apply_to_text(lambda texts: _vectors(texts, features), _VECTOR).alias("vector")
         labelled = examples.select("doc_id", "toxic", vector).toArrow().sort_by("doc_id")
-        changes = _counterfactual_changes(examples, features, settings)
-    vectors = labelled["vector"].combine_chunks()
-    weights, length_weight, bias = fit_paired_logistic(
-        _sparse_rows(vectors, len(features)),
-        vectors.field("length").to_numpy(),
-        labelled["toxic"].to_numpy(),
-        changes,
-        settings.sparsity,
-        settings.pairing,
-    )
-    return ToxicityModel(features[weights > 0], weights[weights > 0], length_weight, bias)
+        pairs = _counterfactual_pairs(examples, features, settings)
+    vectors, is_toxic = labelled["vector"].combine_chunks(), labelled["toxic"].to_numpy()
+    return _fit(features, gains, vectors, is_toxic, pairs, settings)
 
 
 def toxicity_score(model: ToxicityModel) -> Column:
     """How likely the column ``text`` is toxic, from 0 to 1. A null text scores as the empty one."""
-
-    def score(texts: pa.Array) -> pa.Array:
-        vectors = _vectors(texts, model.features)
-        evidence = _sparse_rows(vectors, len(model.features)).times(model.weights)
-        length = vectors.field("length").to_numpy()
-        return pa.array(sigmoid(evidence + model.length_weight * length + model.bias))
-
-    return apply_to_text(score, "double")
+    return apply_to_text(lambda texts: pa.array(_scores(texts, model)), "double")
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -160,8 +150,10 @@ def _features(texts: pa.Array) -> Iterator[Ragged]:
     yield words.holding(mix(np.roll(hashes, 1) * GOLDEN + hashes)).where(follows)
 
 
-def _telling_features(examples: DataFrame, toxic: int, harmless: int, most: int) -> np.ndarray:
-    """The features whose share of the toxic texts most exceeds that of the others, by G-test."""
+def _telling_features(
+    examples: DataFrame, toxic: int, harmless: int, most: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features that lean most towards the toxic texts by the G-test, and their gains in it."""
 
     def count_texts(batch: pa.RecordBatch) -> pa.RecordBatch:
         is_toxic, parts = np.asarray(batch["toxic"]), []
@@ -185,14 +177,17 @@ def _telling_features(examples: DataFrame, toxic: int, harmless: int, most: int)
         .groupBy("feature")
         .agg(F.sum(in_toxic).alias("in_toxic"), F.sum(in_harmless).alias("in_harmless"))
         .where((in_toxic >= min(2, toxic)) & (in_toxic * harmless > in_harmless * toxic))
-        .orderBy(gain.desc(), "feature")
+        .select("feature", gain.alias("gain"))
+        .where("gain > 0")
+        .orderBy(F.desc("gain"), "feature")
         .limit(most)
+        .toArrow()
     )
-    return chosen.toArrow()["feature"].to_numpy().view(np.uint64)
+    return chosen["feature"].to_numpy().view(np.uint64), chosen["gain"].to_numpy()
 
 
 def _vectors(texts: pa.Array, features: np.ndarray) -> pa.StructArray:
-    """The positions in ``features`` that each text has, their values, and the text's log length."""
+    """The positions in ``features`` that each text has, their counts, and the text's words."""
     known, width, cells, lengths = pd.Index(features), len(features) + 1, [], None
     for found in _features(texts):
         lengths = found.lengths if lengths is None else lengths
@@ -204,21 +199,61 @@ def _vectors(texts: pa.Array, features: np.ndarray) -> pa.StructArray:
     present = Ragged.from_lengths(columns.astype(np.int32), np.bincount(rows, minlength=len(texts)))
     return struct_array(
         features=present.to_arrow(),
-        values=present.holding(np.log2(counts + 1).astype(np.float32)).to_arrow(),
-        length=np.log2(lengths + 1),
+        counts=present.holding(counts.astype(np.int32)).to_arrow(),
+        words=lengths,
     )
 
 
-def _sparse_rows(vectors: pa.StructArray, width: int) -> SparseRows:
+def _counts(vectors: pa.StructArray, width: int) -> SparseRows:
     columns = Ragged.from_arrow(vectors.field("features"))
-    values = vectors.field("values").flatten().to_numpy()
-    return SparseRows(columns.rows, columns.values, values, (len(columns), width))
+    counts = vectors.field("counts").flatten().to_numpy()
+    return SparseRows(columns.rows, columns.values, counts, (len(columns), width))
+
+
+def _excess(vectors: pa.StructArray, rates: np.ndarray) -> SparseRows:
+    """The doublings by which each count exceeds that of a harmless text of the same length."""
+    counts = _counts(vectors, len(rates))
+    expected = vectors.field("words").to_numpy()[counts.rows] * rates[counts.columns]
+    return replace(counts, values=np.maximum(np.log2((counts.values + 1) / (expected + 1)), 0))
+
+
+def _log_lengths(vectors: pa.StructArray) -> np.ndarray:
+    return np.log2(vectors.field("words").to_numpy() + 1)
+
+
+def _fit(
+    features: np.ndarray,
+    gains: np.ndarray,
+    vectors: pa.StructArray,
+    is_toxic: np.ndarray,
+    pairs: list[pa.StructArray],
+    settings: TrainingSettings,
+) -> ToxicityModel:
+    harmless_words = vectors.field("words").to_numpy()[~is_toxic].sum()
+    rates = _counts(vectors, len(features)).column_sums(~is_toxic) / max(harmless_words, 1)
+    original, swapped = (_excess(side, rates) for side in pairs)
+    weights, length_weight, bias = fit_paired_logistic(
+        _excess(vectors, rates),
+        _log_lengths(vectors),
+        is_toxic,
+        original.minus(swapped),
+        settings.sparsity * _ORDINARY_GAIN / gains,
+        settings.pairing,
+    )
+    used = weights > 0
+    return ToxicityModel(features[used], rates[used], weights[used], length_weight, bias)
+
+
+def _scores(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
+    vectors = _vectors(texts, model.features)
+    evidence = _excess(vectors, model.rates).times(model.weights)
+    return sigmoid(evidence + model.length_weight * _log_lengths(vectors) + model.bias)
 
 
-def _counterfactual_changes(
+def _counterfactual_pairs(
     examples: DataFrame, features: np.ndarray, settings: TrainingSettings
-) -> SparseRows:
-    """One row per pair of a sentence and a copy with other identity terms: their difference."""
+) -> list[pa.StructArray]:
+    """The vectors of sentences with identity terms, and those of their copies with other terms."""
     terms = list(settings.identity_terms)
     alternatives = "|".join(map(re.escape, terms)) or "(?!)"
     mention = rf"(?iu)(?<![\p{{L}}\p{{N}}])(?:{alternatives})(?![\p{{L}}\p{{N}}])"
@@ -229,11 +264,13 @@ def _counterfactual_changes(
         sentences = pc.split_pattern_regex(texts, r"[.!?]\s+|\n").flatten()
         return pa.record_batch({"text": sentences})
 
-    def subtract(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
         return pa.record_batch({name: _vectors(batch[name], features) for name in ("text", "swap")})
 
-    others = (F.pmod(F.xxhash64("text", F.lit(swap)), len(terms)) for swap in range(_SWAPS_PER_SENTENCE))
-    substitutes = F.array(F.lit(NEUTRAL_TERM), *(F.lit(terms)[place] for place in others))
+    choices = F.lit([*terms, NEUTRAL_TERM])
+    draws = (F.xxhash64("text", F.lit(swap)) for swap in range(_SWAPS_PER_SENTENCE))
+    others = (choices[F.pmod(draw, len(terms) + 1)] for draw in draws)
+    substitutes = F.array(F.lit(NEUTRAL_TERM), *others)
     pairs = (
         map_texts(examples.select("text"), mentioning, "text string")
         .where(F.col("text").rlike(mention))
@@ -243,6 +280,5 @@ def _counterfactual_changes(
         .select("text", F.explode(substitutes).alias("term"))
         .select("text", F.regexp_replace("text", F.lit(mention), F.col("term")).alias("swap"))
     )
-    vectors = map_texts(pairs, subtract, f"text struct<{_VECTOR}>, swap struct<{_VECTOR}>").toArrow()
-    before, after = (_sparse_rows(side.combine_chunks(), len(features)) for side in vectors.columns)
-    return before.minus(after)
+    vectors = map_texts(pairs, describe, f"text struct<{_VECTOR}>, swap struct<{_VECTOR}>")
+    return [side.combine_chunks() for side in vectors.toArrow().columns]
