@@ -1,36 +1,37 @@
 """A ``tokenizers`` vocabulary file, applied to batches of texts.
 
-Natural text repeats its words, and the library spends most of its time on words that it has
-seen before. So texts are cut where no token can span the cut, each distinct word is encoded
-once, and the ids are gathered with array operations. The ids are those of the library.
+The library spends most of its time on bookkeeping for words that it has seen before. So where a
+vocabulary is known to encode words apart, texts are cut into words, each distinct one is encoded
+once per batch, and plain words of letters go through ``merges`` together. All other text is left
+to the library. The ids are the library's either way.
 """
 
 import json
 import os
 from itertools import chain
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from hitledger.llm.arrays import Ragged, as_bytes
+from hitledger.llm.arrays import Ragged
+from hitledger.llm.merges import Merges, byte_symbols
 from hitledger.llm.tasks import PerWorker
 
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 
-_CACHE_SLOTS = 1 << 21
-_CACHED_IDS_PER_WORD = 12
-_WORDS_PER_CALL = 4096
+_LONGEST_PLAIN_WORD_BYTES = 32
+_TEXTS_PER_CALL = 4096
 
-# The steps, as vocabulary files spell them, that never look across the space before a word.
+# The steps, as vocabulary files spell them, that never look beyond a word.
+_LOWERCASE = {"type": "Lowercase"}
 _LOCAL_NORMALIZERS = (
+    _LOWERCASE,
     {"type": "NFC"},
-    {"type": "NFD"},
-    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 _WORD_SPLIT = {
@@ -71,24 +72,22 @@ class BatchTokenizer:
         self._library.no_truncation()
         self._library.no_padding()
         self._library.encode_special_tokens = not match_special_tokens
-        self._by_words = _encodes_words_apart(json.loads(definition))
+        parsed = json.loads(definition)
+        self._words = _PlainWords(parsed, self._library) if _encodes_words_apart(parsed) else None
         self.id_limit = max(self._library.get_vocab().values()) + 1
         self._tokens = pa.array(map(self._library.id_to_token, range(self.id_limit)), pa.string())
-        self._cache = _WordCache(np.min_scalar_type(self.id_limit - 1))
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, as 32-bit integers. No text may be null."""
-        if not self._by_words:
-            return self._encode_afresh(texts)
-        words, offsets = _cut_before_words(texts)
-        encoded = words.dictionary_encode()
-        slots, tags = self._cache.addresses(encoded.dictionary)
-        known = self._cache.holds(slots, tags)
-        old = self._cache.read(slots[known])
-        new = self._encode_afresh(encoded.dictionary.filter(~known))
-        self._cache.write(slots[~known], tags[~known], new)
-        table = Ragged.from_lengths(np.r_[old.values, new.values], np.r_[old.lengths, new.lengths])
-        rows = np.where(known, np.cumsum(known), len(old) + np.cumsum(~known)) - 1
+        if self._words is None:
+            return self._encode_by_library(texts)
+        parts, offsets = self._words.cut(texts)
+        encoded = parts.dictionary_encode()
+        is_plain = self._words.are_plain(encoded.dictionary)
+        plain = self._words.encode(encoded.dictionary.filter(is_plain))
+        other = self._encode_by_library(encoded.dictionary.filter(~is_plain))
+        rows = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        table = Ragged.from_arrow(pa.concat_arrays([plain.to_arrow(), other.to_arrow()]))
         return Ragged(rows[encoded.indices.to_numpy()], offsets).expand(table)
 
     def encode_one(self, text: str) -> np.ndarray:
@@ -102,82 +101,100 @@ class BatchTokenizer:
         texts = [self._library.decode(row.tolist(), skip_special_tokens=False) for row in ids]
         return pa.array(texts, pa.string())
 
-    def _encode_afresh(self, texts: pa.Array) -> Ragged:
+    def _encode_by_library(self, texts: pa.Array) -> Ragged:
         rows = []
-        for start in range(0, len(texts), _WORDS_PER_CALL):
-            some = texts[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[start : start + _TEXTS_PER_CALL].to_pylist()
             encodings = self._library.encode_batch_fast(some, add_special_tokens=False)
             rows += [encoding.ids for encoding in encodings]
         lengths = np.fromiter(map(len, rows), np.int64)
         return Ragged.from_lengths(np.fromiter(chain.from_iterable(rows), np.int32), lengths)
 
 
-class _WordCache:
-    """The ids of recent words, in a table of fixed size where a word evicts its slot's last one.
-
-    One half of a word's 128-bit hash picks the slot, and the other tells its occupant.
-    """
-
-    def __init__(self, id_type: np.dtype) -> None:
-        self._tags = np.zeros(_CACHE_SLOTS, np.uint64)
-        self._lengths = np.zeros(_CACHE_SLOTS, np.uint8)
-        self._ids = np.zeros(_CACHE_SLOTS * _CACHED_IDS_PER_WORD, id_type)
-
-    @staticmethod
-    def addresses(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        hashes = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, as_bytes(words))), np.uint64)
-        return (hashes[::2] % _CACHE_SLOTS).astype(np.int64), hashes[1::2]
-
-    def holds(self, slots: np.ndarray, tags: np.ndarray) -> np.ndarray:
-        return self._tags[slots] == tags
-
-    def read(self, slots: np.ndarray) -> Ragged:
-        places = Ragged.ranges(slots * _CACHED_IDS_PER_WORD, self._lengths[slots].astype(np.int64))
-        return places.holding(self._ids[places.values].astype(np.int32))
-
-    def write(self, slots: np.ndarray, tags: np.ndarray, ids: Ragged) -> None:
-        fitting = np.flatnonzero(ids.lengths <= _CACHED_IDS_PER_WORD)
-        slots, first = np.unique(slots[fitting], return_index=True)
-        ids = ids.take(fitting[first])
-        self._tags[slots] = tags[fitting[first]]
-        self._lengths[slots] = ids.lengths
-        self._ids[Ragged.ranges(slots * _CACHED_IDS_PER_WORD, ids.lengths).values] = ids.values
+class _PlainWords:
+    """Short runs of letters, perhaps after a space, that normalising at most lower-cases."""
+
+    def __init__(self, definition: dict, library: Tokenizer) -> None:
+        self._merges = Merges(definition["model"])
+        self._lowers = _LOWERCASE in _steps(definition["normalizer"], "normalizers")
+        self._drops_spaces = _WORD_SPLIT in _steps(definition["pre_tokenizer"], "pretokenizers")
+        normalize = library.normalizer.normalize_str if library.normalizer else str
+        # Up to U+07FF, characters take at most two bytes and no two letters ever compose.
+        candidates = list(filter(str.isalpha, map(chr, range(0x800))))
+        letters = [
+            letter
+            for letter, normal in zip(candidates, self._normalize(pa.array(candidates)).to_pylist())
+            if normalize(letter) == normal
+            and len(library.pre_tokenizer.pre_tokenize_str(f"a{normal}a")) == 1
+        ]
+        self._pattern = f"^ ?[{''.join(letters)}]+$"
+        self._ends_letter = np.zeros((256, 256), bool)
+        for *lead, last in map(str.encode, letters):
+            self._ends_letter[lead or slice(None), last] = True
+        in_added = set(chain(*(token["content"] for token in definition["added_tokens"])))
+        self._is_mark = np.isin(np.arange(256), [ord(mark) for mark in set(punctuation) - in_added])
+
+    def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Cut where no token can span. Returns the parts, and where those of each text begin.
+
+        That is before the space or around the line break that precedes a word, and between a
+        letter and a punctuation mark.
+        """
+        rows = _bytes_of(texts)
+        data, starts_word = rows.values, _STARTS_WORD[rows.values[1:]]
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[:-2] = (data[:-1] == ord(" ")) & starts_word
+        breaks = np.flatnonzero((data[:-1] == ord("\n")) & starts_word)
+        marks = np.flatnonzero(self._is_mark[data[2:]])
+        marks = marks[self._ends_letter[data[marks], data[marks + 1]]] + 2
+        is_cut[np.concatenate([breaks, breaks + 1, marks, rows.offsets])] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        parts = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        return parts, np.searchsorted(cuts, rows.offsets)
+
+    def are_plain(self, parts: pa.Array) -> np.ndarray:
+        is_short = pc.binary_length(parts).to_numpy() <= _LONGEST_PLAIN_WORD_BYTES
+        return is_short & np.asarray(pc.match_substring_regex(parts, self._pattern))
+
+    def encode(self, words: pa.Array) -> Ragged:
+        return self._merges.encode(_bytes_of(self._normalize(words)))
+
+    def _normalize(self, words: pa.Array) -> pa.Array:
+        words = pc.utf8_lower(words) if self._lowers else words
+        return pc.ascii_ltrim(words, " ") if self._drops_spaces else words
+
+
+def _steps(step: dict | None, members: str) -> list[dict]:
+    return step.get(members, [step]) if step else []
 
 
 def _encodes_words_apart(definition: dict) -> bool:
-    """Whether it is certain that cutting a text before the space of a word changes no id."""
-
-    def steps(step: dict | None, members: str) -> list[dict]:
-        return step.get(members, [step]) if step else []
-
-    normalizers = steps(definition["normalizer"], "normalizers")
-    splitters = steps(definition["pre_tokenizer"], "pretokenizers")
+    """Whether this is plain byte-level BPE, for which the cuts of ``_PlainWords`` change no id."""
+    model, normalizers = definition["model"], _steps(definition["normalizer"], "normalizers")
+    *splits, last = _steps(definition["pre_tokenizer"], "pretokenizers") or [{"type": None}]
+    endings = "", model.get("end_of_word_suffix") or ""
+    splits_itself = last.get("use_regex", True)
     return (
-        all(step in _LOCAL_NORMALIZERS for step in normalizers)
-        and all(step == _WORD_SPLIT or step["type"] == "ByteLevel" for step in splitters)
-        and any(step == _WORD_SPLIT or step.get("use_regex", True) for step in splitters[:1])
-        and not definition["model"].get("dropout")
+        model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
+        and all(byte + ending in model["vocab"] for byte in byte_symbols() for ending in endings)
+        and len(set(map(str, model["merges"]))) == len(model["merges"])
+        and last["type"] == "ByteLevel"
+        and not last["add_prefix_space"]
+        and (not splits and not normalizers if splits_itself else splits == [_WORD_SPLIT])
+        and all(step in _LOCAL_NORMALIZERS for step in normalizers)
         and not any(
-            token["lstrip"]
-            or token["rstrip"]
-            or " " in token["content"]
+            any(map(token.get, ("lstrip", "rstrip", "single_word")))
+            or any(map(str.isspace, token["content"]))
             or _STARTS_WORD[token["content"].encode()[0]]
             for token in definition["added_tokens"]
         )
     )
 
 
-def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut at each space that a word follows. Returns the parts, and where each text's begin."""
-    texts = texts.cast(pa.string())
-    _, offsets, data = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
-    data = data[bounds[0] : bounds[-1]]
-    bounds = bounds - bounds[0]
-    letters = np.frombuffer(data, np.uint8)
-    is_cut = np.zeros(len(letters) + 1, bool)
-    is_cut[:-2] = (letters[:-1] == ord(" ")) & _STARTS_WORD.take(letters[1:])
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    parts = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
-    return parts, np.searchsorted(cuts, bounds)
+def _bytes_of(strings: pa.Array) -> Ragged:
+    """The UTF-8 bytes of strings without nulls, not copied."""
+    strings = strings.cast(pa.string())
+    _, offsets, data = strings.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(strings) + 1, 4 * strings.offset).astype(np.int64)
+    return Ragged(np.frombuffer(data, np.uint8), bounds).between(0, len(strings))
