@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitledger.sources.scratch import materialize
+from hitledger.sources.scratch import Workspace, materialize, staged
 
 _HOPS_PER_STAGE = 6
 
@@ -25,13 +25,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     within two levels, so their number is logarithmic even for one long chain.
     """
 
-    def least_neighbours(graph: DataFrame) -> DataFrame | None:
-        parents = materialize(
+    def least_neighbours(graph: DataFrame, work: Workspace) -> DataFrame | None:
+        parents = work.keep(
             graph.where("dst < src").groupBy("src").agg(F.min("dst")).toDF("child", "parent")
         )
         return None if parents.isEmpty() else parents
 
-    return _contract(_undirected(edges), least_neighbours)
+    with staged(edges.sparkSession, _undirected(edges)) as whole:
+        return _contract(whole, least_neighbours)
 
 
 def communities(edges: DataFrame, tolerance: float = 0.005) -> DataFrame:
@@ -41,17 +42,15 @@ def communities(edges: DataFrame, tolerance: float = 0.005) -> DataFrame:
     that this neighbour is the heavier of the two. Merging ends when a level promises to gain
     no more than ``tolerance``.
     """
-    whole = _undirected(edges)
-    total = float(whole.agg(F.sum("weight")).first()[0] or 1)
 
-    def best_neighbours(graph: DataFrame) -> DataFrame | None:
-        degrees = materialize(graph.groupBy("src").agg(F.sum("weight").alias("degree")))
+    def best_neighbours(graph: DataFrame, work: Workspace) -> DataFrame | None:
+        degrees = work.keep(graph.groupBy("src").agg(F.sum("weight").alias("degree")))
         expected = F.col("degree") / total * F.col("dst_degree")
         gain = (2 * (F.col("weight") - expected) / total).alias("gain")
         # Ties go by hash. By name, a row of numbered pages would form a single tree.
         src_rank = F.struct("degree", F.xxhash64("src"), "src")
         dst_rank = F.struct("dst_degree", F.xxhash64("dst"), "dst").alias("rank")
-        parents = materialize(
+        parents = work.keep(
             graph.where("src <> dst")
             .join(degrees, "src")
             .join(degrees.toDF("dst", "dst_degree"), "dst")
@@ -63,7 +62,9 @@ def communities(edges: DataFrame, tolerance: float = 0.005) -> DataFrame:
         promised = parents.agg(F.sum("gain")).first()[0] or 0
         return parents.drop("gain") if promised > tolerance else None
 
-    return _contract(whole, best_neighbours)
+    with staged(edges.sparkSession, _undirected(edges)) as whole:
+        total = float(whole.agg(F.sum("weight")).first()[0] or 1)
+        return _contract(whole, best_neighbours)
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -71,26 +72,33 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _merged(edges: DataFrame) -> DataFrame:
-    return materialize(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+    return edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
-def _contract(graph: DataFrame, pick_parents: Callable[[DataFrame], DataFrame | None]) -> DataFrame:
-    """Merge nodes into their parents, which must form a forest, until none are picked."""
+def _contract(
+    graph: DataFrame, pick_parents: Callable[[DataFrame, Workspace], DataFrame | None]
+) -> DataFrame:
+    """Merge nodes into their parents, which must form a forest, until none are picked.
+
+    Each level's graph is removed once the next is written, and only the result outlives the call.
+    """
     groups = graph.selectExpr("src AS node", "src AS group").distinct()
-    while (parents := pick_parents(graph)) is not None:
-        roots = _roots(parents)
-        groups = _relabel(groups, "group", roots)
-        graph = _merged(_relabel(_relabel(graph, "src", roots), "dst", roots))
-    return groups
+    with Workspace() as graphs, Workspace() as mergers, Workspace() as level:
+        while (parents := pick_parents(graph, level)) is not None:
+            roots = _roots(parents, mergers.enter_context(Workspace()))
+            groups = _relabel(groups, "group", roots)
+            graph = graphs.supersede(_merged(_relabel(_relabel(graph, "src", roots), "dst", roots)))
+            level.close()
+        return materialize(groups)
 
 
-def _roots(parents: DataFrame) -> DataFrame:
+def _roots(parents: DataFrame, work: Workspace) -> DataFrame:
     """Point every child at the root of its tree. Each stage multiplies the distance covered."""
     while True:
         climbed = parents
         for _ in range(_HOPS_PER_STAGE):
             climbed = _relabel(climbed.withColumn("below", F.col("parent")), "parent", parents)
-        climbed = materialize(climbed)
+        climbed = work.supersede(climbed)
         parents = climbed.drop("below")
         if climbed.where("parent <> below").isEmpty():
             return parents

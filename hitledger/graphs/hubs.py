@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitledger.settings import min_slice_rows
-from hitledger.sources.scratch import materialize
+from hitledger.sources.scratch import Workspace
 
 
 class OutEdges:
-    """Materialized edges, with those of each hub divided into shards that join separately."""
+    """Edges kept in a workspace, those of each hub divided into shards that join separately."""
 
-    def __init__(self, edges: DataFrame) -> None:
-        self._edges = materialize(edges)
-        self._hubs = _hubs_of(self._edges)
+    def __init__(self, edges: DataFrame, work: Workspace) -> None:
+        self._edges = work.keep(edges)
+        self._hubs = _hubs_of(self._edges, work)
         if self._hubs is not None:
             shard = F.pmod(F.xxhash64("dst"), "shards")
             sharded = self._with_shard_count(self._edges, "src").withColumn("shard", shard)
-            self._edges = materialize(sharded.drop("shards"))
+            self._edges = work.keep(sharded.drop("shards"))
 
     def leaving(self, nodes: DataFrame, strategy: str | None = None) -> DataFrame:
         """Join rows that name a ``node`` with the edges out of it; ``strategy`` is a join hint."""
@@ -31,11 +31,11 @@ class OutEdges:
         return rows.join(self._hubs.toDF(node, "shards"), node, "left").fillna({"shards": 1})
 
 
-def _hubs_of(edges: DataFrame) -> DataFrame | None:
+def _hubs_of(edges: DataFrame, work: Workspace) -> DataFrame | None:
     """The nodes with more edges than suit one task, and their numbers of shards."""
     limit = min_slice_rows(edges.sparkSession)
     if edges.count() <= limit:
         return None
     shards = F.ceil(F.count("*") / limit).alias("shards")
-    hubs = materialize(edges.groupBy("src").agg(shards).where("shards > 1"))
+    hubs = work.keep(edges.groupBy("src").agg(shards).where("shards > 1"))
     return None if hubs.isEmpty() else hubs

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitledger.graphs.hubs import OutEdges
-from hitledger.sources.scratch import materialize
+from hitledger.sources.scratch import Workspace, materialize
 
 _LEVELS_PER_TABLE = 8
 
@@ -14,21 +14,23 @@ def shortest_paths(edges: DataFrame, start: str) -> DataFrame:
 
     Of several nodes one step nearer, ``via`` is the least. There is no limit on the depth.
     """
-    out_edges = OutEdges(edges.select("src", "dst"))
     depth = 0
     reached = frontier = edges.sparkSession.sql(
         "VALUES (:start, 0, string(NULL)) AS start(node, depth, via)", {"start": start}
     )
-    while True:
-        depth += 1
-        frontier = materialize(
-            out_edges.leaving(frontier)
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.lit(depth).alias("depth"), F.min("src").alias("via"))
-            .join(reached, "node", "left_anti")
-        )
-        if frontier.isEmpty():
-            return reached
-        reached = reached.unionByName(frontier)
-        if depth % _LEVELS_PER_TABLE == 0:
-            reached = materialize(reached)
+    with Workspace() as graph, Workspace() as levels:
+        out_edges = OutEdges(edges.select("src", "dst"), graph)
+        while True:
+            depth += 1
+            frontier = levels.keep(
+                out_edges.leaving(frontier)
+                .groupBy(F.col("dst").alias("node"))
+                .agg(F.lit(depth).alias("depth"), F.min("src").alias("via"))
+                .join(reached, "node", "left_anti")
+            )
+            if frontier.isEmpty():
+                return materialize(reached)
+            reached = reached.unionByName(frontier)
+            if depth % _LEVELS_PER_TABLE == 0:
+                reached = levels.supersede(reached)
+                frontier = reached.where(F.col("depth") == depth)

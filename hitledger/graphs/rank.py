@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitledger.graphs.hubs import OutEdges
-from hitledger.sources.scratch import materialize
+from hitledger.sources.scratch import Workspace, materialize
 
 _POOL = -1
 _STEPS_PER_STAGE = 7
@@ -16,30 +16,32 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     A node passes ``damping`` of its score along its edges in proportion to their weights. The
     rest, or everything if it has no edges, is spread evenly over all nodes.
     """
-    edges = materialize(edges)
-    # The steps shuffle numbers instead of names. Sorting makes a retried task number alike.
-    nodes = materialize(
+    with Workspace() as graph, Workspace() as steps:
+        edges = graph.keep(edges)
+        nodes = graph.keep(_numbered_nodes(edges))
+        count = max(nodes.count(), 1)
+        flows = OutEdges(_flows(edges, nodes, count, damping), graph)
+        scores = edges.sparkSession.sql(f"VALUES ({_POOL}L, 1 / {count}) AS pool(node, score)")
+        received = F.sum(F.col("score") * F.col("share")).alias("score")
+        # The first step hands out the starting scores from the pool.
+        for step in range(iterations + 1):
+            if step and step % _STEPS_PER_STAGE == 0:
+                scores = steps.supersede(scores)
+            # A shuffle join reuses the partitions of the last step and one shuffle of the matrix.
+            sent = flows.leaving(scores, "shuffle_hash")
+            scores = sent.groupBy(F.col("dst").alias("node")).agg(received)
+        return materialize(scores.join(nodes, "node").select(F.col("name").alias("node"), "score"))
+
+
+def _numbered_nodes(edges: DataFrame) -> DataFrame:
+    """The steps shuffle numbers instead of names. Sorting makes a retried task number alike."""
+    return (
         edges.selectExpr("stack(2, src, weight, dst, NULL) AS (name, weight)")
         .groupBy("name")
         .agg(F.sum("weight").alias("out_weight"))
         .sortWithinPartitions("name")
         .withColumn("node", F.monotonically_increasing_id())
     )
-    count = nodes.count()
-    if not count:
-        return nodes.select(F.col("name").alias("node"), F.lit(0.0).alias("score"))
-
-    flows = OutEdges(_flows(edges, nodes, count, damping))
-    scores = edges.sparkSession.sql(f"VALUES ({_POOL}L, 1 / {count}) AS pool(node, score)")
-    received = F.sum(F.col("score") * F.col("share")).alias("score")
-    # The first step hands out the starting scores from the pool.
-    for step in range(iterations + 1):
-        if step and step % _STEPS_PER_STAGE == 0:
-            scores = materialize(scores)
-        # A shuffle join reuses the partitions of the last step and one shuffle of the matrix.
-        sent = flows.leaving(scores, "shuffle_hash")
-        scores = sent.groupBy(F.col("dst").alias("node")).agg(received)
-    return scores.join(nodes, "node").select(F.col("name").alias("node"), "score")
 
 
 def _flows(edges: DataFrame, nodes: DataFrame, count: int, damping: float) -> DataFrame:

@@ -21,14 +21,15 @@ def short_lived_folder(spark: SparkSession, label: str) -> AbstractContextManage
     return Folder(spark, _shared_folder(spark)).short_lived_child(label)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` now and return them as a table in the shared folder.
 
     This cuts the lineage, survives the loss of executors, and gives Spark the real size
-    of the rows when it chooses how to join them.
+    of the rows when it chooses how to join them. A reader that filters on the column
+    ``partition_by`` opens only the files that it needs.
     """
     spark = rows.sparkSession
-    return _write_and_read(spark, rows, scratch_folder(spark, "stage"))
+    return _write_and_read(spark, rows, scratch_folder(spark, "stage"), partition_by)
 
 
 @contextmanager
@@ -61,8 +62,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.mode("append").parquet(path)
+def _write_and_read(
+    spark: SparkSession, rows: DataFrame, path: str, partition_by: str | None = None
+) -> DataFrame:
+    rows.write.parquet(path, mode="append", partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -3,6 +3,7 @@
 import itertools
 import random
 from collections import Counter, defaultdict
+from unittest import mock
 
 import pytest
 
@@ -148,3 +149,20 @@ def test_probing_host_groups(spark, data_dir):
     ]
     assert expected
     assert_same_rows(rows_of(reliability.probing_host_groups(spark, data_dir)), expected)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        grouping.connected_components,
+        grouping.communities,
+        lambda edges: rank.page_rank(edges, iterations=8),
+        lambda edges: paths.shortest_paths(edges, "0"),
+    ],
+    ids=["components", "communities", "rank", "paths"],
+)
+def test_only_the_result_of_an_iteration_stays_in_the_scratch_folder(spark, tmp_path, job):
+    with mock.patch("hitledger.sources.scratch._shared_folder", return_value=str(tmp_path)):
+        result = job(graph(spark, [(str(node), str(node + 1), 1) for node in range(3)]))
+    assert result.count() == 4
+    assert len(list(tmp_path.iterdir())) == 1
