@@ -29,6 +29,9 @@ class Folder:
         entries = self._entries(pattern)
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

@@ -5,7 +5,7 @@ write goes to a new folder, and a small manifest that lists the current folders
 last. Readers go by the newest manifest, so they never see the work of a stopped job.
 
     <store>/manifests/v0000000007.json
-    <store>/data/_write=<id>/_table=<name>/<date column>=<date>/part-*.parquet
+    <store>/data/_write=<id>-<tier>/_table=<name>/<date column>=<date>/part-*.parquet
 
 A store has one writer at a time. Nothing is ever deleted from it; ``retired_folders`` names
 what the owner's lifecycle rules may purge.
@@ -13,8 +13,10 @@ what the owner's lifecycle rules may purge.
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import dataclass
 from datetime import date
 
@@ -27,6 +29,9 @@ from hitledger.sources.scratch import scratch_folder
 
 Dates = Collection[date | None]
 
+# So many folders of one tier are merged into a folder of the next.
+FOLDERS_PER_TIER = 16
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -53,13 +58,18 @@ class Snapshot:
 
     def read(self, table: Table, dates: Dates | None = None) -> DataFrame:
         """The rows of the table, or of some of its dates. A table never written is empty."""
-        paths = [f"{self._data.path}/{folder}" for folder in self.folders(table, dates)]
-        reader = self._spark.read.schema(table.schema)
-        if not paths:
-            return reader.parquet().limit(0)
-        if table.partition_by:
-            reader = reader.option("basePath", self._data.path)
-        return reader.parquet(*paths).select(*table.columns)
+        return self._read(table, self.folders(table, dates))
+
+    def copy(self) -> "Snapshot":
+        """A view that later changes to this one do not reach."""
+        return Snapshot(self._spark, self._data, deepcopy(self.manifest))
+
+    def since(self, earlier: "Snapshot") -> "Snapshot":
+        """A view of only the rows that were written after ``earlier``."""
+        added = self.copy()
+        for name, folders in earlier.manifest["tables"].items():
+            added._unlist(name, folders)
+        return added
 
     def folders(self, table: Table, dates: Dates | None = None) -> list[str]:
         """The current folders of the table, or of some of its dates."""
@@ -75,7 +85,7 @@ class Snapshot:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. A large date is written by many tasks and a small one as a single file."""
-        self._write(rows.select(*table.columns, F.lit(table.name).alias("_table")), table)
+        self._write(_addressed(rows, table), table)
 
     def split(self, rows: DataFrame, condition: Column, table: Table, otherwise: Table) -> None:
         """Add each row to one of two tables, in a single pass. The second is not partitioned."""
@@ -88,8 +98,7 @@ class Snapshot:
 
     def drop(self, table: Table, dates: Dates | None = None) -> None:
         """Take some dates, or all rows, out of the table without reading them."""
-        dropped = set(self.folders(table, dates))
-        self.manifest["tables"][table.name] = [f for f in self.folders(table) if f not in dropped]
+        self._unlist(table.name, self.folders(table, dates))
 
     def replace(self, table: Table, rows: DataFrame, dates: Dates | None = None) -> None:
         """Put ``rows`` in the place of some dates, or of the whole table."""
@@ -121,6 +130,21 @@ class Snapshot:
         """Rewrite the many small folders that appending leaves as one per date."""
         self.replace(table, self.read(table, dates), dates)
 
+    def compact_tiers(self, table: Table) -> None:
+        """Merge the folders of a date whenever ``FOLDERS_PER_TIER`` of them share a tier.
+
+        Done after every append, this keeps the number of folders, and the number of times that
+        a row is rewritten, logarithmic in the number of appends.
+        """
+        alike = defaultdict(list)
+        for folder in self.folders(table):
+            write, _, place = folder.partition("/")
+            alike[place, int(write.partition("-")[2] or 0)].append(folder)
+        for (_, tier), folders in alike.items():
+            if len(folders) >= FOLDERS_PER_TIER:
+                self._write(_addressed(self._read(table, folders), table), table, tier + 1)
+                self._unlist(table.name, folders)
+
     def claim(self, source: str, sequence: int = 0) -> bool:
         """Note that this change applies batch ``sequence`` of ``source``; false if one has."""
         if self.manifest["applied"].get(source, -1) >= sequence:
@@ -128,12 +152,25 @@ class Snapshot:
         self.manifest["applied"][source] = sequence
         return True
 
-    def _write(self, rows: DataFrame, like: Table) -> None:
+    def _read(self, table: Table, folders: list[str]) -> DataFrame:
+        reader = self._spark.read.schema(table.schema)
+        if not folders:
+            return reader.parquet().limit(0)
+        if table.partition_by:
+            reader = reader.option("basePath", self._data.path)
+        paths = [f"{self._data.path}/{folder}" for folder in folders]
+        return reader.parquet(*paths).select(*table.columns)
+
+    def _unlist(self, name: str, folders: list[str]) -> None:
+        gone, listed = set(folders), self.manifest["tables"]
+        listed[name] = [folder for folder in listed.get(name, []) if folder not in gone]
+
+    def _write(self, rows: DataFrame, like: Table, tier: int = 0) -> None:
         levels = ["_table"]
         if like.partition_by:
             levels.append(like.partition_by)
             rows = rows.hint("rebalance", *levels)
-        write = f"_write=w{uuid.uuid4().hex}"
+        write = f"_write=w{uuid.uuid4().hex}-{tier}"
         rows.write.partitionBy(*levels).parquet(f"{self._data.path}/{write}")
         for folder in self._data.matching(write + "/*=*" * len(levels)):
             name = folder.split("/")[1].removeprefix("_table=")
@@ -148,6 +185,7 @@ class Store:
         self.path = path.rstrip("/")
         self._manifests = Folder(spark, f"{self.path}/manifests")
         self._data = Folder(spark, f"{self.path}/data")
+        self._version_seen = 0
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Store":
@@ -160,9 +198,9 @@ class Store:
 
     def snapshot(self) -> Snapshot:
         """A consistent view of all tables."""
-        newest = self._manifests.last_matching("v*.json")
-        empty = {"version": 0, "tables": {}, "applied": {}}
-        manifest = json.loads(self._manifests.read_text(newest)) if newest else empty
+        manifest = {"version": 0, "tables": {}, "applied": {}}
+        if version := self._newest_version():
+            manifest = json.loads(self._manifests.read_text(_manifest_name(version)))
         return Snapshot(self.spark, self._data, manifest)
 
     @contextmanager
@@ -173,7 +211,7 @@ class Store:
         yield draft
         if json.dumps(draft.manifest) != before:
             draft.manifest["version"] += 1
-            name = f"v{draft.manifest['version']:010d}.json"
+            name = _manifest_name(draft.manifest["version"])
             self._manifests.create_text(name, json.dumps(draft.manifest))
 
     def retired_folders(self, table: Table) -> list[str]:
@@ -183,6 +221,29 @@ class Store:
         current = set(self.snapshot().folders(table))
         return [f"{self._data.path}/{folder}" for folder in found if folder not in current]
 
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so a few probes beyond the last one seen replace a listing."""
+        version, stride = self._version_seen, 1
+        while self._manifests.has(_manifest_name(version + stride)):
+            version, stride = version + stride, 2 * stride
+        while stride := stride // 2:
+            if self._manifests.has(_manifest_name(version + stride)):
+                version += stride
+        if not self._manifests.has(_manifest_name(version)):
+            # The store is new, or its owner has purged the oldest manifests.
+            newest = self._manifests.last_matching("v*.json") or _manifest_name(0)
+            version = int(newest.removeprefix("v").removesuffix(".json"))
+        self._version_seen = version
+        return version
+
+
+def _manifest_name(version: int) -> str:
+    return f"v{version:010d}.json"
+
+
+def _addressed(rows: DataFrame, table: Table) -> DataFrame:
+    return rows.select(*table.columns, F.lit(table.name).alias("_table"))
+
 
 def _date_of(folder: str) -> date | None:
     value = folder.rpartition("=")[2]
