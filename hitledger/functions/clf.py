@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from hitledger.functions.text import before_first
 
-# The field patterns, in Java syntax. HOST and REQUEST leave no ambiguity about where a word
-# ends, so a miss on a long word takes linear time. "\z" is the very end of the line.
+# The field patterns, in Java syntax. HOST and REQUEST try each word once, at its first dot or
+# quote, so a miss on a long word takes linear time. "\z" is the very end of the line.
 CLOCK = r"\d\d/\w{3}/\d{4}:\d\d:\d\d:\d\d [+-]\d{4}"
 HOST = r"^((?>\S+?\.)\S{2,})\s"
 TIMESTAMP = rf"\[({CLOCK})\]"
-REQUEST = r'"(\S+)\s(\S+)(?:\s+(\S*))?"'
+REQUEST = r'(?<!\S)[^\s"]*+"(\S++)\s(\S+)(?:\s+(\S*))?"'
 STATUS = r"\s(\d{3})\s"
 SIZE = r"\s(\d+)\z"
 

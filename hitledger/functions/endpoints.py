@@ -10,6 +10,8 @@ from hitledger.functions.text import after_first, ascii_lower, before_first
 
 PAGE_ENDINGS = ("/", ".html")
 DOWNLOAD_ENDINGS = (".pdf", ".zip", ".mp4")
+# The file types that browsers fetch by themselves: images, styles, scripts and fonts.
+ASSET_TYPES = "gif ico jpeg jpg png svg webp css js ttf woff woff2".split()
 
 
 def path(endpoint: Column | str = "endpoint") -> Column:
@@ -47,6 +49,11 @@ def is_page() -> Column:
     return ends_in(*PAGE_ENDINGS)
 
 
+def is_asset() -> Column:
+    """Whether the endpoint is a part of a page that nobody asks for by itself."""
+    return file_type().isin(*ASSET_TYPES)
+
+
 def is_download() -> Column:
     """Whether the endpoint is a file that people save or play."""
     return ends_in(*DOWNLOAD_ENDINGS)

@@ -11,6 +11,8 @@ PARTIAL_CONTENT = 206
 NOT_MODIFIED = 304
 NOT_FOUND = 404
 
+MAX_BYTES = 2**63 - 1
+
 
 def has_status() -> Column:
     return F.col("status").isNotNull()
@@ -70,8 +72,16 @@ def server_errors() -> Column:
     return F.count_if(is_server_error()).alias("server_errors")
 
 
+def byte_sum(sizes: Column | str) -> Column:
+    """A sum that stops at ``MAX_BYTES``, which then means that many or more.
+
+    One absurd size thus cannot fail a job, and adding up such sums gives the same as one sum.
+    """
+    return F.coalesce(F.try_sum(sizes), F.when(F.count(sizes) > 0, MAX_BYTES))
+
+
 def total_bytes() -> Column:
-    return F.sum("content_size").alias("total_bytes")
+    return byte_sum("content_size").alias("total_bytes")
 
 
 def time_span(first: str = "first_time", last: str = "last_time") -> list[Column]:
@@ -81,4 +91,4 @@ def time_span(first: str = "first_time", last: str = "last_time") -> list[Column
 
 def sums(*names: str) -> list[Column]:
     """Add up earlier aggregates under their own names."""
-    return [F.sum(name).alias(name) for name in names]
+    return [(byte_sum if name == "total_bytes" else F.sum)(name).alias(name) for name in names]

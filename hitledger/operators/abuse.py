@@ -1,6 +1,6 @@
 """Hosts that scan, hammer or poll the site."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hitledger.functions import clock
@@ -51,7 +51,7 @@ def probing_host_groups(
         .join(materialize(scanners), "host", "left_semi")
         .selectExpr("'h' || host AS src", "'e' || missing AS dst", "1 AS weight")
     )
-    members = materialize(connected_components(probes)).selectExpr(
+    members = connected_components(probes).selectExpr(
         "group", "if(startswith(node, 'h'), substr(node, 2), NULL) AS host"
     )
     campaigns = members.groupBy("group").agg(
@@ -88,24 +88,30 @@ def host_peak_rates(requests: DataFrame, window: int = clock.MINUTE, limit: int
     )
 
 
-def periodic_pollers(requests: DataFrame, min_intervals: int = 20) -> DataFrame:
+def periodic_pollers(
+    requests: DataFrame, min_intervals: int = 20, tolerance_percent: int = 10
+) -> DataFrame:
     """The hosts that ask for one endpoint by the clock, such as uptime monitors.
 
-    Intervals between requests are taken to the nearest minute, and those of zero minutes are
-    ignored. A poller has the same interval at least ``min_intervals`` times and half the time.
+    ``period_seconds`` is the lower median of the intervals between requests in different seconds.
+    A poller keeps to it, within the tolerance, in at least ``min_intervals`` and at least half of
+    all its intervals. A year has room for only 8,000 different intervals, which bounds the window.
     """
-    keys = ["host", "endpoint"]
+    keys, seconds, period = ["host", "endpoint"], F.col("seconds"), F.col("period_seconds")
     timed = attributable(requests).withColumn("second", clock.to_seconds())
-    minutes = F.floor((F.col("second") - F.col("previous")) / clock.MINUTE + 0.5)
+    pair, spaced = Window.partitionBy(*keys), F.sum(F.when(seconds > 0, F.col("count")))
+    past_middle = spaced.over(pair.orderBy(seconds)) * 2 >= spaced.over(pair)
+    is_on_schedule = F.abs(seconds - period) * 100 <= period * tolerance_percent
     return (
         scan_in_order(timed, keys, ["second", "request_id"], previous=last_before(F.col("second")))
-        .where(minutes > 0)
-        .groupBy(*keys, minutes.alias("minutes"))
+        .where(F.isnotnull("previous"))
+        .groupBy(*keys, (F.col("second") - F.col("previous")).alias("seconds"))
         .count()
-        .groupBy(*keys)
+        .withColumn("past_middle", past_middle)
+        .withColumn("period_seconds", F.min(F.when(F.col("past_middle"), seconds)).over(pair))
+        .groupBy(*keys, period)
         .agg(
-            heaviest("minutes", "count").alias("period_minutes"),
-            F.max("count").alias("on_schedule"),
+            F.sum(F.when(is_on_schedule, F.col("count"))).alias("on_schedule"),
             F.sum("count").alias("intervals"),
         )
         .where(F.col("on_schedule") >= F.greatest(F.lit(min_intervals), F.col("intervals") / 2))

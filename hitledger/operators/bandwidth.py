@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hitledger.functions import clock, endpoints
 from hitledger.functions import requests as R
-from hitledger.operators.ordered import last_before, running_total, scan_in_order
+from hitledger.operators.ordered import last_before, next_after, running_total, scan_in_order
 from hitledger.operators.shares import grand_total
 from hitledger.sources.scratch import materialize
 
@@ -42,10 +42,11 @@ def endpoint_bandwidth_ranking(requests: DataFrame) -> DataFrame:
         keys=[],
         order=["largest_first", "endpoint"],
         position=running_total(F.lit(1)),
-        running_bytes=running_total(F.col("total_bytes")),
+        running_bytes=running_total(F.col("total_bytes").cast("decimal(38, 0)")),
     )
     share = F.try_divide("running_bytes", grand_total(totals, "total_bytes")).alias("running_share")
-    return ranked.select("endpoint", "position", "requests", "total_bytes", "running_bytes", share)
+    running = F.least("running_bytes", F.lit(R.MAX_BYTES)).cast("bigint").alias("running_bytes")
+    return ranked.select("endpoint", "position", "requests", "total_bytes", running, share)
 
 
 def not_modified_savings(requests: DataFrame) -> DataFrame:
@@ -69,27 +70,43 @@ def not_modified_savings(requests: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("not_modified"),
             F.count_if(F.isnull("saved")).alias("unmatched"),
-            F.sum(F.zeroifnull("saved")).alias("saved_bytes"),
+            R.byte_sum(F.zeroifnull("saved")).alias("saved_bytes"),
         )
     )
 
 
 def aborted_downloads(requests: DataFrame) -> DataFrame:
-    """Per download, how often it was broken off and how many bytes that wasted.
+    """Per download, its latest full size, how often it was broken off and the bytes that wasted.
 
-    A server logs the bytes that it sent, so a 200 below the file's largest size was cut short.
+    A server logs the bytes that it sent, so a 200 below the full size in force at its time was
+    cut short. Transfers break at random points, so a size comes into force when two responses
+    in a row have it. The first such size also holds before that; without any, the largest does.
     """
-    is_started = R.status_in(R.OK) & (F.col("method") == "GET") & (F.col("content_size") > 0)
-    completed = F.max_by("requests", "content_size")
+    size, order = F.col("content_size"), ["time", "host", "content_size"]
+    is_started = R.status_in(R.OK) & (F.col("method") == "GET") & (size > 0)
+    # Lines that were logged twice are folded, or each would confirm the other.
+    responses = materialize(
+        requests.where(endpoints.is_download() & is_started).groupBy("endpoint", *order).count()
+    )
+    neighbours = {"before": last_before(size), "after": next_after(size)}
+    confirmed = F.when(size.isin(F.col("before"), F.col("after")), size).alias("confirmed")
+    marked = materialize(
+        scan_in_order(responses, ["endpoint"], order, **neighbours).select("*", confirmed)
+    )
+    first_confirmed = F.min_by("confirmed", F.when(F.isnotnull("confirmed"), F.struct(*order)))
+    initial = marked.groupBy("endpoint").agg(F.coalesce(first_confirmed, F.max(size)))
+
+    full_size = F.coalesce("confirmed", "in_force", "initial")
+    aborted = F.when(size < full_size, F.col("count")).otherwise(0)
+    wasted = F.coalesce(F.try_multiply(aborted, size), F.lit(R.MAX_BYTES))
     return (
-        requests.where(endpoints.is_download() & is_started)
-        .groupBy("endpoint", "content_size")
-        .agg(R.requests(), R.total_bytes())
+        scan_in_order(marked, ["endpoint"], order, in_force=last_before(F.col("confirmed")))
+        .join(materialize(initial.toDF("endpoint", "initial")), "endpoint")
         .groupBy("endpoint")
         .agg(
-            F.max("content_size").alias("full_size"),
-            completed.alias("completed"),
-            (F.sum("requests") - completed).alias("aborted"),
-            (F.sum("total_bytes") - completed * F.max("content_size")).alias("wasted_bytes"),
+            F.max_by(full_size, F.struct(*order)).alias("full_size"),
+            F.sum(F.col("count") - aborted).alias("completed"),
+            F.sum(aborted).alias("aborted"),
+            R.byte_sum(wasted).alias("wasted_bytes"),
         )
     )

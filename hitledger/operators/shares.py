@@ -8,7 +8,7 @@ _SALTS = 1024
 
 def grand_total(rows: DataFrame, column: str) -> Column:
     """The sum of a column over all rows. It reads them again, so they should be materialized."""
-    return rows.agg(F.sum(column)).scalar()
+    return rows.agg(F.sum(F.col(column).cast("decimal(38, 0)")).cast("double")).scalar()
 
 
 def with_group_totals(rows: DataFrame, key: str, member: str, **totals: str) -> DataFrame:

@@ -104,15 +104,19 @@ def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PEAK_CONCURRENT_SESSIONS_SQL = f"""
 WITH visits AS ({HOST_SESSIONS_SQL}),
-starts AS (
-    SELECT started.session_start AS time, count(*) AS going_on
-    FROM visits started JOIN visits other
-      ON started.session_start BETWEEN other.session_start AND other.session_end
-    GROUP BY started.host, started.session_start
+moments AS (
+    SELECT session_start AS time FROM visits
+    UNION SELECT unnest(generate_series(session_start::DATE, session_end::DATE, INTERVAL 1 DAY))
+          FROM visits
+),
+loads AS (
+    SELECT time, count(*) AS going_on, count(*) FILTER (session_start = time) AS started
+    FROM moments JOIN visits ON time BETWEEN session_start AND session_end
+    GROUP BY time
 )
-SELECT time::DATE AS log_date, count(*) AS sessions, max(going_on) AS peak_sessions,
+SELECT time::DATE AS log_date, sum(started)::BIGINT AS sessions, max(going_on) AS peak_sessions,
        first(time ORDER BY going_on DESC, time) AS peak_time
-FROM starts GROUP BY log_date
+FROM loads GROUP BY log_date
 """
 
 

@@ -181,11 +181,25 @@ def aborted_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ABORTED_DOWNLOADS_SQL = r"""
-SELECT endpoint, full_size, count(*) FILTER (content_size = full_size) AS completed,
-       count(*) FILTER (content_size < full_size) AS aborted,
-       sum(if(content_size < full_size, content_size, 0))::BIGINT AS wasted_bytes
-FROM (SELECT *, max(content_size) OVER (PARTITION BY endpoint) AS full_size FROM request_history
-      WHERE regexp_matches(endpoint, '\.(pdf|zip|mp4)$')
-        AND status = 200 AND method = 'GET' AND content_size > 0)
-GROUP BY endpoint, full_size
+WITH responses AS (
+    SELECT endpoint, time, host, content_size AS size, count(*) AS n FROM request_history
+    WHERE status = 200 AND method = 'GET' AND content_size > 0
+      AND regexp_matches(endpoint, '\.(pdf|zip|mp4)$')
+    GROUP BY ALL
+),
+marked AS (
+    SELECT *, row_number() OVER by_time AS place,
+           if(size IN (lag(size) OVER by_time, lead(size) OVER by_time), size, NULL) AS confirmed
+    FROM responses WINDOW by_time AS (PARTITION BY endpoint ORDER BY time NULLS FIRST, host, size)
+),
+judged AS (
+    SELECT *, coalesce(arg_max(confirmed, place) OVER (file ORDER BY place),
+                       arg_min(confirmed, place) OVER file, max(size) OVER file) AS in_force
+    FROM marked WINDOW file AS (PARTITION BY endpoint)
+)
+SELECT endpoint, arg_max(in_force, place) AS full_size,
+       sum(if(size >= in_force, n, 0))::BIGINT AS completed,
+       sum(if(size < in_force, n, 0))::BIGINT AS aborted,
+       sum(if(size < in_force, n * size, 0))::BIGINT AS wasted_bytes
+FROM judged GROUP BY endpoint
 """

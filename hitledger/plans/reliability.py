@@ -139,11 +139,16 @@ def periodic_pollers(spark: SparkSession, data_dir: str) -> DataFrame:
 PERIODIC_POLLERS_SQL = f"""
 WITH {ATTRIBUTABLE},
 spaced AS (
-    SELECT host, endpoint, (date_diff('second', lag(time) OVER same, time) + 30) // 60 AS minutes
+    SELECT host, endpoint, date_diff('second', lag(time) OVER same, time) AS seconds
     FROM attributable WINDOW same AS (PARTITION BY host, endpoint ORDER BY time)
+),
+periods AS (
+    SELECT host, endpoint, quantile_disc(seconds, 0.5) AS period_seconds
+    FROM spaced WHERE seconds > 0 GROUP BY ALL
 )
-SELECT host, endpoint, first(minutes ORDER BY n DESC, minutes) AS period_minutes,
-       max(n) AS on_schedule, sum(n)::BIGINT AS intervals
-FROM (SELECT *, count(*) AS n FROM spaced WHERE minutes > 0 GROUP BY ALL)
-GROUP BY host, endpoint HAVING on_schedule >= 20 AND on_schedule * 2 >= intervals
+SELECT host, endpoint, period_seconds,
+       count(*) FILTER (abs(seconds - period_seconds) * 10 <= period_seconds) AS on_schedule,
+       count(seconds) AS intervals
+FROM spaced JOIN periods USING (host, endpoint)
+GROUP BY ALL HAVING on_schedule >= 20 AND on_schedule * 2 >= intervals
 """

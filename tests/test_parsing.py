@@ -157,6 +157,15 @@ def test_long_words_that_match_nothing_do_not_stall_the_parser(spark):
     assert [(row.host, row.endpoint) for row in parsed] == [("", ""), ("h.example", "")]
 
 
+def test_lines_full_of_quotes_do_not_stall_the_parser(spark):
+    quotes = '"' * 8000
+    lines = tables.lines(spark, [quotes, f'{quotes} x y z "GET /a" 200 5'] * 500)
+    start = time.monotonic()
+    found = parsing.extract_request(lines).groupBy("method", "endpoint", "protocol").count()
+    assert sorted(rows_of(found)) == [("", "", "", 500), ("GET", "/a", "", 500)]
+    assert time.monotonic() - start < 15
+
+
 def test_reports_on_the_edge_lines(spark):
     lines = tables.lines(spark, list(EDGE_LINES))
     requests = parsing.clean_access_log(lines)
