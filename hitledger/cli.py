@@ -56,7 +56,7 @@ def analyse(args: argparse.Namespace) -> DataFrame:
 
 
 def load_logs(args: argparse.Namespace) -> DataFrame:
-    """Load a folder of log files into a store's request table."""
+    """Add a folder of log files to a store's request table; files loaded before are replaced."""
     store = Store(_session(), args.store)
     load.load_request_table(store, args.folder, args.pattern)
     return load.load_summary(store).orderBy("target", "log_date")
@@ -66,12 +66,14 @@ def expire(args: argparse.Namespace) -> DataFrame:
     """Fold the loaded requests before a cutoff, such as 2024-02-01, into hourly totals."""
     store = Store(_session(), args.store)
     retention.expire_requests(store, args.cutoff, load.REQUESTS)
+    for folder in store.retired_folders(load.REQUESTS):
+        print(f"No longer in the table, but on disk until you purge it: {folder}")
     return retention.retention_summary(store, load.REQUESTS).orderBy("hour_start", "status")
 
 
 def follow(args: argparse.Namespace) -> DataFrame:
     """Run a streaming job on a feed folder, until it has caught up or, with --every, for good."""
-    feed = Feed(args.feed, args.max_disorder, args.resend_storms)
+    feed = Feed(args.feed, args.max_disorder)
     job = FEED_JOBS[args.job](feed, Store(_session(), args.store))
     if args.every:
         job.start(args.every).awaitTermination()
@@ -95,13 +97,12 @@ def _parser() -> argparse.ArgumentParser:
         "feed": {"help": "folder in which the messages arrive"},
         "--pattern": {"default": "*.gz", "help": "names of the log files (default: *.gz)"},
         "--max-disorder": {"type": int, "help": "seconds by which messages may be out of order"},
-        "--resend-storms": {"action": "store_true", "help": "one message may be resent en masse"},
         "--every": {"help": "interval between batches, such as '1 minute'"},
         "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
         "--rows": {"type": int, "default": 300, "help": "rows to show (default: 300)"},
     }
     result = ["--output", "--rows"]
-    streaming = ["--max-disorder", "--resend-storms", "--every"]
+    streaming = ["--max-disorder", "--every"]
     commands = {
         "list": (list_queries, []),
         "query": (run_query, ["name", "data_dir", *result]),

@@ -8,44 +8,65 @@ from hitledger.functions import requests as R
 from hitledger.operators.parsing import requests_with_status, timed_requests
 from hitledger.operators.reliability import working_endpoints
 from hitledger.sources.store import Snapshot, Store, Table
-from hitledger.streaming.feed import Feed, is_on_time, wall_clock_of
+from hitledger.streaming.feed import MAX_LAG, Feed, is_on_time, wall_clock_of
 from hitledger.streaming.job import FeedJob
 
 
 class NotFoundAlerts(FeedJob):
     """Raises an alert when a host causes many on-time 404s in a sliding ten-minute window.
 
-    An alert is stored as soon as its window reaches the threshold. Further 404s update that row.
+    An alert is stored in ``OPEN`` as soon as its window reaches the threshold, and further 404s
+    update that row. When none can come any more it is appended to ``CLOSED``, once.
     """
 
-    ALERTS = Table(
-        "not_found_alerts",
+    CLOSED = Table(
+        "closed_alerts",
         "window_start timestamp_ntz, host string, not_found bigint, "
-        "first_time timestamp_ntz, last_time timestamp_ntz, log_date date",
-        partition_by="log_date",
+        "first_time timestamp_ntz, last_time timestamp_ntz",
     )
+    OPEN = Table("open_alerts", CLOSED.schema)
     THRESHOLD = 5
+    WIDTH = 10 * clock.MINUTE
+
+    expects_order = True
+
+    def timed_messages(self, messages: DataFrame) -> DataFrame:
+        misses = requests_with_status(messages.withColumn("line", F.col("value")), R.NOT_FOUND)
+        return misses.where(is_on_time() & R.has_host()).withColumnRenamed("line", "value")
 
     def changes(self, messages: DataFrame) -> DataFrame:
-        misses = requests_with_status(messages, R.NOT_FOUND).where(is_on_time() & R.has_host())
+        misses = self.timed_messages(messages).select("message_id", "host", "status", "time")
         return (
             self.feed.once_by_request_time(misses)
-            .groupBy(F.window("event_time", "10 minutes", "5 minutes"), "host")
+            .groupBy(F.window("event_time", f"{self.WIDTH} seconds", "5 minutes"), "host")
             .agg(R.not_found(), *R.time_span())
             .where(F.col("not_found") >= self.THRESHOLD)
             .withColumn("window_start", wall_clock_of("window.start"))
-            .withColumn("log_date", clock.log_date("window_start"))
+            .select(*self.OPEN.columns)
         )
 
     def apply(self, tables: Snapshot, batch: DataFrame) -> None:
-        tables.upsert(self.ALERTS, batch, ["window_start", "host"])
+        # An on-time request was shipped no earlier than MAX_LAG before its time.
+        shipped = clock.from_seconds(clock.to_seconds("last_time") - MAX_LAG).alias("shipped_at")
+        earliest_to_come = self.feed.earliest_second_after(batch.select(shipped))
+        unchanged = tables.read(self.OPEN).join(batch, ["window_start", "host"], "left_anti")
+        is_closed = clock.to_seconds("window_start") + self.WIDTH <= earliest_to_come
+        tables.drop(self.OPEN)
+        tables.split(unchanged.unionByName(batch), is_closed, self.CLOSED, self.OPEN)
 
     def result(self) -> DataFrame:
-        return self.store.read(self.ALERTS).drop("log_date")
+        tables = self.store.snapshot()
+        alerts = tables.read(self.CLOSED).unionByName(tables.read(self.OPEN))
+        # A message that breaks the feed's promise but beats the watermark can reopen an alert.
+        return _latest_counts(alerts, "window_start", "host")
 
 
 class NewlyBrokenEndpoints(FeedJob):
-    """Keeps one row per endpoint that worked at the end of ``history`` and has 404s in the feed."""
+    """Keeps the endpoints that worked at the end of ``history`` and have 404s in the feed.
+
+    A batch appends the new figures of the endpoints that it changed. An endpoint's current row is
+    its latest, and only that is in the result.
+    """
 
     WORKING = Table("working_endpoints", "endpoint string, last_ok timestamp_ntz")
     BROKEN = Table(
@@ -73,10 +94,10 @@ class NewlyBrokenEndpoints(FeedJob):
         # The history is reduced once. A stream-static join would scan it for every batch.
         if tables.claim(self.WORKING.name):
             tables.replace(self.WORKING, working_endpoints(self.history))
-        tables.upsert(self.BROKEN, tables.read(self.WORKING).join(batch, "endpoint"), ["endpoint"])
+        tables.append(self.BROKEN, tables.read(self.WORKING).join(batch, "endpoint"))
 
     def result(self) -> DataFrame:
-        return self.store.read(self.BROKEN)
+        return _latest_counts(self.store.read(self.BROKEN), "endpoint")
 
 
 class ErrorRecovery(FeedJob):
@@ -97,6 +118,7 @@ class ErrorRecovery(FeedJob):
     PATIENCE = 5 * clock.MINUTE
 
     output_mode = "append"
+    expects_order = True
 
     def changes(self, messages: DataFrame) -> DataFrame:
         counted = is_on_time() & R.has_host() & R.has_endpoint() & R.status_class().isin(2, 3, 5)
@@ -139,3 +161,9 @@ class ErrorRecovery(FeedJob):
             .withColumn("recovered_at", F.least("recovered_at", first_retry))
             .select(*self.SETTLED.columns)
         )
+
+
+def _latest_counts(versions: DataFrame, *keys: str) -> DataFrame:
+    """Counts only grow, so the latest row of a key is that with the most 404s."""
+    latest = F.max_by(F.struct("*"), "not_found").alias("latest")
+    return versions.groupBy(*keys).agg(latest).select("latest.*")

@@ -11,6 +11,9 @@ from hitledger.sources.tables import SCHEMAS
 # A request is on time if it is shipped within this many seconds of its own time, either way.
 MAX_LAG = clock.HOUR
 
+# A watermark starts at 1970, so event times are moved forward by whole days, some 2,000 years.
+_EVENT_TIME_SHIFT = 730_000 * clock.DAY
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -18,16 +21,13 @@ class Feed:
 
     ``max_disorder`` promises that no message first arrives after one shipped more than that
     many seconds later. It lets jobs forget old messages; resent copies may still come at any
-    time. Without it any order is handled, at the price of remembering every message id.
-
-    ``resend_storms`` is for shippers that can get stuck on one message. Its copies are then
-    thinned out in many tasks before they meet in one, which doubles the state of message ids.
-    It cannot be changed once a job has run.
+    time. A message that comes so late that it could have been forgotten is not counted, and is
+    kept in the job's table ``OVERDUE``. Without the promise any order is handled, at the price of
+    remembering every message id.
     """
 
     folder: str
     max_disorder: int | None = None
-    resend_storms: bool = False
     max_bytes_per_batch: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -40,31 +40,20 @@ class Feed:
     def once(self, messages: DataFrame) -> DataFrame:
         """Drop the resent copies from a stream with ``message_id`` and ``shipped_at``."""
         if self.max_disorder is None:
-            return self._drop_copies(messages)
+            return _drop_copies(messages)
         watermarked = _with_event_time(messages, F.col("shipped_at"), self.max_disorder)
-        return self._drop_copies(watermarked, "event_time").drop("event_time")
+        return _drop_copies(watermarked, "event_time").drop("event_time")
 
     def once_by_request_time(self, requests: DataFrame) -> DataFrame:
-        """Like ``once``, with an ``event_time`` whose watermark no first copy falls behind.
-
-        It is the request's time if that is on time, else the time of shipping.
-        """
-        time = F.when(is_on_time(), F.col("time")).otherwise(F.col("shipped_at"))
-        watermarked = _with_event_time(requests, time, 2 * MAX_LAG + self._promised_disorder())
-        return self._drop_copies(watermarked, "event_time")
+        """Like ``once``, for on-time requests, with their time as a watermarked ``event_time``."""
+        delay = 2 * MAX_LAG + self._promised_disorder()
+        return _drop_copies(_with_event_time(requests, F.col("time"), delay), "event_time")
 
     def earliest_second_after(self, batch: DataFrame) -> int:
         """The earliest time, in seconds, that an on-time request in a later batch can have."""
         last_shipped = batch.agg(F.max(clock.to_seconds("shipped_at"))).first()[0]
         return last_shipped - self._promised_disorder() - MAX_LAG
 
-    def _drop_copies(self, messages: DataFrame, *more_keys: str) -> DataFrame:
-        keys = ["message_id", *more_keys]
-        if self.resend_storms:
-            salted = messages.withColumn("_salt", F.spark_partition_id())
-            messages = salted.dropDuplicates([*keys, "_salt"]).drop("_salt")
-        return messages.dropDuplicates(keys)
-
     def _promised_disorder(self) -> int:
         if self.max_disorder is None:
             raise ValueError("Closing windows and sessions needs a feed with a max_disorder")
@@ -79,11 +68,24 @@ def is_on_time() -> Column:
 
 def wall_clock_of(event_time: Column | str) -> Column:
     """The wall-clock time that an ``event_time``, or the edge of a window over it, stands for."""
-    return clock.from_seconds(F.unix_seconds(event_time))
+    return clock.from_seconds(F.unix_seconds(event_time) - _EVENT_TIME_SHIFT)
+
+
+def is_behind(second: Column, watermark_ms: int) -> Column:
+    """Whether a row with this wall-clock second is dropped under a watermark."""
+    return (second + _EVENT_TIME_SHIFT) * 1000 <= watermark_ms
+
+
+def _drop_copies(messages: DataFrame, *more_keys: str) -> DataFrame:
+    """A shipper can get stuck on one message, so copies are thinned out before they all meet."""
+    keys = ["message_id", *more_keys]
+    salted = messages.withColumn("_salt", F.spark_partition_id())
+    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(keys)
 
 
 def _with_event_time(messages: DataFrame, time: Column, delay: int) -> DataFrame:
     # Watermarks need instants. Reading the wall clock as UTC keeps the session zone out of it.
-    timed = messages.withColumn("event_time", F.timestamp_seconds(clock.to_seconds(time)))
+    instant = F.timestamp_seconds(clock.to_seconds(time) + _EVENT_TIME_SHIFT)
+    timed = messages.withColumn("event_time", instant)
     # Spark drops a row that lies exactly on the watermark, hence the extra second.
     return timed.withWatermark("event_time", f"{delay + 1} seconds")

@@ -1,6 +1,6 @@
 """Taking the feed in, and watching the shippers that send it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitledger.functions import clock
@@ -41,29 +41,39 @@ class FeedHealth(FeedJob):
     HEALTH = Table(
         "feed_health",
         "hour_start timestamp_ntz, server_name string, messages bigint, resent bigint, "
-        "unreadable bigint, late bigint, max_lag_seconds bigint",
+        "unreadable bigint, late bigint, max_lag_seconds bigint, log_date date",
+        partition_by="log_date",
     )
 
+    output_mode = "append"
+
     def changes(self, messages: DataFrame) -> DataFrame:
+        def tally(rows: DataFrame, is_first: bool, lag: Column) -> DataFrame:
+            return rows.select(
+                clock.truncate(clock.HOUR, "shipped_at").alias("hour_start"),
+                "server_name",
+                F.lit(int(is_first)).alias("messages"),
+                F.lit(-1 if is_first else 1).alias("resent"),
+                (lag.isNull() & is_first).cast("int").alias("unreadable"),
+                F.when(lag > MAX_LAG, 1).otherwise(0).alias("late"),
+                lag.alias("max_lag_seconds"),
+                clock.log_date("shipped_at"),
+            )
+
+        # Every copy counts as resent, and the first of each message then takes that back.
+        firsts = parsing.with_clean_fields(self.feed.once(messages))
         lag = F.when(R.has_status(), clock.to_seconds("shipped_at") - clock.to_seconds())
-        distinct = parsing.with_clean_fields(self.feed.once(messages))
-        # Each message is seen as every copy that arrives, and once more with its lag.
-        both = distinct.select("shipped_at", "server_name", lag.alias("lag")).unionByName(
-            messages.select("shipped_at", "server_name", F.lit(1).alias("copy")),
-            allowMissingColumns=True,
-        )
-        message_count = F.count_if(F.isnull("copy"))
-        hour_start = clock.truncate(clock.HOUR, "shipped_at").alias("hour_start")
-        return both.groupBy(hour_start, "server_name").agg(
-            message_count.alias("messages"),
-            (F.count("copy") - message_count).alias("resent"),
-            (message_count - F.count("lag")).alias("unreadable"),
-            F.count_if(F.col("lag") > MAX_LAG).alias("late"),
-            F.max("lag").alias("max_lag_seconds"),
-        )
+        return tally(firsts, True, lag).union(tally(messages, False, F.lit(None).cast("bigint")))
 
     def apply(self, tables: Snapshot, batch: DataFrame) -> None:
-        tables.upsert(self.HEALTH, batch, ["hour_start", "server_name"])
+        def add(stored: DataFrame, new: DataFrame) -> DataFrame:
+            hours = stored.unionByName(new).groupBy("hour_start", "server_name", "log_date")
+            return hours.agg(
+                *R.sums("messages", "resent", "unreadable", "late"),
+                F.max("max_lag_seconds").alias("max_lag_seconds"),
+            )
+
+        tables.merge(self.HEALTH, batch, add)
 
     def result(self) -> DataFrame:
-        return self.store.read(self.HEALTH)
+        return self.store.read(self.HEALTH).drop("log_date")

@@ -1,17 +1,22 @@
 """What all feed jobs share: starting, storing each batch exactly once, and replaying."""
 
+import inspect
+import json
 from abc import ABC, abstractmethod
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hitledger.functions import clock
 from hitledger.operators.series import with_part_number
-from hitledger.settings import min_slice_rows, overridden
+from hitledger.settings import overridden
 from hitledger.sources.folders import Folder
 from hitledger.sources.scratch import scratch_folder, staged
-from hitledger.sources.store import Snapshot, Store
-from hitledger.streaming.feed import Feed
+from hitledger.sources.store import Snapshot, Store, Table
+from hitledger.sources.tables import SCHEMAS
+from hitledger.streaming.feed import Feed, is_behind
 
 # State grows with the traffic, so it is kept on disk. Counting its rows costs a read per write.
 _STATE_ON_DISK = {
@@ -33,9 +38,15 @@ class FeedJob(ABC):
     """A streaming query that keeps the tables of its own store current.
 
     The session's shuffle partitions at the first start fix how many parts its state has.
+    ``OVERDUE`` holds the messages that came behind the watermark of a feed with a ``max_disorder``.
+    They were not counted: each either broke the promise, or is a copy of one that was counted.
     """
 
+    OVERDUE = Table("overdue_messages", SCHEMAS["log_feed"])
+
     output_mode = "update"
+    # Whether the job's results are meant for a feed in the order of shipping.
+    expects_order = False
 
     def __init__(self, feed: Feed, store: Store) -> None:
         self.feed = feed
@@ -54,6 +65,10 @@ class FeedJob(ABC):
     def result(self) -> DataFrame:
         """The job's answer for all messages so far."""
 
+    def timed_messages(self, messages: DataFrame) -> DataFrame:
+        """The messages that matter, with the ``time`` by which the watermark judges them."""
+        return messages.withColumn("time", F.col("shipped_at"))
+
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Follow the feed in the background, from where the last run ended."""
         return self._start(_WHILE_FOLLOWING, processingTime=every)
@@ -63,34 +78,51 @@ class FeedJob(ABC):
         self._start(_WHILE_CATCHING_UP, availableNow=True).awaitTermination()
 
     @classmethod
-    def replay(cls, messages: DataFrame, min_batches: int = 3, **arguments) -> DataFrame:
-        """Run the job over recorded messages in the order of shipping, and return its result.
-
-        The job is restarted from its checkpoint for each batch.
+    def replay(
+        cls,
+        messages: DataFrame,
+        min_batches: int = 3,
+        batch_number: Column | None = None,
+        **arguments,
+    ) -> DataFrame:
+        """Run the job over recorded messages, restarting it for each batch, and return its result.
+
+        The batches follow the order of shipping, unless ``batch_number`` puts each message into
+        one of ``min_batches``, counted from 0. That order is promised only to a job that expects
+        it, and if the batches break the promise an error is raised.
         """
         spark = messages.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        count, most_copies = messages.selectExpr(
-            "count(*)", "zeroifnull(get(approx_top_k(message_id, 1), 0).count)"
-        ).first()
-        batches = max(min_batches, count // (cores * _REPLAYED_PER_CORE))
+        cores, batches = spark.sparkContext.defaultParallelism, min_batches
+        if batch_number is None:
+            batches = max(batches, messages.count() // (cores * _REPLAYED_PER_CORE))
+            in_batches = with_part_number(messages, "shipped_at", batches)
+        else:
+            in_batches = messages.withColumn("part", F.pmod(F.zeroifnull(batch_number), batches))
         waiting = Folder(spark, scratch_folder(spark, "replay"))
-        in_batches = with_part_number(messages, "shipped_at", batches)
         in_batches.write.mode("append").partitionBy("part").parquet(waiting.path)
 
-        is_stormy = most_copies > min_slice_rows(spark)
-        feed = Feed(scratch_folder(spark, "feed"), max_disorder=0, resend_storms=is_stormy)
+        feed = Feed(scratch_folder(spark, "feed"), max_disorder=0 if cls.expects_order else None)
         job = cls(feed, Store.temporary(spark), **arguments)
         with overridden(spark, {"spark.sql.shuffle.partitions": str(cores)}):
             for number in range(batches):
                 for batch in waiting.matching(f"part={number}"):
                     waiting.move(batch, feed.folder)
                     job.catch_up()
+        if job.store.snapshot().folders(cls.OVERDUE):
+            raise ValueError(f"{cls.__name__} needs the messages in the order of shipping")
         return job.result()
 
     @cached_property
     def _stream(self) -> DataFrame:
-        return self.changes(self.feed.read(self.store.spark))
+        messages = self.feed.read(self.store.spark)
+        changes = self.changes(messages).select(F.struct("*").alias("change"))
+        if self.feed.max_disorder is None:
+            return changes
+        # Stateful operators drop late rows without a trace, so the messages also go around them.
+        arrivals = self.timed_messages(messages).select(
+            F.struct(*self.OVERDUE.columns).alias("message"), clock.to_seconds().alias("second")
+        )
+        return changes.unionByName(arrivals, allowMissingColumns=True)
 
     def _start(self, settings: dict[str, str], **trigger) -> StreamingQuery:
         writer = (
@@ -103,8 +135,25 @@ class FeedJob(ABC):
             return writer.start()
 
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        is_change = F.isnotnull("change")
+        if self.feed.max_disorder is not None:
+            batch = batch.where(is_change | is_behind(F.col("second"), self._watermark(batch_id)))
         # Staging runs the stateful operators exactly once. Spark needs that to advance its own
         # state, even for a batch that was stored just before a stop and now comes again.
         with staged(self.store.spark, batch) as rows, self.store.change() as tables:
-            if not rows.isEmpty() and tables.claim(type(self).__name__, batch_id):
-                self.apply(tables, rows)
+            changes, overdue = rows.agg(F.count_if(is_change), F.count_if(~is_change)).first()
+            if not (changes or overdue) or not tables.claim(type(self).__name__, batch_id):
+                return
+            if changes:
+                self.apply(tables, rows.where(is_change).select("change.*"))
+            if overdue:
+                tables.append(self.OVERDUE, rows.where(~is_change).select("message.*").distinct())
+            for _, table in inspect.getmembers(type(self), lambda one: isinstance(one, Table)):
+                tables.compact_tiers(table)
+
+    def _watermark(self, batch_id: int) -> int:
+        """The milliseconds up to which Spark drops rows in a batch, as logged by the one before."""
+        if not batch_id:
+            return 0
+        entry = Folder(self.store.spark, self.checkpoint).read_text(f"offsets/{batch_id - 1}")
+        return json.loads(entry.splitlines()[1])["batchWatermarkMs"]

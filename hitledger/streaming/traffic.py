@@ -9,7 +9,7 @@ from hitledger.operators.parsing import clean_access_log, timed_requests
 from hitledger.operators.ranking import first_rows_per_group
 from hitledger.operators.sessions import SESSION_GAP, extend_sessions
 from hitledger.sources.store import Snapshot, Table
-from hitledger.streaming.feed import is_on_time, wall_clock_of
+from hitledger.streaming.feed import is_on_time
 from hitledger.streaming.ingest import FEED_REQUEST_FIELDS
 from hitledger.streaming.job import FeedJob
 
@@ -27,21 +27,28 @@ class StatusWindows(FeedJob):
         partition_by="log_date",
     )
     SET_ASIDE = Table("set_aside", FEED_REQUEST_FIELDS)
+    WIDTH = 5 * clock.MINUTE
+
+    output_mode = "append"
+    expects_order = True
 
     def changes(self, messages: DataFrame) -> DataFrame:
-        # A request to set aside forms a group of its own, so one query feeds both tables.
-        set_aside = F.when(~is_on_time(), F.struct(*self.SET_ASIDE.columns)).alias("set_aside")
-        return (
-            self.feed.once_by_request_time(clean_access_log(messages))
-            .groupBy(F.window("event_time", "5 minutes"), "status", set_aside)
-            .agg(R.requests(), R.total_bytes())
-            .withColumn("window_start", wall_clock_of("window.start"))
-            .withColumn("log_date", clock.log_date("window_start"))
-        )
+        return clean_access_log(self.feed.once(messages))
 
     def apply(self, tables: Snapshot, batch: DataFrame) -> None:
-        tables.upsert(self.WINDOWS, batch.where(F.isnull("set_aside")), ["window_start", "status"])
-        tables.append(self.SET_ASIDE, batch.where(F.isnotnull("set_aside")).select("set_aside.*"))
+        def add(stored: DataFrame, new: DataFrame) -> DataFrame:
+            windows = stored.unionByName(new).groupBy("window_start", "status", "log_date")
+            return windows.agg(*R.sums("requests", "total_bytes"))
+
+        counted = batch.where(is_on_time()).select(
+            clock.truncate(self.WIDTH).alias("window_start"),
+            "status",
+            F.lit(1).alias("requests"),
+            F.col("content_size").alias("total_bytes"),
+            clock.log_date(),
+        )
+        tables.merge(self.WINDOWS, counted, add)
+        tables.append(self.SET_ASIDE, batch.where(~is_on_time()))
 
     def result(self) -> DataFrame:
         return self.store.read(self.WINDOWS).drop("log_date")
@@ -130,6 +137,7 @@ class HostSessions(FeedJob):
     OPEN = Table("open_sessions", FINISHED.schema)
 
     output_mode = "append"
+    expects_order = True
 
     def changes(self, messages: DataFrame) -> DataFrame:
         counted = timed_requests(messages).where(is_on_time() & R.has_host())

@@ -24,6 +24,7 @@ def test_logs_are_analysed_loaded_and_expired(spark, tmp_path, capsys):
     assert "not_found_by_hour" in capsys.readouterr().out
     main(["load", logs, store])
     main(["expire", store, "2024-02-01", "--output", output])
+    assert "log_date=2024-01-15" in capsys.readouterr().out.partition("until you purge it")[2]
     kept = spark.read.parquet(output).select("store", "status")
     assert sorted(rows_of(kept)) == [("archive", 404), ("detail", 200)]
 

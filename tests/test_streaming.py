@@ -5,12 +5,14 @@ from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from hitledger.functions.clock import DAY, HOUR
-from hitledger.plans.live import STREAM_FEED_HEALTH_SQL, STREAM_HOST_SESSIONS_SQL
+from hitledger.functions.requests import MAX_BYTES
+from hitledger.plans import live
 from hitledger.sources.folders import Folder
-from hitledger.sources.tables import read_table
-from hitledger.streaming.alerts import ErrorRecovery, NotFoundAlerts
+from hitledger.sources.tables import read_history, read_table
+from hitledger.streaming.alerts import ErrorRecovery, NewlyBrokenEndpoints, NotFoundAlerts
 from hitledger.streaming.feed import Feed
 from hitledger.streaming.ingest import CleanRequests, FeedHealth
 from hitledger.streaming.traffic import (
@@ -126,9 +128,65 @@ def test_a_retry_may_be_shipped_before_its_failure_and_be_beaten_later(deliver,
     assert store.read(job.RECENT_SUCCESSES).count() == 1
 
 
+@pytest.mark.parametrize("job_type", [CleanRequests, StatusWindows, HostSessions, NotFoundAlerts])
+def test_a_message_that_breaks_the_promised_order_is_counted_or_kept_aside(deliver, job_type):
+    def misses(first_id, second):
+        return [message(first_id + n, second, line(status=404, time=second)) for n in range(5)]
+
+    deliver(job_type, *misses(10, 9 * DAY))
+    # Spark applies a watermark one batch late, so these still get through.
+    counted = rows_of(deliver(job_type, *misses(20, 5 * DAY)).result())
+    job = deliver(job_type, *misses(30, DAY), *misses(30, DAY))
+    assert any(at(5 * DAY) in row for row in counted)
+    assert sorted(rows_of(job.result())) == sorted(counted)
+    overdue = [row.asDict() for row in job.store.read(job.OVERDUE).orderBy("message_id").collect()]
+    assert overdue == misses(30, DAY)
+
+
+def test_a_shipper_whose_clock_is_before_1970_is_heard(deliver):
+    job = deliver(CleanRequests, message(1, -60 * 365 * DAY, line()))
+    assert message_ids(job.result()) == [1]
+
+
+def test_an_absurd_size_does_not_stop_a_stream(deliver):
+    deliver(StatusWindows, message(1, 0, line(size=MAX_BYTES)), message(2, 0, line()))
+    job = deliver(StatusWindows, message(3, 1, line()))
+    assert rows_of(job.result()) == [(at(0), 200, 3, MAX_BYTES)]
+
+
+def test_an_alert_that_can_no_longer_change_is_written_for_the_last_time(deliver, store):
+    def misses(day):
+        return [message(9 * day + n, day * DAY, line(status=404, time=day * DAY)) for n in range(5)]
+
+    job = deliver(NotFoundAlerts, *misses(0), *misses(1))
+    files = store.read(job.CLOSED).inputFiles()
+    deliver(NotFoundAlerts, *misses(2))
+    assert (store.read(job.CLOSED).count(), store.read(job.OPEN).count()) == (4, 2)
+    assert set(files) < set(store.read(job.CLOSED).inputFiles())
+
+
+@pytest.mark.parametrize("cut", ["message_id", "2 - dayofmonth(shipped_at) DIV 3 % 3"])
+@pytest.mark.parametrize(
+    ("job_type", "sql"),
+    [
+        (CleanRequests, live.STREAM_CLEAN_REQUESTS_SQL),
+        (FeedHealth, live.STREAM_FEED_HEALTH_SQL),
+        (DailyRequestsPerHost, live.STREAM_DAILY_REQUESTS_PER_HOST_SQL),
+        (TopEndpoints, live.STREAM_TOP_ENDPOINTS_SQL),
+        (NewlyBrokenEndpoints, live.STREAM_NEWLY_BROKEN_ENDPOINTS_SQL),
+    ],
+    ids=["requests", "health", "daily", "endpoints", "broken"],
+)
+def test_scattered_or_reversed_batches_give_the_same_result(spark, data_dirs, job_type, sql, cut):
+    data_dir = data_dirs["sf0.01"]
+    more = {"history": read_history(spark, data_dir)} if job_type is NewlyBrokenEndpoints else {}
+    result = job_type.replay(read_table(spark, data_dir, "log_feed"), 3, F.expr(cut), **more)
+    assert_matches_sql(result, sql, data_dir)
+
+
 def test_windows_need_a_promise_about_the_order(deliver):
     with pytest.raises(ValueError, match="max_disorder"):
-        deliver(StatusWindows, message(1, 0, line()), max_disorder=None)
+        deliver(NotFoundAlerts, message(1, 0, line()), max_disorder=None)
 
 
 def test_a_running_job_picks_up_new_files(spark, deliver):
@@ -146,13 +204,13 @@ def test_a_running_job_picks_up_new_files(spark, deliver):
 @pytest.mark.parametrize("batches", [1, 6])
 def test_the_result_does_not_depend_on_the_number_of_batches(spark, data_dirs, batches):
     sessions = HostSessions.replay(read_table(spark, data_dirs["awkward"], "log_feed"), batches)
-    assert_matches_sql(sessions, STREAM_HOST_SESSIONS_SQL, data_dirs["awkward"])
+    assert_matches_sql(sessions, live.STREAM_HOST_SESSIONS_SQL, data_dirs["awkward"])
 
 
 def test_an_unordered_backlog_is_worked_off_in_batches(spark, data_dirs, store, tmp_path):
-    feed = Feed(str(tmp_path / "feed"), resend_storms=True, max_bytes_per_batch=1)
+    feed = Feed(str(tmp_path / "feed"), max_bytes_per_batch=1)
     read_table(spark, data_dirs["awkward"], "log_feed").repartition(3).write.parquet(feed.folder)
     job = FeedHealth(feed, store)
     job.catch_up()
     assert store.snapshot().manifest["version"] == 3
-    assert_matches_sql(job.result(), STREAM_FEED_HEALTH_SQL, data_dirs["awkward"])
+    assert_matches_sql(job.result(), live.STREAM_FEED_HEALTH_SQL, data_dirs["awkward"])
