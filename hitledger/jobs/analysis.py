@@ -2,7 +2,7 @@
 
 Running the report operators one by one would parse the log fourteen times, or need a stored
 copy of it. Instead it is parsed once and counted under three sets of keys as it goes by, and
-every report is added up from these counts.
+every report is added up from the counts under one of these sets, which are stored apart.
 """
 
 import logging
@@ -38,9 +38,9 @@ def analyse_logs(spark: SparkSession, folder: str, pattern: str = "*.gz") -> Ana
 def analyse_lines(lines: DataFrame) -> Analysis:
     """Parse, audit and clean lines, and report on sizes, statuses, hosts, endpoints and 404s."""
     parsed = parsing.with_clean_fields(lines)
-    counts = materialize(_count(parsed))
+    counts = materialize(_count(parsed), partition_by="counted_by")
 
-    per_size = counts.where(F.isnotnull("content_size"))
+    per_size = counts.where(F.col("counted_by") == "content_size")
     audited = {
         "lines": F.lit(True),
         "null_lines": F.col("is_null_line"),
@@ -60,7 +60,7 @@ def analyse_lines(lines: DataFrame) -> Analysis:
 
 
 def _count(parsed: DataFrame) -> DataFrame:
-    """Count every row by host, by endpoint and by size; a count's other keys are null."""
+    """Count every row by host, by endpoint and by size; ``counted_by`` says which."""
     key_sets = [
         ["status", "host", "day", "hour"],
         ["status", "endpoint"],
@@ -72,7 +72,9 @@ def _count(parsed: DataFrame) -> DataFrame:
         "is_null_line": F.isnull("value"),
     }
     keys = dict.fromkeys(key for key_set in key_sets for key in key_set)
-    return parsed.withColumns(derived).groupingSets(key_sets, *keys).count()
+    counted_by = F.coalesce(*(F.when(F.grouping(main) == 0, main) for _, main, *_ in key_sets))
+    grouped = parsed.withColumns(derived).groupingSets(key_sets, *keys)
+    return grouped.agg(F.count("*").alias("count"), counted_by.alias("counted_by"))
 
 
 def _reports(counts: DataFrame) -> dict[str, DataFrame]:
@@ -85,7 +87,7 @@ def _reports(counts: DataFrame) -> dict[str, DataFrame]:
         return total(rows, key).orderBy(F.desc("count"), key).limit(k)
 
     per_host, per_endpoint, per_size = (
-        counts.where(F.isnotnull(key)) for key in ("host", "endpoint", "content_size")
+        counts.where(F.col("counted_by") == key) for key in ("host", "endpoint", "content_size")
     )
     misses = per_host.where(R.is_not_found())
     timed = per_host.where(F.isnotnull("day"))

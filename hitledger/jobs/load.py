@@ -3,18 +3,22 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hitledger.functions import clock
 from hitledger.functions import requests as R
 from hitledger.operators import parsing
-from hitledger.sources.logfiles import scan_for_parsing, scan_log_lines
-from hitledger.sources.store import Store, Table
+from hitledger.settings import sibling_session
+from hitledger.sources.logfiles import list_log_files, scan_for_parsing, scan_log_lines
+from hitledger.sources.store import Snapshot, Store, Table
 from hitledger.sources.tables import REQUEST_FIELDS
 
-REQUESTS = Table("requests", f"{REQUEST_FIELDS}, log_date date", partition_by="log_date")
-QUARANTINE = Table("quarantine", "value string")
+REQUESTS = Table(
+    "requests", f"{REQUEST_FIELDS}, source_id bigint, log_date date", partition_by="log_date"
+)
+QUARANTINE = Table("quarantine", "value string, source_id bigint")
+LOADED_FILES = Table("loaded_files", "source_id bigint, log_date date, n_rows bigint")
 
 
 class LostRowsError(RuntimeError):
@@ -22,30 +26,41 @@ class LostRowsError(RuntimeError):
 
 
 def load_request_table(store: Store, folder: str, pattern: str = "*.gz") -> None:
-    """Make the request table and the quarantine mirror the log files in ``folder``.
+    """Add the log files in and below ``folder`` to the request table and the quarantine.
 
-    Requests without a time are kept under a null date, and lines without a status go to the
-    quarantine. The load is published only if the rows read back add up to a separate count of
-    the lines.
+    A file that was loaded before, from the same path, replaces its earlier rows. The rows of all
+    other files stay, whatever their dates. Requests without a time are kept under a null date,
+    and lines without a status go to the quarantine. The load is published only if some file
+    matches, and if the rows read back add up to the lines that were read.
     """
-    lines = scan_for_parsing(store.spark, folder, pattern)
-    parsed = parsing.with_clean_fields(lines)
+    files = _matching_files(store, folder, pattern)
+    # A session that has observed a query can no longer serialize MLlib's training summaries.
+    lines, scanned = scan_for_parsing(sibling_session(store.spark), folder, pattern), Observation()
+    parsed = parsing.with_clean_fields(lines.observe(scanned, F.count("*").alias("lines")))
     with store.change() as tables:
-        tables.drop(REQUESTS)
-        tables.drop(QUARANTINE)
+        _forget(tables, files)
+        before = tables.copy()
         tables.split(parsed.select("*", clock.log_date()), R.has_status(), REQUESTS, QUARANTINE)
-        stored = tables.read(REQUESTS).count() + tables.read(QUARANTINE).count()
-        read = scan_log_lines(store.spark, folder, pattern).count()
-        if stored != read:
-            raise LostRowsError(f"{folder} has {read} lines, but {stored} were stored")
+        tables.append(LOADED_FILES, _rows_per_file(tables.since(before)))
+        stored = tables.since(before).read(LOADED_FILES).agg(F.sum("n_rows")).first()[0] or 0
+        # Tasks that were run again are observed twice, so a difference is settled by a recount.
+        if stored != scanned.get.get("lines"):
+            read = scan_log_lines(store.spark, folder, pattern).count()
+            if stored != read:
+                raise LostRowsError(f"{folder} has {read} lines, but {stored} were stored")
 
 
 def reload_dates(store: Store, folder: str, dates: Collection[date], pattern: str = "*.gz") -> None:
-    """Replace the stored requests of some dates by those in ``folder``, and leave the rest."""
+    """Like ``load_request_table``, but only for the files' requests of some dates."""
+    files = _matching_files(store, folder, pattern)
     requests = parsing.timed_requests(scan_for_parsing(store.spark, folder, pattern))
     wanted = requests.select("*", clock.log_date()).where(F.col("log_date").isin(*dates))
     with store.change() as tables:
-        tables.replace(REQUESTS, wanted, dates)
+        tables.replace(REQUESTS, _without(tables.read(REQUESTS, dates), files), dates)
+        before = tables.copy()
+        tables.append(REQUESTS, wanted)
+        reloaded = _rows_per_file(tables.since(before))
+        tables.upsert(LOADED_FILES, reloaded, ["source_id", "log_date"])
 
 
 def load_summary(store: Store) -> DataFrame:
@@ -55,3 +70,30 @@ def load_summary(store: Store) -> DataFrame:
     requests = tables.read(REQUESTS).groupBy(F.lit("requests").alias("target"), "log_date")
     quarantine = tables.read(QUARANTINE).agg(F.lit("quarantine"), F.lit(None), n_rows, F.lit(0))
     return requests.agg(n_rows, R.total_bytes()).union(quarantine)
+
+
+def _matching_files(store: Store, folder: str, pattern: str) -> DataFrame:
+    files = list_log_files(store.spark, folder, pattern)
+    if files.isEmpty():
+        raise FileNotFoundError(f"No file in {folder} matches {pattern}")
+    return files
+
+
+def _without(rows: DataFrame, files: DataFrame) -> DataFrame:
+    return rows.join(files, "source_id", "left_anti")
+
+
+def _forget(tables: Snapshot, files: DataFrame) -> None:
+    """Take out the rows of these files. Only the dates on which they have some are rewritten."""
+    if not tables.folders(LOADED_FILES):
+        return
+    earlier = tables.read(LOADED_FILES).join(files, "source_id", "left_semi")
+    if dates := [row.log_date for row in earlier.select("log_date").distinct().collect()]:
+        tables.replace(REQUESTS, _without(tables.read(REQUESTS, dates), files), dates)
+        for table in (QUARANTINE, LOADED_FILES):
+            tables.replace(table, _without(tables.read(table), files))
+
+
+def _rows_per_file(tables: Snapshot) -> DataFrame:
+    rows = tables.read(REQUESTS).unionByName(tables.read(QUARANTINE), allowMissingColumns=True)
+    return rows.groupBy("source_id", "log_date").agg(F.count("*").alias("n_rows"))

@@ -18,18 +18,17 @@ from hitledger.sources.tables import read_history, read_lines, read_table
 RETENTION_CUTOFF = datetime(2024, 2, 1)
 
 
-def _export_log(spark: SparkSession, data_dir: str, file_key: str | None = None) -> str:
-    """Write ``access_log`` as gzip files to a new folder, with a note on where they are from."""
+def _export_log(spark: SparkSession, data_dir: str) -> str:
+    """Write ``access_log`` to a new folder, a gzip file per delivery, with a note on its origin."""
     folder = scratch_folder(spark, "logs")
-    lines = read_table(spark, data_dir, "access_log") if file_key else read_lines(spark, data_dir)
-    logfiles.write_log_files(lines, folder, file_key)
+    logfiles.write_log_files(read_table(spark, data_dir, "access_log"), folder, "file_id")
     Folder(spark, folder).create_text("notes.txt", f"Exported from access_log in {data_dir}\n")
     return folder
 
 
 def scan_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A folder of gzipped log files, one per delivery, read as one table of lines."""
-    return logfiles.scan_log_lines(spark, _export_log(spark, data_dir, file_key="file_id"))
+    return logfiles.scan_log_lines(spark, _export_log(spark, data_dir))
 
 
 SCAN_LOG_LINES_SQL = "SELECT value FROM access_log WHERE value IS NOT NULL"
@@ -62,7 +61,10 @@ UNION ALL SELECT 'not_found_by_hour', hour::TEXT, count FROM ({reports.NOT_FOUND
 def load_request_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gzipped logs loaded into a request table by date, with the unusable lines quarantined."""
     store = Store.temporary(spark)
-    load.load_request_table(store, _export_log(spark, data_dir))
+    folder = _export_log(spark, data_dir)
+    # A log without lines exports no file, and the load refuses a folder that has none.
+    if Folder(spark, folder).last_matching("file_id=*"):
+        load.load_request_table(store, folder)
     return load.load_summary(store)
 
 

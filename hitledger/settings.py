@@ -13,6 +13,11 @@ def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, "100000"))
 
 
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A separate session on the same cluster that starts with this one's settings."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply session settings inside the block only."""

@@ -1,6 +1,6 @@
 """Log files as text, usually gzipped."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 # Log text shrinks about tenfold, so this many stored bytes make a task of ordinary size.
@@ -8,27 +8,36 @@ COMPRESSED_BYTES_PER_TASK = 16 * 1024 * 1024
 
 
 def scan_log_lines(spark: SparkSession, folder: str, pattern: str = "*.gz") -> DataFrame:
-    """One row, ``value``, per line of the files in ``folder`` whose names match ``pattern``.
+    """One row, ``value``, per line of the files in and below ``folder`` that match ``pattern``.
 
-    Files are decompressed according to their extension. Subfolders are read only if they
-    are named ``key=value``, as ``write_log_files`` names them.
+    Files are decompressed according to their extension.
     """
-    return spark.read.text(folder, pathGlobFilter=pattern).select("value")
+    return _reader(spark, pattern).text(folder)
+
+
+def list_log_files(spark: SparkSession, folder: str, pattern: str = "*.gz") -> DataFrame:
+    """The ``length`` of each file that a scan reads, and a ``source_id`` made from its path."""
+    return _reader(spark, pattern).load(folder, format="binaryFile").select(_source_id(), "length")
 
 
 def scan_for_parsing(spark: SparkSession, folder: str, pattern: str = "*.gz") -> DataFrame:
-    """``scan_log_lines``, with the lines shuffled if one file would hold up the others.
+    """``scan_log_lines`` with each line's ``source_id``, laid out so that no file holds up the job.
 
-    A gzip file cannot be split, so one task has to decompress it. That task need not parse
-    it as well, which takes several times longer.
+    A gzip file cannot be split, so one task has to decompress it. That task need not parse it as
+    well, which takes several times longer. So the lines of files with more than twice a core's
+    share of the bytes are shuffled, and all others are parsed where they are read.
     """
-    lines = scan_log_lines(spark, folder, pattern)
-    files = spark.read.load(folder, format="binaryFile", pathGlobFilter=pattern)
-    largest, total = files.agg(F.max("length"), F.sum("length")).first()
-    cores = spark.sparkContext.defaultParallelism
-    if not total or largest <= 2 * total / cores:
-        return lines
-    return lines.repartition(max(cores, total // COMPRESSED_BYTES_PER_TASK))
+    files, cores = list_log_files(spark, folder, pattern), spark.sparkContext.defaultParallelism
+    total, largest = files.agg(F.sum("length"), F.max("length")).first()
+    lines, columns = scan_log_lines(spark, folder, pattern), ("value", _source_id())
+    if not total or largest <= (limit := 2 * total // cores):
+        return lines.select(*columns)
+    outsized_bytes = files.where(F.col("length") > limit).agg(F.sum("length")).first()[0]
+    tasks = max(cores, outsized_bytes // COMPRESSED_BYTES_PER_TASK)
+    # A condition on a file's size is decided when the files are listed, so each is read once.
+    is_outsized = F.col("_metadata.file_size") > limit
+    spread = lines.where(is_outsized).select(*columns).repartition(tasks)
+    return lines.where(~is_outsized).select(*columns).union(spread)
 
 
 def write_log_files(lines: DataFrame, folder: str, file_key: str | None = None) -> None:
@@ -44,3 +53,11 @@ def write_log_files(lines: DataFrame, folder: str, file_key: str | None = None)
     else:
         writer = lines.select("value").write
     writer.mode("append").text(folder, compression="gzip")
+
+
+def _reader(spark: SparkSession, pattern: str) -> DataFrameReader:
+    return spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+
+
+def _source_id() -> Column:
+    return F.xxhash64("_metadata.file_path").alias("source_id")

@@ -28,13 +28,5 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The raw lines of ``access_log`` with ``line_id`` and further ``columns``, for parsing.
-
-    Parsing is bound by CPU, so a table with too few splits to keep half of the cores busy
-    is spread over all of them. A larger one is parsed where it is read, without a shuffle.
-    """
-    lines = read_table(spark, data_dir, "access_log")
-    cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() * 2 <= cores:
-        lines = lines.repartition(cores, "line_id")
-    return lines.select("line_id", *columns, "value")
+    """The raw lines of ``access_log``, with ``line_id`` and further ``columns``."""
+    return read_table(spark, data_dir, "access_log").select("line_id", *columns, "value")

@@ -1,5 +1,6 @@
 """What the batch jobs promise beyond their results: reruns, stops and side tables."""
 
+import re
 from contextlib import contextmanager
 from datetime import timedelta
 from unittest import mock
@@ -51,7 +52,39 @@ def test_loading_again_or_after_a_stop_is_like_loading_once(store, log_folder):
 
     by_date = [("requests", TODAY, 2, 10), ("requests", TOMORROW, 1, 100), ("requests", None, 1, 0)]
     assert_same_rows(rows_of(load.load_summary(store)), [*by_date, ("quarantine", None, 2, 0)])
-    assert sorted(rows_of(store.read(load.QUARANTINE))) == [("",), ("torn",)]
+    assert sorted(rows_of(store.read(load.QUARANTINE).select("value"))) == [("",), ("torn",)]
+
+
+def test_a_load_keeps_the_rows_of_other_folders_even_on_shared_dates(spark, store, log_folder):
+    later = f"{log_folder}-later"
+    write_log_files(tables.lines(spark, [line(time=30 * DAY), line(size=7), "also torn"]), later)
+    load.load_request_table(store, log_folder)
+    untouched = store.read(load.REQUESTS, [TOMORROW]).inputFiles()
+    load.load_request_table(store, later)
+    load.load_request_table(store, f"file://{later}/")
+    load.reload_dates(store, later, [TODAY])
+
+    stored = {row.log_date: row.n_rows for row in load.load_summary(store).collect()[:-1]}
+    assert stored == {TODAY: 3, TOMORROW: 1, TODAY + timedelta(days=30): 1, None: 1}
+    assert store.read(load.QUARANTINE).count() == 3
+    assert store.read(load.REQUESTS, [TOMORROW]).inputFiles() == untouched
+
+
+def test_a_pattern_that_matches_nothing_is_an_error(store, log_folder):
+    with pytest.raises(FileNotFoundError, match="matches"):
+        load.load_request_table(store, log_folder, "*.gzip")
+    assert store.snapshot().manifest["version"] == 0
+
+
+def test_a_load_reads_its_files_once(store, log_folder):
+    with mock.patch.object(load, "scan_log_lines", side_effect=AssertionError):
+        load.load_request_table(store, log_folder)
+
+
+def test_each_report_of_the_analysis_reads_only_its_own_counts(spark, log_folder):
+    plan = analysis.analyse_logs(spark, log_folder).reports._jdf.queryExecution().simpleString()
+    filters = re.findall(r"FileScan.*PartitionFilters: \[(.*?)\]", plan)
+    assert filters and all("counted_by" in one for one in filters)
 
 
 def test_one_date_can_be_reloaded_alone(store, log_folder):

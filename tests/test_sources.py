@@ -2,11 +2,14 @@ import gzip
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark import SparkContext
 
+from hitledger.settings import overridden
 from hitledger.sources import scratch
+from hitledger.sources.folders import Folder
 from hitledger.sources.logfiles import scan_for_parsing, scan_log_lines, write_log_files
 from hitledger.sources.store import Store, Table
 from tests import tables
@@ -22,6 +25,16 @@ def notes(spark, rows=ROWS):
     return spark.createDataFrame(rows, NOTES.schema)
 
 
+def plan_nodes(node):
+    yield node
+    for child in range(node.children().size()):
+        yield from plan_nodes(node.children().apply(child))
+
+
+def metric(node, name):
+    return node.metrics().apply(name).value()
+
+
 @pytest.fixture
 def filled(spark, store):
     with store.change() as draft:
@@ -47,18 +60,32 @@ def test_export_writes_one_file_per_key(spark, tmp_path):
     assert sorted(rows_of(scan_log_lines(spark, str(tmp_path)))) == [("a",), ("a",), ("b",)]
 
 
+def test_scan_reads_files_beside_and_inside_any_subfolders(spark, tmp_path):
+    for name in ("a.gz", "server=old/b.gz", "2024/03/c.gz"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(gzip.compress(name[-4:].encode()))
+    for scan in (scan_log_lines, scan_for_parsing):
+        lines = [row.value for row in scan(spark, str(tmp_path)).collect()]
+        assert sorted(lines) == ["a.gz", "b.gz", "c.gz"]
+
+
 def test_only_an_outsized_file_is_shuffled_for_parsing(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
 
-    def is_shuffled():
-        plan = scan_for_parsing(spark, str(tmp_path))._jdf.queryExecution().toString()
-        return "Repartition" in plan
+    def scans_and_shuffled_rows():
+        lines = scan_for_parsing(spark, str(tmp_path))
+        with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+            count = len(lines.collect())
+        nodes = list(plan_nodes(lines._jdf.queryExecution().executedPlan()))
+        files = [metric(node, "numFiles") for node in nodes if "Scan" in node.nodeName()]
+        exchanges = [node for node in nodes if node.nodeName() == "Exchange"]
+        return count, files, [metric(node, "shuffleRecordsWritten") for node in exchanges]
 
     for number in range(8):
         (tmp_path / f"{number}.gz").write_bytes(gzip.compress(b"line\n"))
-    assert not is_shuffled()
-    (tmp_path / "huge.gz").write_bytes(gzip.compress(str(list(range(9999))).encode()))
-    assert is_shuffled()
+    assert scans_and_shuffled_rows() == (8, [8], [])
+    (tmp_path / "huge.gz").write_bytes(gzip.compress("\n".join(map(str, range(9999))).encode()))
+    assert scans_and_shuffled_rows() == (8 + 9999, [8, 1], [9999])
 
 
 def test_a_store_reads_all_rows_or_single_dates(spark, filled):
@@ -104,6 +131,44 @@ def test_compacting_keeps_the_rows_and_deletes_nothing(spark, filled):
     assert [Path(folder).is_dir() for folder in filled.retired_folders(NOTES)] == [True] * 6
 
 
+def test_the_newest_of_many_manifests_is_found_without_listing_them(spark, store):
+    for batch in range(300):
+        with store.change() as draft:
+            draft.claim("feed", batch)
+    with (
+        mock.patch.object(Folder, "_entries", side_effect=AssertionError),
+        mock.patch.object(Folder, "has", autospec=True, side_effect=Folder.has) as has,
+    ):
+        assert store.snapshot().manifest["version"] == 300
+        assert has.call_count <= 4
+        assert Store(spark, store.path).snapshot().manifest["version"] == 300
+        assert has.call_count < 25
+
+
+def test_merging_by_tier_keeps_few_folders_and_leaves_large_ones_alone(spark, store, monkeypatch):
+    monkeypatch.setattr("hitledger.sources.store.FOLDERS_PER_TIER", 3)
+    listed = []
+    for batch in range(13):
+        with store.change() as draft:
+            draft.append(OTHER, spark.sql(f"SELECT 'k' AS key, date(NULL) AS day, {batch}L AS n"))
+            draft.compact_tiers(OTHER)
+            listed.append(draft.folders(OTHER))
+    assert list(map(len, listed)) == [1, 2, 1, 2, 3, 2, 3, 4, 3, 2, 3, 2, 3]
+    assert set(listed[9]) & set(listed[12])
+    assert sorted(row.n for row in store.read(OTHER).collect()) == list(range(13))
+
+
+def test_a_workspace_removes_superseded_tables_and_then_all(spark):
+    def folder_of(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file://")).parent
+
+    with scratch.Workspace() as work:
+        first = work.keep(notes(spark))
+        second = work.supersede(first.where("n > 1"))
+        assert second.count() == 3 and not folder_of(first).exists()
+    assert not folder_of(second).exists()
+
+
 def test_a_store_refuses_a_path_that_spark_would_read_as_a_pattern(spark, tmp_path):
     with pytest.raises(ValueError, match="pattern"):
         Store(spark, str(tmp_path / "store[1]"))
