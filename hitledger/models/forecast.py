@@ -10,16 +10,19 @@ from hitledger.functions import requests as R
 from hitledger.operators.series import fill_gaps
 from hitledger.sources.scratch import materialize
 
-# Traffic grows and shrinks, so its level is taken from this many weeks before the cutoff.
-LEVEL_WEEKS = 5
+# Traffic grows and shrinks, so a day's say in its level halves with every so many weeks of age.
+HALF_LIFE_WEEKS = 3
+
+_NEWEST_WEIGHT = 2**40
 
 
 def forecast_hourly_requests(requests: DataFrame, cutoff: datetime, hours: int = 168) -> DataFrame:
     """For each hour from ``cutoff``: its ``actual`` load, the ``forecast`` and a ``baseline``.
 
-    The forecast is the weekday's median load in the last weeks times the hour's usual share of
-    a day, both learned before the cutoff. Every day weighs the same in both, so an outage or a
-    flood hardly moves them. The baseline is the mean of all training hours.
+    The forecast is the weekday's median load, weighted towards recent weeks, times the hour's
+    usual share of a day. Both are learned from all days before the cutoff, and a busy day has no
+    more say than a quiet one, so an outage or a flood hardly moves them. The baseline is the mean
+    of all training hours.
     """
     first = clock.slot_of(clock.HOUR, clock.at(cutoff))
     hour = F.col("hour")
@@ -39,12 +42,13 @@ def forecast_hourly_requests(requests: DataFrame, cutoff: datetime, hours: int =
         .groupBy("hour_of_day")
         .agg(F.avg("factor").alias("factor"))
     )
+    half_lives = (first - F.max(hour)) / (HALF_LIFE_WEEKS * 7 * 24)
+    weight = F.floor(F.pow(0.5, half_lives) * _NEWEST_WEIGHT) + 1
     weekday_levels = (
-        training.where(hour >= first - LEVEL_WEEKS * 7 * 24)
-        .groupBy("weekday", "log_date")
-        .agg(F.avg("actual").alias("level"))
+        training.groupBy("weekday", "log_date")
+        .agg(F.avg("actual").alias("level"), weight.alias("weight"))
         .groupBy("weekday")
-        .agg(F.median("level").alias("level"))
+        .agg(F.percentile("level", 0.5, F.col("weight")).alias("level"))
     )
     return (
         series.where(hour >= first)

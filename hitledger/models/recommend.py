@@ -25,6 +25,7 @@ from hitledger.operators.shares import grand_total, with_group_totals
 from hitledger.sources.scratch import materialize
 
 _WHOLE_SITE = "*"
+_SALTS = 4096
 
 
 class PageRecommender:
@@ -99,6 +100,12 @@ def _unseen_leaders(views: DataFrame, k: int) -> DataFrame:
     interests = with_group_totals(known, "host", "scope", total="count").selectExpr(
         "host", "scope", "count", "2 * count / total AS interest"
     )
-    wanted = with_range(interests, "rank", F.lit(1), F.col("count") + k).drop("count")
-    offered = wanted.join(materialize(charts), ["scope", "rank"])
+    # Every host wants the leading ranks. So the hosts are salted, and a chart's row is copied once
+    # for each salt that wants it.
+    salt = F.pmod(F.xxhash64("host"), _SALTS)
+    ranks = with_range(interests, "rank", F.lit(1), F.col("count") + k).drop("count")
+    wanted = materialize(ranks.withColumn("salt", salt))
+    demand = wanted.select("scope", "rank", "salt").distinct()
+    copies = demand.join(materialize(charts), ["scope", "rank"])
+    offered = wanted.join(copies, ["scope", "rank", "salt"]).drop("salt")
     return offered.join(seen, ["host", "page"], "left_anti")

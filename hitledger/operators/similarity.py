@@ -15,38 +15,60 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitledger.sources.scratch import materialize
+from hitledger.sources.scratch import Workspace, materialize
 
 _PIECES = 6
+# A string lands in up to 135 buckets, so this many strings make a task of ordinary size.
+_STRINGS_PER_TASK = 20_000
 
 
 def close_pairs(probes: DataFrame, targets: DataFrame, edits: int, crowd: int = 128) -> DataFrame:
-    """Every ``(probe, target, distance)`` within ``edits``, which is 1 or 2, at least once.
+    """Every ``(probe, target, distance)`` within ``edits``, which is 1 or 2.
 
-    Both inputs have one string column and are read several times. A bucket with more than
-    ``crowd`` strings on both sides is divided, which changes the cost but not the result.
+    Both inputs have one string column. A bucket with more than ``crowd`` strings on both sides
+    is divided, which changes the cost but not the result. Buckets hold the strings' numbers, and
+    the strings themselves are fetched once for each distinct pair.
     """
     if edits not in (1, 2):
         raise ValueError("edits must be 1 or 2")
-    # A string is copied up to 135 times, so even a small input is work for every core.
-    tasks = probes.sparkSession.sparkContext.defaultParallelism
+    with Workspace() as work:
+        probes, targets = (
+            work.keep(side.toDF("text").withColumn("id", F.monotonically_increasing_id()))
+            for side in (probes, targets)
+        )
+        distance = F.levenshtein("probe", "target", edits).alias("distance")
+        return materialize(
+            _candidates(probes, targets, edits, crowd, work)
+            .join(probes.toDF("probe", "probe_id"), "probe_id")
+            .join(targets.toDF("target", "target_id"), "target_id")
+            .select("probe", "target", distance)
+            .where(F.col("distance") >= 0)
+        )
+
+
+def _candidates(
+    probes: DataFrame, targets: DataFrame, edits: int, crowd: int, work: Workspace
+) -> DataFrame:
+    """The distinct pairs of ``probe_id`` and ``target_id`` that share a bucket."""
+
+    def bucketed(strings: DataFrame, slack: int) -> DataFrame:
+        cores = strings.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, strings.count() // _STRINGS_PER_TASK)
+        return work.keep(_into_buckets(strings.repartition(tasks, "id"), edits, slack))
+
     probes, targets = (
-        side.toDF("text").repartition(tasks).selectExpr("text", "0L AS bucket", "text AS ignored")
-        for side in (probes, targets)
+        side.selectExpr("id", "0L AS bucket", "text AS ignored") for side in (probes, targets)
     )
     found = []
     while True:
-        probes = _into_buckets(probes, edits, slack=1)
-        targets = _into_buckets(targets, edits, slack=0)
-        crowded = _crowded(targets.where(F.length("ignored") > edits), crowd)
+        probes, targets = bucketed(probes, slack=1), bucketed(targets, slack=0)
+        crowded = work.keep(_crowded(targets.where(F.length("ignored") > edits), crowd))
         if not crowded.isEmpty():
-            crowded = _crowded(probes.join(crowded, "bucket", "left_semi"), crowd)
+            crowded = work.keep(_crowded(probes.join(crowded, "bucket", "left_semi"), crowd))
         if crowded.isEmpty():
-            return reduce(DataFrame.unionByName, found, _compare(probes, targets, edits))
-        found.append(_compare(probes, targets.join(crowded, "bucket", "left_anti"), edits))
-        probes, targets = (
-            materialize(side.join(crowded, "bucket", "left_semi")) for side in (probes, targets)
-        )
+            return reduce(DataFrame.union, found, _meetings(probes, targets)).distinct()
+        found.append(_meetings(probes, targets.join(crowded, "bucket", "left_anti")))
+        probes, targets = (side.join(crowded, "bucket", "left_semi") for side in (probes, targets))
 
 
 def _into_buckets(strings: DataFrame, edits: int, slack: int) -> DataFrame:
@@ -83,7 +105,7 @@ def _into_buckets(strings: DataFrame, edits: int, slack: int) -> DataFrame:
         .withColumns(offsets)
         .where((target_length >= 0) & F.expr("i_begin <= i_end AND j_begin <= j_end"))
         .select(
-            "text",
+            "id",
             F.xxhash64("bucket", target_length, i, j, *kept).alias("bucket"),
             F.concat(part("i_begin", "i_end"), part("j_begin", "j_end")).alias("ignored"),
         )
@@ -91,15 +113,12 @@ def _into_buckets(strings: DataFrame, edits: int, slack: int) -> DataFrame:
 
 
 def _crowded(side: DataFrame, crowd: int) -> DataFrame:
-    return materialize(side.groupBy("bucket").count().where(F.col("count") > crowd))
+    return side.groupBy("bucket").count().where(F.col("count") > crowd)
 
 
-def _compare(probes: DataFrame, targets: DataFrame, edits: int) -> DataFrame:
-    distance = F.levenshtein("probe", "target", edits).alias("distance")
-    # Spark sizes both sides as they were before bucketing, and would broadcast far too much.
+def _meetings(probes: DataFrame, targets: DataFrame) -> DataFrame:
     return (
-        probes.selectExpr("bucket", "text AS probe")
-        .join(targets.selectExpr("bucket", "text AS target").hint("merge"), "bucket")
-        .select("probe", "target", distance)
-        .where(F.col("distance") >= 0)
+        probes.selectExpr("bucket", "id AS probe_id")
+        .join(targets.selectExpr("bucket", "id AS target_id"), "bucket")
+        .drop("bucket")
     )

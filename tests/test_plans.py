@@ -1,16 +1,22 @@
 """Properties of the physical plans that the speed on large logs depends on."""
 
 import re
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from hitledger.jobs.deliveries import load_new_deliveries, stored_files
 from hitledger.models.not_found import predict_not_found
+from hitledger.models.recommend import PageRecommender
+from hitledger.operators.abuse import probing_host_groups
 from hitledger.operators.sessions import host_sessions
+from hitledger.operators.site_graph import page_communities
 from hitledger.plans.catalog import QUERIES
 from hitledger.settings import overridden
 from hitledger.sources.scratch import materialize
-from hitledger.sources.tables import read_history
+from hitledger.sources.tables import read_history, read_table
 from tests.tables import NOON
 
 ONE_PASS_REPORTS = [name for name, query in QUERIES.items() if query.topic == "reports"]
@@ -82,3 +88,65 @@ def test_spark_can_split_a_hot_join_key(spark, data_dirs, operator, hot_values):
         result = operator(materialize(history.withColumns(skew).repartition(8)))
         result.toArrow()
     assert "skew=true" in result._jdf.queryExecution().simpleString()
+
+
+def final_plans(spark, run):
+    """The plans, as adaptive execution left them, of a result and of all tables written for it."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(rows):
+        execution = rows._jdf.queryExecution()
+        execution.toRdd().count()
+        plans.append(execution.simpleString())
+
+    def recording(writer, *arguments, **options):
+        record(writer._df)
+        write(writer, *arguments, **options)
+
+    settings = LARGE_CLUSTER | {"spark.sql.shuffle.partitions": "16"}
+    settings |= {key: "4k" for key in LARGE_CLUSTER if key.startswith("spark.sql.adaptive")}
+    with overridden(spark, settings), mock.patch.object(DataFrameWriter, "parquet", recording):
+        record(run())
+    return "\n".join(plans)
+
+
+def split_join_keys(plans):
+    return set(re.findall(r"Join\(skew=true\) \[(\w+)", plans))
+
+
+def made_up_requests(spark, count, host, endpoint, status):
+    return spark.range(0, count, 1, 4).selectExpr(
+        "id AS request_id",
+        f"({host}) || '.example' AS host",
+        f"{endpoint} AS endpoint",
+        f"{status} AS status",
+        "TIMESTAMP_NTZ'2024-01-01' AS time",
+    )
+
+
+def test_a_hub_page_and_its_giant_community_are_split(spark):
+    views = made_up_requests(spark, 20_000, "id DIV 2", "if(id % 2 = 0, '/', id || '/')", 200)
+    assert {"src", "group"} <= split_join_keys(final_plans(spark, lambda: page_communities(views)))
+
+
+def test_an_endpoint_that_all_scanners_probe_is_split(spark):
+    probes = made_up_requests(spark, 30_000, "id DIV 5", "if(id % 5 = 0, '/env', '/' || id)", 404)
+    assert "group" in split_join_keys(final_plans(spark, lambda: probing_host_groups(probes)))
+
+
+def test_the_lines_of_a_file_that_was_never_rotated_are_split(spark, data_dirs, store):
+    lines = read_table(spark, data_dirs["sf0.01"], "access_log").repartition(4)
+    lines = materialize(lines.withColumn("file_id", F.expr("if(line_id % 3 = 0, 1, file_id)")))
+    files = read_table(spark, data_dirs["sf0.01"], "log_files").where("file_id < 5")
+
+    def load():
+        load_new_deliveries(store, files, lines)
+        return stored_files(store)
+
+    assert "file_id" in split_join_keys(final_plans(spark, load))
+
+
+def test_hosts_meet_the_leading_pages_of_a_chart_under_a_salt(spark):
+    views = made_up_requests(spark, 1000, "id", "id % 9 || '/'", 200)
+    plans = final_plans(spark, lambda: PageRecommender(views, NOON).recommendations())
+    assert re.search(r"Join.*\[scope#\w+, rank#\w+, salt#\w+\]", plans)
