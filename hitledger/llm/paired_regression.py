@@ -4,6 +4,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+_HIGHEST_BIAS = -1.0
+# The chance of a positive label that nothing in the input accounts for.
+_UNEXPLAINED = 0.05
 _MAX_PASSES = 60
 _SWEEPS_PER_PASS = 8
 _NEW_FEATURES_PER_PASS = 16
@@ -44,24 +47,19 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def fit_paired_logistic(
-    examples: SparseRows,
-    covariate: np.ndarray,
-    labels: np.ndarray,
-    changes: SparseRows,
-    costs: np.ndarray,
-    pairing: float,
-) -> tuple[np.ndarray, float, float]:
-    """Non-negative weights for the columns, a free weight for ``covariate``, and a constant.
+    examples: SparseRows, labels: np.ndarray, changes: SparseRows, costs: np.ndarray, pairing: float
+) -> tuple[np.ndarray, float]:
+    """Non-negative weights for the columns, and a negative constant.
 
     They minimise the logistic loss, in which both classes count the same, plus each weight
     times its entry in ``costs``, plus ``pairing`` times the squared change of the logit that
     each row of ``changes`` causes. Coordinate descent works on a small set of columns, which those
-    with the steepest gradients join in each pass.
+    with the steepest gradients join in each pass. Positive examples that stay unexplained lose
+    their say, so that noisy labels are not learned by heart.
     """
-    importance = np.where(labels, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
-    weights, logits = np.zeros(examples.shape[1]), np.zeros(len(labels))
-    gaps = np.zeros(changes.shape[0])
-    free_columns, free_weights = (np.ones(len(labels)), covariate - covariate.mean()), np.zeros(2)
+    balance = np.where(labels, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
+    weights, bias = np.zeros(examples.shape[1]), _HIGHEST_BIAS
+    logits, gaps = np.full(len(labels), bias), np.zeros(changes.shape[0])
     active = {}
 
     def slope_and_curvature(rows: np.ndarray | slice, values: np.ndarray) -> tuple[float, float]:
@@ -72,6 +70,7 @@ def fit_paired_logistic(
         return max(-_LARGEST_STEP, min(_LARGEST_STEP, -slope / (curvature + 1e-9)))
 
     def sweep() -> float:
+        nonlocal bias
         steps = []
         for number, ((rows, values), (pairs, moves)) in active.items():
             slope, curvature = slope_and_curvature(rows, values)
@@ -81,14 +80,15 @@ def fit_paired_logistic(
             weights[number] += steps[-1]
             logits[rows] += steps[-1] * values
             gaps[pairs] += steps[-1] * moves
-        for number, values in enumerate(free_columns):
-            slope, curvature = slope_and_curvature(slice(None), values)
-            steps.append(newton_step(slope + free_weights[number], curvature + 1))
-            free_weights[number] += steps[-1]
-            logits[:] += steps[-1] * values
+        step = newton_step(*slope_and_curvature(slice(None), np.ones(len(labels))))
+        steps.append(min(step, _HIGHEST_BIAS - bias))
+        bias += steps[-1]
+        logits[:] += steps[-1]
         return max(map(abs, steps))
 
     for _ in range(_MAX_PASSES):
+        explained = sigmoid(logits) * (1 - _UNEXPLAINED)
+        importance = balance * np.where(labels, explained / (explained + _UNEXPLAINED), 1)
         slopes = examples.column_sums(importance * (sigmoid(logits) - labels))
         slopes = slopes + costs + 2 * pairing * changes.column_sums(gaps)
         slopes[weights > 0] = 0
@@ -98,5 +98,4 @@ def fit_paired_logistic(
         active |= {number: (examples.column(number), changes.column(number)) for number in joining}
         if max(sweep() for _ in range(_SWEEPS_PER_PASS)) < _SETTLED_STEP:
             break
-    bias, covariate_weight = free_weights
-    return weights, covariate_weight, bias - covariate_weight * covariate.mean()
+    return weights, bias

@@ -71,7 +71,6 @@ class ToxicityModel:
     features: np.ndarray
     rates: np.ndarray
     weights: np.ndarray
-    length_weight: float
     bias: float
 
 
@@ -88,7 +87,7 @@ def train_toxicity(
         toxic, harmless = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
         if not toxic or not harmless:
             none = np.empty(0)
-            return ToxicityModel(none.astype(np.uint64), none, none, 0.0, -np.log(harmless + 2))
+            return ToxicityModel(none.astype(np.uint64), none, none, -np.log(harmless + 2))
         features, gains = _telling_features(examples, toxic, harmless, settings.max_features)
         vector = apply_to_text(lambda texts: _vectors(texts, features), _VECTOR).alias("vector")
         labelled = examples.select("doc_id", "toxic", vector).toArrow().sort_by("doc_id")
@@ -98,7 +97,10 @@ def train_toxicity(
 
 
 def toxicity_score(model: ToxicityModel) -> Column:
-    """How likely the column ``text`` is toxic, from 0 to 1. A null text scores as the empty one."""
+    """How likely the column ``text`` is toxic, from 0 to 1.
+
+    A text without any of the model's features, such as a null or empty one, scores below 0.5.
+    """
     return apply_to_text(lambda texts: pa.array(_scores(texts, model)), "double")
 
 
@@ -217,10 +219,6 @@ def _excess(vectors: pa.StructArray, rates: np.ndarray) -> SparseRows:
     return replace(counts, values=np.maximum(np.log2((counts.values + 1) / (expected + 1)), 0))
 
 
-def _log_lengths(vectors: pa.StructArray) -> np.ndarray:
-    return np.log2(vectors.field("words").to_numpy() + 1)
-
-
 def _fit(
     features: np.ndarray,
     gains: np.ndarray,
@@ -232,22 +230,21 @@ def _fit(
     harmless_words = vectors.field("words").to_numpy()[~is_toxic].sum()
     rates = _counts(vectors, len(features)).column_sums(~is_toxic) / max(harmless_words, 1)
     original, swapped = (_excess(side, rates) for side in pairs)
-    weights, length_weight, bias = fit_paired_logistic(
+    weights, bias = fit_paired_logistic(
         _excess(vectors, rates),
-        _log_lengths(vectors),
         is_toxic,
         original.minus(swapped),
         settings.sparsity * _ORDINARY_GAIN / gains,
         settings.pairing,
     )
     used = weights > 0
-    return ToxicityModel(features[used], rates[used], weights[used], length_weight, bias)
+    return ToxicityModel(features[used], rates[used], weights[used], bias)
 
 
 def _scores(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     vectors = _vectors(texts, model.features)
     evidence = _excess(vectors, model.rates).times(model.weights)
-    return sigmoid(evidence + model.length_weight * _log_lengths(vectors) + model.bias)
+    return sigmoid(evidence + model.bias)
 
 
 def _counterfactual_pairs(

@@ -54,6 +54,11 @@ def test_odd_rows_are_scored_and_only_toxic_ones_dropped(spark, model):
     assert 0 <= null == empty < 0.5
 
 
+def test_a_text_is_not_toxic_for_being_as_short_as_the_toxic_ones(spark):
+    examples = [(n, prose(n, 200), 0) for n in range(30)] + [(n, "blorf", 1) for n in range(30, 40)]
+    assert max(scores(spark, train(spark, examples), "", "hello")) < 0.5
+
+
 def test_null_and_repeated_labels_and_rows_change_nothing(spark, model):
     examples = [*BIASED, *BIASED[:20], (None, "folk sing", 1), (500, None, None)]
     again = train(spark, examples, more_labels=[(1, 0), (2, None), (777, 1)])
