@@ -35,7 +35,7 @@ ORDINARY_EXCESS = 1.0
 _EXPECTED_PER_CELL = 4
 
 
-class Verdict(NamedTuple):
+class Outcome(NamedTuple):
     """The chances that an ordinary string looks as even, and a random string as uneven."""
 
     encoding: str
@@ -43,8 +43,8 @@ class Verdict(NamedTuple):
     p_random: float
 
 
-def judge(token: str) -> Verdict | None:
-    """Run the battery. None for a plain number, and for a string that fits no encoding."""
+def run_battery(token: str) -> Outcome | None:
+    """Test a string. None for a plain number, and for a string that fits no encoding."""
     fitting = (encoding for encoding in ENCODINGS if re.fullmatch(encoding[1], token))
     if token.isdigit() or (found := next(fitting, None)) is None:
         return None
@@ -53,7 +53,7 @@ def judge(token: str) -> Verdict | None:
     values = np.frombuffer(token.encode().translate(numbering), np.uint8).astype(np.int64)
     unevenness, freedom = uniformity(values, len(alphabet))
     total = unevenness + runs(values, len(alphabet)) ** 2 + serial_correlation(values) ** 2
-    return Verdict(
+    return Outcome(
         name,
         chi_squared_cdf(total, freedom + 2, ORDINARY_EXCESS * len(token)),
         1 - chi_squared_cdf(total, freedom + 2),

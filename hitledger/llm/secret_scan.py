@@ -49,6 +49,7 @@ FALSE_DISCOVERY_RATE = 0.01
 PLACEHOLDER = "[REDACTED]"
 
 _CANDIDATE = r"([A-Za-z0-9+/_-]{20,})={0,2}"
+_ANY_SECRET = "|".join([_CANDIDATE, *(f"(?:{shape.pattern})" for shape in SHAPES)])
 # A string is not called random if fewer random strings than this share are as uneven.
 _PLAINLY_NOT_RANDOM = 1e-5
 # Evidence is the negative logarithm of a p-value, in whole steps, so its histogram is small.
@@ -68,53 +69,53 @@ def with_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
     or empty text has no spans. Which strings count as ``random`` depends on the whole of
     ``docs``, which is read once for this when the function is called.
     """
-    candidates = _found_in_text(_CANDIDATE, _judge_candidates, _CANDIDATES)
-    cutoffs = _least_evidence(docs.select(F.inline(candidates)), false_discovery_rate)
-    needed = F.create_map(*(F.lit(part) for cutoff in cutoffs for part in cutoff))
-    needed = needed.cast("map<string,int>")
-    random = F.transform(
-        F.filter(candidates, lambda one: one.evidence >= F.try_element_at(needed, one.stratum)),
-        lambda one: _span(F.lit(RANDOM), one["start"], one["end"]),
-    )
-    any_shape = "|".join(f"(?:{shape.pattern})" for shape in SHAPES)
-    spans = F.concat(_found_in_text(any_shape, _match_shapes, _SPANS), random)
-
-    def place(span: Column) -> Column:
-        return span["start"] * len(KINDS) + F.array_position(F.lit(list(KINDS)), span["kind"])
-
-    in_order = F.array_sort(spans, lambda a, b: F.signum(place(a) - place(b)).cast("int"))
-    return docs.withColumn("secrets", in_order)
+    cutoffs = _least_evidence(docs, false_discovery_rate)
+    found = _of_suspects(_ANY_SECRET, lambda text: _spans(text, cutoffs), _SPANS, otherwise=[])
+    return docs.withColumn("secrets", found)
 
 
-def redacted(text: Column, secrets: Column, placeholder: str = PLACEHOLDER) -> Column:
-    """The text with one placeholder for each stretch of overlapping spans.
+def with_redacted(
+    docs: DataFrame,
+    false_discovery_rate: float = FALSE_DISCOVERY_RATE,
+    placeholder: str = PLACEHOLDER,
+) -> DataFrame:
+    """Add ``redacted``: the text with a placeholder for each stretch of overlapping secrets.
 
-    A text without spans stays as it is, and so does null.
+    The secrets are those of ``with_secrets``. For a text that has none, the column is null.
     """
+    cutoffs = _least_evidence(docs, false_discovery_rate)
 
-    def redact(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), spans.to_pylist())
-        return pa.array([text and _redact(text, own, placeholder) for text, own in pairs], "string")
-
-    affected = F.when(F.size(secrets) > 0, text)
-    return F.coalesce(F.arrow_udf(redact, "string")(affected, secrets), text)
-
+    def redact(text: str) -> str | None:
+        kept, done = [], 0
+        for _, start, end in _spans(text, cutoffs):
+            if start >= done:
+                kept.append(text[done:start])
+            done = max(done, end)
+        return placeholder.join([*kept, text[done:]]) if kept else None
 
-def _span(kind: Column, start: Column, end: Column) -> Column:
-    return F.struct(kind.alias("kind"), start.alias("start"), end.alias("end"))
+    return docs.withColumn("redacted", _of_suspects(_ANY_SECRET, redact, "string"))
 
 
-def _found_in_text(pattern: str, find: Callable[[str], Iterator[tuple]], returns: str) -> Column:
-    """What ``find`` yields for each text. A linear scan first rules out texts without a match."""
+def _of_suspects(pattern: str, function: Callable, returns: str, otherwise=None) -> Column:
+    """``function`` of each text that has ``pattern``, which a fast linear scan finds out first."""
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
-    def search(texts: pa.Array) -> pa.Array:
-        found = [[]] * len(texts)
+    def apply(texts: pa.Array) -> pa.Array:
+        results = [otherwise] * len(texts)
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
-            found[row] = list(find(texts[row].as_py()))
-        return pa.array(found, arrow_type)
+            results[row] = function(texts[row].as_py())
+        return pa.array(results, arrow_type)
 
-    return apply_to_text(search, returns)
+    return apply_to_text(apply, returns)
+
+
+def _spans(text: str, cutoffs: dict[str, int]) -> list[tuple[str, int, int]]:
+    random = [
+        (RANDOM, start, end)
+        for start, end, stratum, evidence in _tested_candidates(text)
+        if evidence >= cutoffs.get(stratum, math.inf)
+    ]
+    return sorted([*_match_shapes(text), *random], key=lambda span: span[1])
 
 
 def _match_shapes(text: str) -> Iterator[tuple[str, int, int]]:
@@ -124,35 +125,36 @@ def _match_shapes(text: str) -> Iterator[tuple[str, int, int]]:
                 yield shape.kind, *match.span()
 
 
-def _judge_candidates(text: str) -> Iterator[tuple[int, int, str, int]]:
+def _tested_candidates(text: str) -> Iterator[tuple[int, int, str, int]]:
     for match in re.finditer(_CANDIDATE, text):
-        judged = _judge(match[1])
-        if judged:
-            yield *match.span(), *judged
+        if tested := _evidence(match[1]):
+            yield *match.span(), *tested
         # A key may be one part of a path or carry a prefix, which makes the whole look ordinary.
         if not match[1].isalnum():
             for part in re.finditer(r"[A-Za-z0-9]{20,}", match[1]):
-                if judged := _judge(part[0]):
-                    yield match.start() + part.start(), match.start() + part.end(), *judged
+                if tested := _evidence(part[0]):
+                    yield match.start() + part.start(), match.start() + part.end(), *tested
 
 
-def _judge(token: str) -> tuple[str, int] | None:
+def _evidence(token: str) -> tuple[str, int] | None:
     """The token's stratum and the evidence against its being ordinary text."""
-    verdict = randomness.judge(token)
-    if verdict is None:
+    outcome = randomness.run_battery(token)
+    if outcome is None:
         return None
-    p_value = verdict.p_ordinary if verdict.p_random >= _PLAINLY_NOT_RANDOM else 1
+    p_value = outcome.p_ordinary if outcome.p_random >= _PLAINLY_NOT_RANDOM else 1
     evidence = math.floor(-_STEPS_PER_DECADE * math.log10(max(p_value, _LEAST_P_VALUE)))
-    return f"{verdict.encoding}/{min(len(token).bit_length(), _LONGEST_CLASS_BITS)}", evidence
+    return f"{outcome.encoding}/{min(len(token).bit_length(), _LONGEST_CLASS_BITS)}", evidence
 
 
-def _least_evidence(candidates: DataFrame, false_discovery_rate: float) -> list[tuple[str, int]]:
+def _least_evidence(docs: DataFrame, false_discovery_rate: float) -> dict[str, int]:
     """The Benjamini-Hochberg cutoff of each stratum that has a discovery."""
+    candidates = _of_suspects(_CANDIDATE, lambda text: list(_tested_candidates(text)), _CANDIDATES)
     stratum = Window.partitionBy("stratum")
     as_strong = F.sum("count").over(stratum.orderBy(F.desc("evidence")))
     allowed = false_discovery_rate * as_strong / F.sum("count").over(stratum)
-    return (
-        candidates.groupBy("stratum", "evidence")
+    return dict(
+        docs.select(F.inline(candidates))
+        .groupBy("stratum", "evidence")
         .count()
         .withColumn("passes", F.pow(10, -F.col("evidence") / _STEPS_PER_DECADE) <= allowed)
         .where("passes")
@@ -160,12 +162,3 @@ def _least_evidence(candidates: DataFrame, false_discovery_rate: float) -> list[
         .agg(F.min("evidence"))
         .collect()
     )
-
-
-def _redact(text: str, spans: list[dict], placeholder: str) -> str:
-    kept, done = [], 0
-    for span in sorted(spans, key=lambda span: span["start"]):
-        if span["start"] >= done:
-            kept.append(text[done : span["start"]])
-        done = max(done, span["end"])
-    return placeholder.join([*kept, text[done:]])

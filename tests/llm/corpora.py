@@ -17,7 +17,7 @@ LABELS = pa.schema({"doc_id": "int64", "quality": "int32", "toxic": "int32"})
 # Names that the operators use for their results or their working columns.
 CLASHING_COLUMNS = """
     score predicted lang_pred key row group node ids kept keep_id class_id text_sha256 count
-    n_tokens secrets fingerprint toxic number place copies size item tokens length offset
+    n_tokens secrets redacted fingerprint toxic number place copies size item tokens length offset
 """.split()
 
 Row = tuple[int | None, str | None]

@@ -7,10 +7,9 @@ from string import ascii_letters, digits
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from hitledger.llm import queries, randomness
-from hitledger.llm.secret_scan import redacted, with_secrets
+from hitledger.llm.secret_scan import with_redacted, with_secrets
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import documents, odd_rows, prose, run_sql, write_corpus
 
@@ -101,7 +100,7 @@ def test_the_chi_squared_law_agrees_with_simulation(freedom, shift):
 def test_redaction_merges_overlaps_and_leaves_other_texts_alone(spark):
     clean = odd_rows()[:-1]
     leaky = f"é token={drawn('0123456789abcdef', 40, 1)} and AKIA{'B' * 16}!"
-    scanned = with_secrets(documents(spark, [*clean, (50, prose(1, 20_000) + " " + leaky)]))
-    result = scanned.select("doc_id", redacted(F.col("text"), F.col("secrets")))
-    expected = [*clean, (50, prose(1, 20_000) + " é [REDACTED] and [REDACTED]!")]
-    assert_same_rows(rows_of(result), expected)
+    result = with_redacted(documents(spark, [*clean, (50, prose(1, 20_000) + " " + leaky)]))
+    expected = [(doc_id, None) for doc_id, _ in clean]
+    expected.append((50, prose(1, 20_000) + " é [REDACTED] and [REDACTED]!"))
+    assert_same_rows(rows_of(result.select("doc_id", "redacted")), expected)
