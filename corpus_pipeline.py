@@ -18,7 +18,7 @@ from hitledger.llm.corpus import DOCUMENT_COLUMNS, read_documents, read_labels
 from hitledger.llm.exact_dedup import drop_exact_copies
 from hitledger.llm.jaccard_join import drop_near_copies
 from hitledger.llm.queries import packing_plan
-from hitledger.llm.secret_scan import redacted, with_secrets
+from hitledger.llm.secret_scan import with_redacted
 from hitledger.llm.toxicity import drop_toxic, train_toxicity
 from hitledger.sources.scratch import Workspace, materialize
 
@@ -41,13 +41,11 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep every document, with a placeholder for each secret and ``n_chars`` to match."""
-    scanned = with_secrets(docs.select(*DOCUMENT_COLUMNS))
-    n_chars = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return (
-        scanned.withColumn("text", redacted(F.col("text"), F.col("secrets")))
-        .withColumn("n_chars", n_chars)
-        .drop("secrets")
-    )
+    changed = {
+        "text": F.coalesce("redacted", "text"),
+        "n_chars": F.coalesce(F.length("redacted"), "n_chars"),
+    }
+    return with_redacted(docs).withColumns(changed).select(*DOCUMENT_COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
