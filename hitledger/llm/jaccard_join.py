@@ -8,28 +8,35 @@
 4. There the pairs that survive are verified on their whole sets of shingles.
 
 Buckets and neighbourhoods of any size are divided into tiles, and no partner is given up to save
-work. Pairs are not shuffled: a tile reports one row per node. Counting the links within a group
-of different but similar texts still takes time in proportion to the number of those links.
+work. Pairs are not shuffled: a tile reports one row per node. Masses of near copies are not even
+compared. Jaccard distance obeys the triangle inequality, so all texts within half the allowed
+distance of their neighbourhood's centre are linked to each other, and those links are just
+counted. Only the texts farther out are compared with the rest, at a cost that grows with the
+product of the two numbers.
 """
 
 from collections.abc import Iterator
-from itertools import chain, islice, pairwise
+from itertools import islice, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitledger.graphs.grouping import connected_components
 from hitledger.llm import minhash, tiles
-from hitledger.llm.arrays import Ragged, run_starts
+from hitledger.llm.arrays import Ragged
 from hitledger.llm.corpus import keep_rows, text_sha256, whole_text
 from hitledger.llm.minhash import JoinSettings
-from hitledger.llm.tasks import map_texts, slices
+from hitledger.llm.tasks import map_texts
+from hitledger.operators.ranking import first_rows_per_group
 from hitledger.sources.scratch import Workspace, materialize
 
 # A row weighs on a tile as much as this many shingles, which bounds the rows of short texts.
 _ROW_WEIGHT = 256
+# A centre is voted by this many texts. A poor centre costs time, but changes no result.
+_VOTERS = 9
 
 Links = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
@@ -46,9 +53,11 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     """
     with Workspace() as work:
         nodes = work.keep(_nodes(docs, settings))
-        tiled = _texts_in_tiles(docs, nodes, settings, work)
+        small, large = _neighbourhood_texts(docs, nodes, settings, work)
+        large = work.keep(_with_core(large, settings, work))
         linked = work.keep(
-            tiled.mapInArrow(_link_counter(settings), "node bigint, root bigint, links bigint")
+            _links_in_tiles(tiles.tiled(small, large, _block_share(settings), work), settings)
+            .unionByName(_links_in_cores(large.where("in_core"), work))
             .groupBy("node")
             .agg(F.sum("links").alias("links"), F.collect_set("root").alias("roots"))
             .withColumn("root", F.array_min("roots"))
@@ -90,13 +99,15 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> D
     needed = minhash.least_matches(settings)
 
     def list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in map(_without_repeats, tiles.whole_tiles(batches)):
+        for rows in tiles.whole_tiles(batches):
             for left, right, similarity in _verified_links(rows, settings, needed):
                 ids = [rows["doc_id"].take(left), rows["doc_id"].take(right)]
                 yield pa.record_batch([*ids, similarity], ["a", "b", "similarity"])
 
     with Workspace() as work:
-        tiled = _texts_in_tiles(docs, work.keep(_nodes(docs, settings)), settings, work)
+        small, large = _neighbourhood_texts(docs, work.keep(_nodes(docs, settings)), settings, work)
+        large = large.withColumn("in_core", F.lit(False))
+        tiled = tiles.tiled(small, large, _block_share(settings), work)
         pairs = tiled.mapInArrow(list_pairs, "a bigint, b bigint, similarity double")
         ids = F.sort_array(F.array("a", "b"))
         return materialize(
@@ -145,10 +156,16 @@ def _nodes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
 def _plausible_groups(nodes: DataFrame, settings: JoinSettings, work: Workspace) -> DataFrame:
     """Each ``node`` with the least node, ``root``, of each group that pruning leaves it in.
 
-    A group holds the nodes of one tile of a bucket that surviving pairs connect.
+    A group holds the nodes of one tile of a bucket that surviving pairs connect. In a large
+    bucket, the nodes that survive beside its least node are one more group, its core.
     """
     needed = minhash.least_matches(settings)
 
+    def survive(left: pa.Array, right: pa.Array) -> pa.Array:
+        rows = np.arange(len(left))
+        both = minhash.Signatures(pa.concat_arrays([left, right]), needed)
+        return pa.array(np.isin(rows, both.prune(rows, rows + len(rows))[0]))
+
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in tiles.whole_tiles(batches):
             signatures = minhash.Signatures(rows["signature"], needed)
@@ -159,16 +176,27 @@ def _plausible_groups(nodes: DataFrame, settings: JoinSettings, work: Workspace)
             yield pa.record_batch({"node": rows["node"].take(kept), "root": forest.roots(kept)})
 
     placed = nodes.select("node", F.explode("buckets").alias("group"))
-    blocks = F.ceil(F.col("count") / settings.block_rows).alias("blocks")
-    shared = work.keep(placed.groupBy("group").count().where("count > 1").select("group", blocks))
-    candidates = (
-        placed.join(shared, "group")
+    signatures = nodes.select("node", "signature")
+    sizes = placed.groupBy("group").agg(F.count("*").alias("size"), F.min("node").alias("root"))
+    shared, is_large = work.keep(sizes.where("size > 1")), F.col("size") > settings.block_rows
+    small = (
+        placed.join(shared.where(~is_large), "group", "left_semi")
         .groupBy("node")
-        .agg(F.collect_list(F.struct("group", "blocks")).alias("places"))
-        .join(nodes.select("node", "signature"), "node")
-        .select("node", "signature", F.inline("places"))
+        .agg(F.collect_list("group").alias("groups"))
+        .join(signatures, "node")
+        .select(F.explode("groups").alias("group"), "node", "signature")
+    )
+    roots = work.keep(shared.where(is_large).join(signatures.toDF("root", "of_root"), "root"))
+    in_core = F.arrow_udf(survive, "boolean")("signature", "of_root").alias("in_core")
+    large = work.keep(
+        placed.join(roots, "group").join(signatures, "node").select(*small.columns, "root", in_core)
+    )
+    return (
+        tiles.tiled(small, large, F.lit(1 / settings.block_rows), work)
+        .mapInArrow(prune, "node bigint, root bigint")
+        .union(large.where("in_core").select("node", "root"))
+        .distinct()
     )
-    return tiles.tiled(candidates).mapInArrow(prune, "node bigint, root bigint").distinct()
 
 
 def _neighbourhoods(plausible: DataFrame, work: Workspace) -> DataFrame:
@@ -186,34 +214,66 @@ def _neighbourhoods(plausible: DataFrame, work: Workspace) -> DataFrame:
     )
 
 
-def _texts_in_tiles(
+def _block_share(settings: JoinSettings) -> Column:
+    return (F.col("shingles") + _ROW_WEIGHT) / settings.block_shingles
+
+
+def _neighbourhood_texts(
     docs: DataFrame, nodes: DataFrame, settings: JoinSettings, work: Workspace
-) -> DataFrame:
-    """The texts of all nodes that have a plausible partner, tiled by neighbourhood."""
+) -> tuple[DataFrame, DataFrame]:
+    """The nodes and texts of the neighbourhoods that fit into one block, and of the larger ones.
+
+    Each row has its neighbourhood as ``group``, and the node's ``earlier`` neighbourhoods.
+    """
     plausible = work.keep(_plausible_groups(nodes, settings, work))
+    wanted = _neighbourhoods(plausible, work).join(nodes, "node")
+    wanted = work.keep(wanted.drop("buckets").withColumnRenamed("text_sha256", "digest"))
     members = work.keep(
-        _neighbourhoods(plausible, work)
-        .join(nodes.drop("buckets"), "node")
-        .select("*", F.posexplode("neighbourhoods").alias("place", "group"))
-        .withColumn("earlier", F.slice("neighbourhoods", 1, F.col("place")))
-        .drop("neighbourhoods", "place")
-    )
-    by_weight = F.ceil(F.sum(F.col("shingles") + _ROW_WEIGHT) / settings.block_shingles)
-    sizes = members.groupBy("group").agg(F.least(by_weight, F.count("*")).alias("blocks"))
-    wanted = members.join(work.keep(sizes), "group").withColumnRenamed("text_sha256", "digest")
-    return tiles.tiled(
         _texts(docs)
         .join(wanted, F.expr("doc_id <=> first_id AND text_sha256 <=> digest"))
-        .select("group", "blocks", "node", "doc_id", "copies", "earlier", "signature", "text")
+        .dropDuplicates(["node"])
+        .select("*", F.posexplode("neighbourhoods").alias("place", "group"))
+        .withColumn("earlier", F.slice("neighbourhoods", 1, F.col("place")))
+        .select("group", "node", "doc_id", "copies", "shingles", "earlier", "signature", "text")
     )
+    sizes = members.groupBy("group").agg(F.sum(_block_share(settings)).alias("blocks"))
+    large = work.keep(sizes.where("blocks > 1"))
+    return members.join(large, "group", "left_anti"), members.join(large, "group", "left_semi")
 
 
-def _without_repeats(rows: pa.RecordBatch) -> pa.RecordBatch:
-    """A row that is repeated in the input fetches its text more than once."""
-    bounds = tiles.tile_bounds(rows)
-    nodes = Ragged(rows["node"].to_numpy(), bounds)
-    firsts = run_starts(nodes.rows, nodes.values)
-    return rows if len(firsts) == len(rows) else rows.take(firsts)
+def _with_core(members: DataFrame, settings: JoinSettings, work: Workspace) -> DataFrame:
+    """Add ``in_core``: whether a text is within half the allowed distance of its group's centre.
+
+    The centre holds the shingles that most of a few members have. A node can be in the core of
+    its first neighbourhood only, so that no link is counted twice.
+    """
+    size = settings.shingle_words
+
+    def vote(panels: pa.Array) -> pa.Array:
+        centres = []
+        for texts in panels:
+            sets = [np.unique(one) for one in minhash.shingle_sets(texts.values, size)]
+            shingles, votes = np.unique(np.concatenate(sets), return_counts=True)
+            centres.append(shingles[2 * votes > len(sets)].tobytes())
+        return pa.array(centres, pa.binary())
+
+    def closeness(texts: pa.Array, centres: pa.Array) -> pa.Array:
+        found = []
+        for shingles, stored in zip(minhash.shingle_sets(texts, size), centres):
+            own, centre = pd.unique(shingles), np.frombuffer(stored.as_buffer(), np.uint64)
+            union = len(pd.unique(np.concatenate([own, centre])))
+            found.append((len(own) + len(centre) - union) / union)
+        return pa.array(found)
+
+    centres = (
+        first_rows_per_group(members, ["group"], [F.xxhash64("node")], _VOTERS)
+        .groupBy("group")
+        .agg(F.collect_list("text").alias("panel"))
+        .select("group", F.arrow_udf(vote, "binary")("panel").alias("centre"))
+    )
+    is_close = F.arrow_udf(closeness, "double")("text", "centre") > (1 + settings.threshold) / 2
+    in_core = (is_close & (F.size("earlier") == 0)).alias("in_core")
+    return members.join(work.keep(centres), "group").select(*members.columns, in_core)
 
 
 def _verified_links(rows: pa.RecordBatch, settings: JoinSettings, needed: list[int]) -> Links:
@@ -224,10 +284,7 @@ def _verified_links(rows: pa.RecordBatch, settings: JoinSettings, needed: list[i
     signatures = minhash.Signatures(rows["signature"], needed)
     firsts, counts = tiles.partner_ranges(rows)
     earlier = Ragged.from_arrow(rows["earlier"])
-    texts = rows["text"]
-    sets = chain.from_iterable(
-        minhash.shingles(texts[some], settings.shingle_words) for some in slices(texts)
-    )
+    sets = minhash.shingle_sets(rows["text"], settings.shingle_words)
     for start, stop in pairwise(tiles.tile_bounds(rows)):
         own = list(islice(sets, stop - start))
         overlaps = minhash.Overlaps(Ragged.from_lengths(np.concatenate(own), list(map(len, own))))
@@ -243,12 +300,12 @@ def _verified_links(rows: pa.RecordBatch, settings: JoinSettings, needed: list[i
             yield left[linked] + start, right[linked] + start, similarity[linked]
 
 
-def _link_counter(settings: JoinSettings):
-    """A task that reports each linked node of a tile: its links, and its root in that tile."""
+def _links_in_tiles(tiled: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each linked ``node`` of each tile, with its ``links`` there and their least ``root``."""
     needed = minhash.least_matches(settings)
 
     def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in map(_without_repeats, tiles.whole_tiles(batches)):
+        for rows in tiles.whole_tiles(batches):
             nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
             forest, links = tiles.Forest(nodes), np.zeros(len(rows), np.int64)
             for left, right, _ in _verified_links(rows, settings, needed):
@@ -259,4 +316,11 @@ def _link_counter(settings: JoinSettings):
             columns = [nodes[kept], forest.roots(kept), links[kept]]
             yield pa.record_batch(columns, ["node", "root", "links"])
 
-    return count_links
+    return tiled.mapInArrow(count_links, "node bigint, root bigint, links bigint")
+
+
+def _links_in_cores(cores: DataFrame, work: Workspace) -> DataFrame:
+    """Like ``_links_in_tiles``: each node of a core is linked to all the others."""
+    totals = cores.groupBy("group").agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
+    members = cores.join(work.keep(totals), "group")
+    return members.selectExpr("node", "root", "rows - copies AS links")

@@ -1,6 +1,7 @@
 """Word shingles, their MinHash values, and the two tests that a pair of texts must pass."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from hitledger.llm.arrays import GOLDEN, Ragged, hash_strings, mix, numbered_words
+from hitledger.llm.tasks import slices
 from hitledger.llm.tiles import Pairs
 
 # MinHash values are compared so many at a time. A signature keeps one byte of each.
@@ -69,6 +71,12 @@ def shingles(texts: pa.Array, size: int) -> Ragged:
     return starts.holding(mix(runs[starts.values]))
 
 
+def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """The shingles of one text after the other, for more texts than fit into one slice."""
+    for some in slices(texts):
+        yield from shingles(texts[some], size)
+
+
 def sketch(sets: Ragged, settings: JoinSettings) -> tuple[np.ndarray, np.ndarray]:
     """For each non-empty set, a row of signature bytes and a row of bucket keys, one per band."""
     seeds = mix(np.arange(1, settings.steps * STEP + 1, dtype=np.uint64) * GOLDEN)

@@ -3,6 +3,9 @@
 A group is divided into blocks, and each pair of blocks is a tile. Every two rows of the group
 meet in exactly one tile, and a large group's tiles are spread over the cluster. Pairs exist only
 as arrays of row numbers inside a task, a bounded number at a time.
+
+Rows that are known to match each other form a group's core. Two rows of the core never meet, so
+a huge group of very similar rows costs no more than its size.
 """
 
 from collections.abc import Iterator
@@ -10,10 +13,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitledger.llm.arrays import Ragged, run_starts
+from hitledger.sources.scratch import Workspace
 
 _TILE = ("group", "low_block", "high_block")
 _PAIRS_AT_ONCE = 65_536
@@ -21,14 +25,35 @@ _PAIRS_AT_ONCE = 65_536
 Pairs = tuple[np.ndarray, np.ndarray]
 
 
-def tiled(rows: DataFrame) -> DataFrame:
-    """Send each ``node`` to all tiles of its block, for a ``group`` of so many ``blocks``."""
+def tiled(small: DataFrame, large: DataFrame, share: Column, work: Workspace) -> DataFrame:
+    """Send each ``node`` of a ``group`` to its tiles, sorted as ``whole_tiles`` needs them.
+
+    A group in ``small`` is one tile. The rows of ``large``, which is read twice, also have
+    ``in_core``, and each takes up its ``share`` of a block.
+    """
+
+    def blocks(wanted: Column) -> Column:
+        return F.least(F.ceil(F.sum(F.when(wanted, share))), F.count_if(wanted))
+
+    in_core, outer, core = F.col("in_core"), F.col("outer_blocks"), F.col("core_blocks")
+    sizes = large.groupBy("group").agg(
+        blocks(~in_core).alias("outer_blocks"), blocks(in_core).alias("core_blocks")
+    )
+    draw = F.xxhash64("node")
+    block = F.when(in_core, outer + F.pmod(draw, core)).otherwise(F.pmod(draw, outer))
+    divided = (
+        large.join(work.keep(sizes.where(outer > 0)), "group")
+        .withColumn("block", block)
+        .withColumn("partners", F.when(in_core, outer).otherwise(outer + core))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+        .select(*small.columns, "block", "other")
+    )
     sides = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
     return (
-        rows.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        small.withColumns({"block": F.lit(0), "other": F.lit(0)})
+        .union(divided)
         .withColumns(sides)
-        .drop("blocks", "other")
+        .drop("other")
         .repartition(*_TILE)
         .sortWithinPartitions(*_TILE, "block", "node")
     )

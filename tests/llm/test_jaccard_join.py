@@ -1,11 +1,12 @@
 import random
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from hitledger.llm import minhash, queries
+from hitledger.llm import minhash, queries, tiles
 from hitledger.llm.jaccard_join import drop_near_copies, similar_pairs, similarity_classes
 from hitledger.llm.minhash import JoinSettings
 from tests.compare import assert_same_rows, rows_of
@@ -64,6 +65,23 @@ def test_groups_that_span_many_tiles_lose_and_double_no_link(spark):
     assert_same_rows(found, plain_classes(families()))
 
 
+def test_a_mass_of_near_copies_is_linked_without_being_compared(spark):
+    words = prose(20, 300).split()
+    mass = [" ".join([*words[:place], "new", *words[place + 1 :]]) for place in range(300)]
+    strays = [" ".join(words[:length]) for length in (235, 245, 250, 260)]
+    rows, tiled_rows, tile = list(enumerate(mass + strays + mass[:9])), [], tiles.tiled
+
+    def counting(*arguments):
+        tiled_rows.append((result := tile(*arguments)).count())
+        return result
+
+    with mock.patch.object(tiles, "tiled", counting):
+        result = similarity_classes(documents(spark, rows), JoinSettings(**SMALL_TILES))
+    assert_same_rows(rows_of(result.select("doc_id", "class_id", "n_links")), plain_classes(rows))
+    in_buckets, in_neighbourhoods = tiled_rows
+    assert in_buckets < JoinSettings().bands * len(rows) and in_neighbourhoods < 2 * len(rows)
+
+
 def test_pairs_have_their_exact_similarity_under_other_settings(spark):
     rows = sorted({text: (doc_id, text) for doc_id, text in reversed(families())}.values())
     settings = JoinSettings(threshold=0.6, shingle_words=3, **SMALL_TILES)
