@@ -141,13 +141,14 @@ class _PlainWords:
         letter and a punctuation mark.
         """
         rows = _bytes_of(texts)
-        data, starts_word = rows.values, _STARTS_WORD[rows.values[1:]]
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & starts_word
-        breaks = np.flatnonzero((data[:-1] == ord("\n")) & starts_word)
+        data, is_cut = rows.values, np.zeros(len(rows.values) + 1, bool)
+        is_cut[rows.offsets] = True
+        word_follows = _STARTS_WORD[data[1:]] & ~is_cut[1:-1]
+        is_cut[:-2] |= (data[:-1] == ord(" ")) & word_follows
+        breaks = np.flatnonzero((data[:-1] == ord("\n")) & word_follows)
         marks = np.flatnonzero(self._is_mark[data[2:]])
         marks = marks[self._ends_letter[data[marks], data[marks + 1]]] + 2
-        is_cut[np.concatenate([breaks, breaks + 1, marks, rows.offsets])] = True
+        is_cut[np.concatenate([breaks, breaks + 1, marks])] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         parts = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         return parts, np.searchsorted(cuts, rows.offsets)

@@ -48,6 +48,13 @@ def test_encoding_word_by_word_equals_the_library(pair, batch):
     assert tokenizer.decode(ids).to_pylist() == library.decode_batch(expected, False)
 
 
+def test_white_space_at_the_end_of_a_text_is_not_cut_for_the_next_one(pair):
+    tokenizer, library = pair
+    batch = ["one\n\n", "two\xa0 ", "", "three"]
+    expected = [library.encode(text).ids for text in batch]
+    assert [row.tolist() for row in tokenizer.encode(pa.array(batch))] == expected
+
+
 @settings(deadline=None, max_examples=150)
 @given(text=texts, leaf_chars=st.integers(20, 700))
 def test_joined_leaves_equal_the_whole(pair, text, leaf_chars):
