@@ -114,6 +114,11 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def split_at_white_space(texts: pa.Array) -> pa.ListArray:
+    """Trimmed first: after white space that ends a buffer, Arrow decodes the bytes beyond it."""
+    return pc.utf8_split_whitespace(pc.utf8_rtrim_whitespace(texts))
+
+
 def numbered_words(lists: pa.ListArray) -> tuple[Ragged, pa.Array]:
     """The non-empty strings of each list as positions in an array of the distinct strings.
 

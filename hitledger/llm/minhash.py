@@ -8,7 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from hitledger.llm.arrays import GOLDEN, Ragged, hash_strings, mix, numbered_words
+from hitledger.llm.arrays import (
+    GOLDEN,
+    Ragged,
+    hash_strings,
+    mix,
+    numbered_words,
+    split_at_white_space,
+)
 from hitledger.llm.tasks import slices
 from hitledger.llm.tiles import Pairs
 
@@ -59,7 +66,7 @@ def shingles(texts: pa.Array, size: int) -> Ragged:
 
     A text with fewer words has one shingle, which holds them all, even if there are none.
     """
-    words, distinct = numbered_words(pc.utf8_split_whitespace(texts))
+    words, distinct = numbered_words(split_at_white_space(texts))
     hashes = hash_strings(pc.utf8_lower(distinct))[words.values]
     missing = np.maximum(size - words.lengths, 0)
     hashes = np.insert(hashes, np.repeat(words.offsets[1:], missing), 0)

@@ -19,7 +19,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitledger.llm.arrays import GOLDEN, Ragged, hash_strings, mix, numbered_words, struct_array
+from hitledger.llm.arrays import (
+    GOLDEN,
+    Ragged,
+    hash_strings,
+    mix,
+    numbered_words,
+    split_at_white_space,
+    struct_array,
+)
 from hitledger.llm.corpus import whole_text
 from hitledger.llm.paired_regression import SparseRows, fit_paired_logistic, sigmoid
 from hitledger.llm.tasks import apply_to_text, map_texts
@@ -138,7 +146,7 @@ def _examples(docs: DataFrame, labels: DataFrame, rows_per_class: int) -> DataFr
 
 def _features(texts: pa.Array) -> Iterator[Ragged]:
     """The hashes of each text's words, then of their beginnings, then of neighbouring words."""
-    chunks, distinct = numbered_words(pc.utf8_split_whitespace(texts))
+    chunks, distinct = numbered_words(split_at_white_space(texts))
     letters = pc.replace_substring_regex(pc.utf8_lower(distinct), r"[^\pL\pM\pN]+", " ")
     parts, distinct = numbered_words(pc.ascii_split_whitespace(letters))
     words = chunks.expand(parts)

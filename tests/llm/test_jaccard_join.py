@@ -98,6 +98,13 @@ def test_one_whole_row_stays_of_each_class_and_a_tie_with_the_threshold_links(sp
     assert_same_rows(rows_of(kept.select("doc_id")), [(doc_id,) for doc_id in expected])
 
 
+def test_white_space_that_ends_a_batch_is_no_word_whatever_lies_beyond_it():
+    # The bytes after the text are made up to stand for unused memory.
+    buffers = np.array([0, 5], np.int32), b"a b \n\xff\xff\xff\xff"
+    texts = pa.StringArray.from_buffers(1, *map(pa.py_buffer, buffers))
+    assert len(minhash.shingles(texts, 1).values) == 2
+
+
 def test_pruning_drops_distant_pairs_and_keeps_close_ones():
     settings, words = JoinSettings(), prose(1, 2000).split()
     texts = [" ".join(words[start : start + 904]) for start in (0, 100, 500)]
