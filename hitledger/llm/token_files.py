@@ -4,6 +4,7 @@ Such a file is nothing but little-endian unsigned ids, with a separator id after
 It has no index, so the documents' lengths are found by searching for the separators.
 """
 
+import os
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -46,10 +47,10 @@ def write_token_files(
 ) -> DataFrame:
     """Write one file per partition, and return each ``doc_id`` with its ``path`` and ``position``.
 
-    ``folder`` is an absolute path or URI that all executors can reach. The name of a special
-    token in a text is encoded as ordinary text, and a text that still yields the separator is
-    an error. A null or empty text is a lone separator. A file appears only when it is whole, and
-    is named by its content, so a task that is run again makes the same file again.
+    ``folder`` must be one that all executors can reach. The name of a special token in a text is
+    encoded as ordinary text, and a text that still yields the separator is an error. A null or
+    empty text is a lone separator. A file appears only when it is whole, and is named by its
+    content, so a task that is run again on the same rows in the same order makes the same file.
     """
     tokenizer = load_tokenizer(docs.sparkSession, tokenizer_path, match_special_tokens=False)
 
@@ -129,7 +130,7 @@ def count_tokens(
 
 def _locate(path: str) -> tuple[FileSystem, str]:
     """Spark spells a path with its scheme but without the escapes of a URI, which Arrow needs."""
-    return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe="/:@"))
+    return FileSystem.from_uri(quote(path, safe="/:@") if ":/" in path else os.path.abspath(path))
 
 
 def _blocks(files: DataFrame, layout: TokenFormat, block_tokens: int) -> DataFrame:
