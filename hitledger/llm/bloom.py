@@ -37,18 +37,27 @@ def build_shard(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
     return words
 
 
-def probe(words: np.ndarray, offsets: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The level of each key, 0 if it is absent. Shard ``i`` starts at word ``offsets[i]``."""
-    shards = shard_of(keys, len(offsets) - 1)
-    sizes = np.diff(offsets).astype(np.uint64)
-    levels, places = np.zeros(len(keys), np.int8), np.arange(len(keys))
-    while len(keys):
-        keys = mix(keys + GOLDEN)
-        bits = _bits(keys)
-        hits = np.flatnonzero(words[offsets[shards] + _word(keys, sizes[shards])] & bits == bits)
-        keys, shards, places = keys[hits], shards[hits], places[hits]
-        levels[places] += 1
-    return levels
+class Shards:
+    """The words of consecutive shards, from number ``first`` on, of a filter of ``total``."""
+
+    def __init__(self, words: list[np.ndarray], first: int = 0, total: int = 1) -> None:
+        self._words = np.concatenate(words)
+        self._offsets = np.cumsum([0, *map(len, words)])
+        self._sizes = np.diff(self._offsets).astype(np.uint64)
+        self._first, self._total = first, total
+
+    def probe(self, keys: np.ndarray) -> np.ndarray:
+        """The level of each key, 0 if it is absent. The keys must belong to these shards."""
+        shards = shard_of(keys, self._total) - self._first
+        levels, places = np.zeros(len(keys), np.int8), np.arange(len(keys))
+        while len(keys):
+            keys = mix(keys + GOLDEN)
+            bits = _bits(keys)
+            words = self._words[self._offsets[shards] + _word(keys, self._sizes[shards])]
+            hits = np.flatnonzero(words & bits == bits)
+            keys, shards, places = keys[hits], shards[hits], places[hits]
+            levels[places] += 1
+        return levels
 
 
 def _word(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -11,21 +11,19 @@ Mercer, 1980). The token that ends a text is also the context of the next text's
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from hitledger.llm import bloom
 from hitledger.llm.arrays import GOLDEN, Ragged, hash_strings, mix, run_starts
 from hitledger.llm.corpus import whole_text
-from hitledger.llm.tasks import apply_to_text, in_slices
+from hitledger.llm.stored_filter import ProbeLimits, StoredFilter
+from hitledger.llm.tasks import in_slices
 from hitledger.llm.vocabulary import Vocabulary, count_vocabulary, tokens_of
-from hitledger.sources.scratch import materialize
-
-BROADCAST_BYTES = 256 * 1024 * 1024
 
 _KEYS_BEFORE_SHUFFLE = 1 << 20
 
@@ -46,13 +44,11 @@ class ModelSettings:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The training texts' vocabulary, and a table with the ``words`` of each filter ``shard``."""
+    """The training texts' vocabulary, and the filter that holds their n-grams."""
 
     settings: ModelSettings
     vocabulary: Vocabulary
-    filter: DataFrame
-    shards: int
-    filter_bytes: int
+    filter: StoredFilter
 
 
 def train_language_model(
@@ -81,28 +77,25 @@ def train_language_model(
         words = bloom.build_shard(distinct, bloom.quantise(totals // least))
         return pa.table({"shard": parts["shard"][:1], "words": [words.tobytes()]})
 
-    stored = materialize(
+    built = (
         docs.select(whole_text().alias("text"))
         .mapInArrow(count, "shard bigint, keys array<bigint>, counts array<int>")
         .groupBy("shard")
         .applyInArrow(build, "shard bigint, words binary")
-        .withColumn("bytes", F.length("words"))
     )
-    filter_bytes = stored.agg(F.sum("bytes")).first()[0] or 0
-    return LanguageModel(settings, vocabulary, stored, shards, filter_bytes)
+    return LanguageModel(settings, vocabulary, StoredFilter.store(built, shards))
 
 
 def with_lm_score(
-    docs: DataFrame, model: LanguageModel, broadcast_bytes: int = BROADCAST_BYTES
+    docs: DataFrame, model: LanguageModel, limits: ProbeLimits = ProbeLimits()
 ) -> DataFrame:
     """Add ``score``, the model's log10 probability of the whole text with its end.
 
     It is finite and never above 0. A null or empty text scores its end alone.
     """
     smoothing = _Smoothing(model.settings, model.vocabulary.total + model.vocabulary.distinct + 1)
-    if model.filter_bytes <= broadcast_bytes:
-        return docs.withColumn("score", _score_in_place(model, smoothing))
-    return _score_at_shards(docs, model, smoothing)
+    keys_of = partial(_ngram_keys, order=model.settings.order)
+    return model.filter.with_score(docs, keys_of, smoothing.scores, limits)
 
 
 @dataclass(frozen=True)
@@ -155,57 +148,3 @@ def _counts_by_shard(keys: np.ndarray, shards: int) -> pa.RecordBatch:
     packed = Ragged(distinct.view(np.int64), np.append(starts, len(distinct)))
     columns = [owners[starts], packed.to_arrow(), packed.holding(counts.astype("i4")).to_arrow()]
     return pa.record_batch(columns, ["shard", "keys", "counts"])
-
-
-def _score_in_place(model: LanguageModel, smoothing: _Smoothing) -> Column:
-    stored = model.filter.toArrow()
-    shards = [np.zeros(1, np.uint64)] * model.shards
-    for number, words in zip(stored["shard"].to_pylist(), stored["words"]):
-        shards[number] = np.frombuffer(words.as_buffer(), np.uint64)
-    offsets = np.cumsum([0, *map(len, shards)])
-    shared = model.filter.sparkSession.sparkContext.broadcast((np.concatenate(shards), offsets))
-
-    def score(texts: pa.Array) -> pa.Array:
-        keys = _ngram_keys(texts, smoothing.settings.order)
-        numbers, distinct = pd.factorize(keys.values)
-        return smoothing.scores(keys.holding(bloom.probe(*shared.value, distinct)[numbers]))
-
-    return apply_to_text(score, "double")
-
-
-def _score_at_shards(docs: DataFrame, model: LanguageModel, smoothing: _Smoothing) -> DataFrame:
-    def list_keys(texts: pa.Array) -> pa.Array:
-        keys = _ngram_keys(texts, smoothing.settings.order)
-        return keys.holding(keys.values.view(np.int64)).to_arrow()
-
-    def probe(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        words = np.frombuffer(shard["words"][0].as_py() if len(shard) else bytes(8), np.uint64)
-        keys = asked["key"].to_numpy().view(np.uint64)
-        levels = bloom.probe(words, np.array([0, len(words)]), keys)
-        return pa.table({"key": asked["key"], "level": levels})
-
-    def score(levels: pa.Array) -> pa.Array:
-        return smoothing.scores(Ragged.from_arrow(levels))
-
-    number = F.monotonically_increasing_id().alias("number")
-    rows = materialize(docs.select(F.struct("*").alias("row"), number))
-    wanted = rows.select("number", "row.text").select(
-        "number", F.posexplode(apply_to_text(list_keys, "array<bigint>")).alias("place", "key")
-    )
-    shard = F.shiftright(F.shiftrightunsigned("key", 33) * model.shards, 31)
-    # Scoring far more text than was trained on asks a shard for more keys than suit one task.
-    asked = materialize(wanted.select("key").distinct())
-    lanes = asked.count() // (model.shards * model.settings.shard_keys) + 1
-    asked = asked.withColumns({"shard": shard, "lane": F.pmod(F.xxhash64("key"), lanes)})
-    lane = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(lanes - 1)))
-    holders = model.filter.withColumn("lane", lane).groupBy("shard", "lane")
-    answers = asked.groupBy("shard", "lane").cogroup(holders)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "level")))["level"]
-    scores = (
-        wanted.join(materialize(answers.applyInArrow(probe, "key bigint, level tinyint")), "key")
-        .groupBy("number")
-        .agg(in_order.alias("levels"))
-        .select("number", F.arrow_udf(score, "double")("levels").alias("score"))
-    )
-    scored = F.col("row").withField("score", F.col("score")).alias("row")
-    return rows.join(scores, "number").select(scored).select("row.*")

@@ -2,13 +2,16 @@ import math
 import re
 import zlib
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from hitledger.llm import bloom, queries
 from hitledger.llm.language_model import ModelSettings, train_language_model, with_lm_score
+from hitledger.llm.stored_filter import ProbeLimits, StoredFilter
 from hitledger.llm.vocabulary import count_vocabulary, unigram_scores
+from hitledger.settings import overridden
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import documents, odd_rows, prose, stored_rows
 
@@ -83,22 +86,48 @@ def test_scores_are_close_to_those_of_exact_quantised_counts(spark, model):
         assert row.score == pytest.approx(plain_score(row.text, counts, TRIGRAMS), rel=0.03)
 
 
-def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, model):
-    docs = documents(spark, [*TRAINING[:5], *odd_rows()])
-    in_place, at_shards = (with_lm_score(docs, model, limit) for limit in (model.filter_bytes, 0))
-    assert model.shards > 1 and at_shards.columns == in_place.columns
+@pytest.mark.parametrize(
+    "limits",
+    [ProbeLimits(0), ProbeLimits(0, rack_bytes=1, block_bytes=2000)],
+    ids=["one rack and block", "many racks, lanes and blocks"],
+)
+def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, model, limits):
+    docs = documents(spark, [*TRAINING, *odd_rows()])
+    in_place = with_lm_score(docs, model)
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        at_shards = with_lm_score(docs, model, limits)
+    assert model.filter.shards > 1 and at_shards.columns == in_place.columns
     assert_same_rows(rows_of(at_shards), rows_of(in_place))
 
 
+def test_an_ngram_travels_to_its_shard_once_per_block(spark, model):
+    asked, answers = [], StoredFilter._answers
+
+    def recording(stored, questions, *layout):
+        asked.extend(key for row in questions.collect() for key in row["keys"])
+        return answers(stored, questions, *layout)
+
+    docs = documents(spark, [(n, "the cat " * 500) for n in range(300)])
+    with mock.patch.object(StoredFilter, "_answers", recording):
+        assert with_lm_score(docs, model, ProbeLimits(0)).count() == 300
+    assert 0 < len(asked) == len(set(asked)) < 15
+
+
+def test_no_rows_are_scored_at_the_shards_without_error(spark, model):
+    assert with_lm_score(documents(spark, []), model, ProbeLimits(0)).isEmpty()
+
+
 def test_word_order_matters(spark, model):
     docs = documents(spark, [(1, "the cat sat on the mat."), (2, "mat. the on sat cat the")])
     fluent, shuffled = with_lm_score(docs, model).orderBy("doc_id").collect()
     assert fluent.score > shuffled.score + 3
 
 
-def test_a_model_of_no_texts_still_scores(spark):
+@pytest.mark.parametrize("limits", [ProbeLimits(), ProbeLimits(-1)], ids=["broadcast", "exchange"])
+def test_a_model_of_no_texts_still_scores(spark, limits):
     untrained = train_language_model(documents(spark, []))
-    assert with_lm_score(documents(spark, [(1, "any words")]), untrained).first().score == 0
+    docs = documents(spark, [(1, "any words")])
+    assert with_lm_score(docs, untrained, limits).first().score == 0
 
 
 def test_the_filter_never_underestimates_and_seldom_overestimates():
@@ -106,5 +135,5 @@ def test_the_filter_never_underestimates_and_seldom_overestimates():
     keys = rng.integers(0, 2**64, 100_000, np.uint64)
     levels = bloom.quantise(rng.zipf(1.7, len(keys)) - 1)
     words = bloom.build_shard(keys, levels)
-    probed = bloom.probe(words, np.array([0, len(words)]), keys)
+    probed = bloom.Shards([words]).probe(keys)
     assert (probed >= levels).all() and (probed > levels).mean() < 0.01
