@@ -8,9 +8,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hitledger.jobs.deliveries import load_new_deliveries, stored_files
+from hitledger.jobs.quality_gate import REJECTED_LINES, check_files
 from hitledger.models.not_found import predict_not_found
 from hitledger.models.recommend import PageRecommender
 from hitledger.operators.abuse import probing_host_groups
+from hitledger.operators.redirects import not_found_suggestions
 from hitledger.operators.sessions import host_sessions
 from hitledger.operators.site_graph import page_communities
 from hitledger.plans.catalog import QUERIES
@@ -146,6 +148,31 @@ def test_the_lines_of_a_file_that_was_never_rotated_are_split(spark, data_dirs,
     assert "file_id" in split_join_keys(final_plans(spark, load))
 
 
+def test_the_lines_of_a_huge_rejected_file_are_split(spark, data_dirs, store):
+    lines = read_table(spark, data_dirs["sf0.01"], "access_log").repartition(4)
+    # A third of the lines are corrupted on purpose, and moved into one file.
+    damage = {
+        "file_id": F.expr("if(line_id % 3 = 0, 1, file_id)"),
+        "value": F.expr("if(line_id % 3 = 0, replace(value, ' '), value)"),
+    }
+    lines = materialize(lines.withColumns(damage))
+
+    def check():
+        check_files(store, read_table(spark, data_dirs["sf0.01"], "log_files"), lines)
+        return store.read(REJECTED_LINES)
+
+    assert "file_id" in split_join_keys(final_plans(spark, check))
+    rejected = store.read(REJECTED_LINES).where("file_id = 1")
+    assert rejected.count() == lines.where("file_id = 1").count()
+
+
+def test_a_path_that_all_typos_point_to_is_split(spark):
+    stray_letter = "decode(unhex(hex(id + 19968)), 'UTF-16BE')"
+    endpoint = f"'/index' || if(id = 0, '', {stray_letter}) || '.html'"
+    typos = made_up_requests(spark, 10_000, "id", endpoint, "if(id = 0, 200, 404)")
+    assert "target" in split_join_keys(final_plans(spark, lambda: not_found_suggestions(typos)))
+
+
 def test_hosts_meet_the_leading_pages_of_a_chart_under_a_salt(spark):
     views = made_up_requests(spark, 1000, "id", "id % 9 || '/'", 200)
     plans = final_plans(spark, lambda: PageRecommender(views, NOON).recommendations())
