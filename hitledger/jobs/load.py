@@ -35,7 +35,8 @@ def load_request_table(store: Store, folder: str, pattern: str = "*.gz") -> None
     """
     files = _matching_files(store, folder, pattern)
     # A session that has observed a query can no longer serialize MLlib's training summaries.
-    lines, scanned = scan_for_parsing(sibling_session(store.spark), folder, pattern), Observation()
+    lines = scan_for_parsing(sibling_session(store.spark), folder, pattern, files)
+    scanned = Observation()
     parsed = parsing.with_clean_fields(lines.observe(scanned, F.count("*").alias("lines")))
     with store.change() as tables:
         _forget(tables, files)
@@ -53,7 +54,7 @@ def load_request_table(store: Store, folder: str, pattern: str = "*.gz") -> None
 def reload_dates(store: Store, folder: str, dates: Collection[date], pattern: str = "*.gz") -> None:
     """Like ``load_request_table``, but only for the files' requests of some dates."""
     files = _matching_files(store, folder, pattern)
-    requests = parsing.timed_requests(scan_for_parsing(store.spark, folder, pattern))
+    requests = parsing.timed_requests(scan_for_parsing(store.spark, folder, pattern, files))
     wanted = requests.select("*", clock.log_date()).where(F.col("log_date").isin(*dates))
     with store.change() as tables:
         tables.replace(REQUESTS, _without(tables.read(REQUESTS, dates), files), dates)

@@ -1,33 +1,43 @@
 """Log files as text, usually gzipped."""
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitledger.settings import overridden
+
 # Log text shrinks about tenfold, so this many stored bytes make a task of ordinary size.
 COMPRESSED_BYTES_PER_TASK = 16 * 1024 * 1024
 
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def scan_log_lines(spark: SparkSession, folder: str, pattern: str = "*.gz") -> DataFrame:
     """One row, ``value``, per line of the files in and below ``folder`` that match ``pattern``.
 
     Files are decompressed according to their extension.
     """
-    return _reader(spark, pattern).text(folder)
+    return _open(spark, folder, pattern, "text")
 
 
 def list_log_files(spark: SparkSession, folder: str, pattern: str = "*.gz") -> DataFrame:
     """The ``length`` of each file that a scan reads, and a ``source_id`` made from its path."""
-    return _reader(spark, pattern).load(folder, format="binaryFile").select(_source_id(), "length")
+    return _open(spark, folder, pattern, "binaryFile").select(_source_id(), "length")
 
 
-def scan_for_parsing(spark: SparkSession, folder: str, pattern: str = "*.gz") -> DataFrame:
+def scan_for_parsing(
+    spark: SparkSession, folder: str, pattern: str = "*.gz", files: DataFrame | None = None
+) -> DataFrame:
     """``scan_log_lines`` with each line's ``source_id``, laid out so that no file holds up the job.
 
     A gzip file cannot be split, so one task has to decompress it. That task need not parse it as
     well, which takes several times longer. So the lines of files with more than twice a core's
     share of the bytes are shuffled, and all others are parsed where they are read.
+
+    A caller that already has the result of ``list_log_files`` can pass it as ``files``.
     """
-    files, cores = list_log_files(spark, folder, pattern), spark.sparkContext.defaultParallelism
+    if files is None:
+        files = list_log_files(spark, folder, pattern)
+    cores = spark.sparkContext.defaultParallelism
     total, largest = files.agg(F.sum("length"), F.max("length")).first()
     lines, columns = scan_log_lines(spark, folder, pattern), ("value", _source_id())
     if not total or largest <= (limit := 2 * total // cores):
@@ -55,8 +65,12 @@ def write_log_files(lines: DataFrame, folder: str, file_key: str | None = None)
     writer.mode("append").text(folder, compression="gzip")
 
 
-def _reader(spark: SparkSession, pattern: str) -> DataFrameReader:
-    return spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+def _open(spark: SparkSession, folder: str, pattern: str, file_format: str) -> DataFrame:
+    """Spark lists many subfolders with a task for each. One for each core is far cheaper."""
+    tasks = spark.conf.get(_LISTING_TASKS_SETTING, str(spark.sparkContext.defaultParallelism))
+    with overridden(spark, {_LISTING_TASKS_SETTING: tasks}):
+        reader = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+        return reader.load(folder, format=file_format)
 
 
 def _source_id() -> Column:
