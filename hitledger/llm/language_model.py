@@ -32,12 +32,13 @@ _KEYS_BEFORE_SHUFFLE = 1 << 20
 class ModelSettings:
     """The longest n-grams, the least count of a stored one, and the weight of a longer context.
 
-    ``min_count`` does not apply to single tokens. ``shard_keys`` is about the number of n-gram
-    occurrences whose counts one task sums.
+    By default every n-gram is stored. A higher ``min_count`` scores rarer ones as unseen; it does
+    not apply to single tokens. ``shard_keys`` is about the number of n-gram occurrences whose
+    counts one task sums.
     """
 
     order: int = 2
-    min_count: int = 2
+    min_count: int = 1
     context_weight: float = 0.3
     shard_keys: int = 1 << 22
 

@@ -13,7 +13,7 @@ from hitledger.llm.stored_filter import ProbeLimits, StoredFilter
 from hitledger.llm.vocabulary import count_vocabulary, unigram_scores
 from hitledger.settings import overridden
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpora import documents, odd_rows, prose, stored_rows
+from tests.llm.corpora import documents, odd_rows, prose, stored_rows, write_corpus
 
 END = None
 TRAINING = [(n, f"The cat sat on the mat. {prose(n % 25, 30)}") for n in range(60)] + [(60, None)]
@@ -123,6 +123,15 @@ def test_word_order_matters(spark, model):
     assert fluent.score > shuffled.score + 3
 
 
+def test_the_query_learns_from_bigrams_and_contexts_seen_once(spark, tmp_path):
+    rows = [(2, "the cat sat"), (3, "the dog ran")]
+    counts = Counter(g for _, text in rows for size in (1, 2) for g in ngrams(text, size))
+    result = queries.lm_scoring(spark, write_corpus(tmp_path, rows)).orderBy("doc_id").collect()
+    assert not any(row.held_out for row in result)
+    expected = [plain_score(text, counts, ModelSettings(min_count=1)) for _, text in rows]
+    assert [row.score for row in result] == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("limits", [ProbeLimits(), ProbeLimits(-1)], ids=["broadcast", "exchange"])
 def test_a_model_of_no_texts_still_scores(spark, limits):
     untrained = train_language_model(documents(spark, []))
