@@ -1,6 +1,7 @@
 """Finding and redacting credentials, by their known shapes and by their randomness.
 
-Every long run of the characters that encodings use goes through the tests of ``randomness``.
+Every run of 16 or more of the characters that encodings use goes through the tests of
+``randomness``. A shorter one says too little, and is found only as the value of a telling name.
 A corpus holds a great many long words and identifiers, so a fixed level of significance would
 raise false alarms in proportion. Instead the Benjamini-Hochberg procedure bounds their share of
 the alarms. It runs over the whole corpus, apart for each encoding and class of length: short
@@ -48,13 +49,17 @@ KINDS = (*(shape.kind for shape in SHAPES), RANDOM)
 FALSE_DISCOVERY_RATE = 0.01
 PLACEHOLDER = "[REDACTED]"
 
-_CANDIDATE = r"([A-Za-z0-9+/_-]{20,})={0,2}"
+_SHORTEST_RUN = 16
+_CANDIDATE = rf"([A-Za-z0-9+/_-]{{{_SHORTEST_RUN},}})={{0,2}}"
+_CANDIDATE_PART = rf"[A-Za-z0-9]{{{_SHORTEST_RUN},}}"
 _ANY_SECRET = "|".join([_CANDIDATE, *(f"(?:{shape.pattern})" for shape in SHAPES)])
 # A string is not called random if fewer random strings than this share are as uneven.
 _PLAINLY_NOT_RANDOM = 1e-5
 # Evidence is the negative logarithm of a p-value, in whole steps, so its histogram is small.
 _STEPS_PER_DECADE = 8
 _LEAST_P_VALUE = 1e-30
+# Words below this length are common. In a class of their own, they cannot drown out longer keys.
+_SHORT_CLASS_BELOW = 20
 _LONGEST_CLASS_BITS = 8
 
 _SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
@@ -131,7 +136,7 @@ def _tested_candidates(text: str) -> Iterator[tuple[int, int, str, int]]:
             yield *match.span(), *tested
         # A key may be one part of a path or carry a prefix, which makes the whole look ordinary.
         if not match[1].isalnum():
-            for part in re.finditer(r"[A-Za-z0-9]{20,}", match[1]):
+            for part in re.finditer(_CANDIDATE_PART, match[1]):
                 if tested := _evidence(part[0]):
                     yield match.start() + part.start(), match.start() + part.end(), *tested
 
@@ -143,7 +148,11 @@ def _evidence(token: str) -> tuple[str, int] | None:
         return None
     p_value = outcome.p_ordinary if outcome.p_random >= _PLAINLY_NOT_RANDOM else 1
     evidence = math.floor(-_STEPS_PER_DECADE * math.log10(max(p_value, _LEAST_P_VALUE)))
-    return f"{outcome.encoding}/{min(len(token).bit_length(), _LONGEST_CLASS_BITS)}", evidence
+    return f"{outcome.encoding}/{_length_class(len(token))}", evidence
+
+
+def _length_class(length: int) -> int:
+    return 0 if length < _SHORT_CLASS_BELOW else min(length.bit_length(), _LONGEST_CLASS_BITS)
 
 
 def _least_evidence(docs: DataFrame, false_discovery_rate: float) -> dict[str, int]:

@@ -80,6 +80,23 @@ def test_a_short_key_needs_more_evidence_among_many_ordinary_strings_of_its_leng
     assert found_texts(spark, [short, long, " ".join(names)], "random") == {long}
 
 
+def test_keys_of_16_to_19_characters_are_found_and_redacted(spark):
+    # Made-up keys, bare and inside a path.
+    keys = [drawn(ascii_letters + digits, length, 1) for length in range(16, 20)]
+    assert found_texts(spark, keys, "random") == set(keys)
+    forms = ["see {} here", "services/notifications/incoming/messages/{}/deliveries/pending"]
+    texts = [form.format(key) for form in forms for key in keys]
+    result = with_redacted(documents(spark, list(enumerate(texts)))).collect()
+    assert {row.redacted for row in result} == {form.format("[REDACTED]") for form in forms}
+
+
+def test_words_of_16_to_19_characters_neither_alarm_nor_hide_a_longer_key(spark):
+    # A made-up key.
+    key = drawn(ascii_letters + digits, 22, 3)
+    names = [f"getAccountNames{number}" for number in range(5000)]
+    assert found_texts(spark, [key, " ".join(names)], "random") == {key}
+
+
 def test_each_statistic_notices_its_own_kind_of_order():
     ascending, alternating = np.arange(64) // 4, np.tile([0, 15, 1, 14], 16)
     assert randomness.uniformity(ascending, 16) == (0, 15)
