@@ -1,9 +1,12 @@
 """Packing documents into training sequences of a fixed length, by hierarchical best fit.
 
 Pieces are dealt into groups of a bounded size, and each group is packed by best fit decreasing.
-Its nearly full bins are finished. Its emptiest bins go up a tree, where they are the items of
-another best fit among those of the sibling groups, and so on up to the root. No task ever sees
-more than one group's worth of items, and only ids and lengths take part.
+Its nearly full bins are finished. All others that could still merge go up a tree, where they are
+the items of another best fit among those of the sibling groups, and so on up to the root. Only ids
+and lengths take part.
+
+Few bins go up, though no limit is set: best fit leaves no room for the emptiest bin in its own
+group, and groups that are dealt by hash are much alike.
 """
 
 from bisect import bisect_left, insort
@@ -21,7 +24,7 @@ from hitledger.sources.scratch import materialize
 SEQUENCE_TOKENS = 2048
 
 _ID_TYPE = np.dtype("<u4")
-_PLACEMENT = "group bigint, item bigint, bin bigint, offset bigint, load bigint, goes_up boolean"
+_PLACEMENT = "group bigint, item bigint, bin bigint, offset bigint, load bigint, is_open boolean"
 
 
 def cut_into_pieces(
@@ -72,8 +75,8 @@ def with_placement(
     null length counts as 0; one that is negative or above ``capacity`` is an error.
 
     A group has about ``group_size`` items, and ``fan_in`` groups meet at each node of the tree.
-    A bin is finished once it is filled to the share ``nearly_full``. If a group has more open
-    bins than its share of the next node, the fullest of them are finished as they are.
+    A bin is finished once it is filled to the share ``nearly_full``. An underfull bin is finished
+    only when no other open bin, of any group, fits into its free room.
     """
     size = F.coalesce(F.col("length").cast("bigint"), F.lit(0)).alias("size")
     row = F.struct("*").alias("row")
@@ -85,11 +88,9 @@ def with_placement(
         group = group.sort_by([("size", "descending"), ("item", "ascending")])
         ids = group["item"].to_numpy()
         bins, offsets, loads = best_fit(group["size"].to_numpy(), capacity)
-        still_open = np.unique(bins[loads[bins] < nearly_full * capacity])
-        emptiest = still_open[np.argsort(loads[still_open], kind="stable")]
-        goes_up = np.isin(np.arange(len(ids)), emptiest[: max(1, group_size // fan_in)])
-        columns = [group["group"], ids, ids[bins], offsets, loads, goes_up]
-        return pa.table(columns, ["group", "item", "bin", "offset", "load", "goes_up"])
+        is_open = (bins == np.arange(len(ids))) & (loads < nearly_full * capacity)
+        columns = [group["group"], ids, ids[bins], offsets, loads, is_open]
+        return pa.table(columns, ["group", "item", "bin", "offset", "load", "is_open"])
 
     def place(items: DataFrame, groups: int) -> DataFrame:
         """The final ``bin`` and ``offset`` of each item. A bin is named after its first item."""
@@ -97,7 +98,10 @@ def with_placement(
         if groups == 1:
             return packed.select("item", "bin", "offset")
         packed = materialize(packed)
-        residue = packed.where("goes_up").selectExpr(
+        open_bins = packed.where("is_open")
+        # Loads only grow, so a bin without room for the emptiest one can never merge.
+        least_load = open_bins.agg(F.min("load")).first()[0] or 0
+        residue = open_bins.where(F.col("load") + least_load <= capacity).selectExpr(
             f"group DIV {fan_in} AS group", "bin AS item", "load AS size"
         )
         above = place(residue, -(-groups // fan_in)).toDF("bin", "outer_bin", "shift")

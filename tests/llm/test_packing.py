@@ -58,6 +58,14 @@ def test_underfull_bins_merge_all_the_way_to_the_root(spark):
     assert sequence_loads(placed, 100) == [90]
 
 
+def test_an_underfull_bin_stays_open_while_one_of_another_group_fits_into_it(spark):
+    pieces = sized(spark, [60, 40] * 60).coalesce(1)
+    placed = packing.with_placement(pieces, 100, group_size=16, fan_in=16)
+    loads = sorted(sequence_loads(placed, 100))
+    assert sum(loads) == 6000
+    assert loads[0] + loads[1] > 100
+
+
 def test_bins_that_can_never_merge_are_all_kept(spark):
     placed = packing.with_placement(sized(spark, [60] * 200), 100, group_size=20, fan_in=4)
     assert sequence_loads(placed, 100) == [60] * 200
