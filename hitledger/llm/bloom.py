@@ -15,6 +15,8 @@ from hitledger.llm.arrays import GOLDEN, mix
 # These give about four false hits in a thousand probes.
 _BITS_PER_ENTRY = 16
 _BITS_SET = 6
+# A probe's working arrays take about ten times the size of its keys.
+_KEYS_PER_PROBE = 1 << 15
 
 
 def quantise(counts: np.ndarray) -> np.ndarray:
@@ -48,6 +50,10 @@ class Shards:
 
     def probe(self, keys: np.ndarray) -> np.ndarray:
         """The level of each key, 0 if it is absent. The keys must belong to these shards."""
+        parts = np.array_split(keys, len(keys) // _KEYS_PER_PROBE + 1)
+        return np.concatenate([self._levels(part) for part in parts])
+
+    def _levels(self, keys: np.ndarray) -> np.ndarray:
         shards = shard_of(keys, self._total) - self._first
         levels, places = np.zeros(len(keys), np.int8), np.arange(len(keys))
         while len(keys):

@@ -1,8 +1,8 @@
 """An n-gram language model whose counts are held in a log-frequency Bloom filter.
 
 Every n-gram of the training texts is counted exactly under a 64-bit key. The filter then keeps
-a few bytes for each, and no words at all, so that it can be broadcast and texts are scored where
-they lie. A filter above a set size stays where it is, and the keys travel to its shards instead.
+a few bytes for each, and no words at all. A small filter is broadcast, and texts are scored where
+they lie. A larger one stays where it is, and the keys travel to its shards instead.
 The scores are the same either way.
 
 Probabilities are interpolated from the longest n-gram down to add-one unigrams (Jelinek and
@@ -22,7 +22,7 @@ from hitledger.llm import bloom
 from hitledger.llm.arrays import GOLDEN, Ragged, hash_strings, mix, run_starts
 from hitledger.llm.corpus import whole_text
 from hitledger.llm.stored_filter import ProbeLimits, StoredFilter
-from hitledger.llm.tasks import in_slices
+from hitledger.llm.tasks import in_slices, small_footprint
 from hitledger.llm.vocabulary import Vocabulary, count_vocabulary, tokens_of
 
 _KEYS_BEFORE_SHUFFLE = 1 << 20
@@ -56,7 +56,8 @@ def train_language_model(
     docs: DataFrame, settings: ModelSettings = ModelSettings()
 ) -> LanguageModel:
     """Count the n-grams of all rows, repeated ones included. No rows give a model of no tokens."""
-    vocabulary = count_vocabulary(docs)
+    with small_footprint(docs.sparkSession):
+        vocabulary = count_vocabulary(docs)
     shards = vocabulary.total * settings.order // settings.shard_keys + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,7 +85,8 @@ def train_language_model(
         .groupBy("shard")
         .applyInArrow(build, "shard bigint, words binary")
     )
-    return LanguageModel(settings, vocabulary, StoredFilter.store(built, shards))
+    with small_footprint(docs.sparkSession):
+        return LanguageModel(settings, vocabulary, StoredFilter.store(built, shards))
 
 
 def with_lm_score(

@@ -1,14 +1,16 @@
 """A log-frequency Bloom filter that is stored as a table of shards, and two ways to probe it.
 
-A filter within a set size is broadcast. A larger one stays in its table, and is probed by
-exchange: texts are dealt into blocks, and each block sends its distinct keys to the racks, runs
-of consecutive shards, that hold them. A question is one row per block and rack, and its answer
-has a byte per key. So a frequent key travels once per block and can make no task larger than
-another, and a task holds one block or one rack at a time.
+A broadcast passes through the driver and leaves a copy in every Python worker, so it serves only
+a filter as small as the tables that the session itself broadcasts. A larger one stays in its
+table, and is probed by exchange: texts are dealt into blocks, and each block sends its distinct
+keys to the racks, runs of consecutive shards, that hold them. A question is one row per block and
+rack, and its answer has a byte per key. So a frequent key travels once per block and can make no
+task larger than another, and a task holds one block or one rack at a time.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -21,13 +23,16 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from hitledger.llm import bloom
 from hitledger.llm.arrays import Ragged, run_starts
 from hitledger.llm.corpus import whole_text
-from hitledger.llm.tasks import apply_to_text, slices
+from hitledger.llm.tasks import apply_to_text, slices, small_footprint
+from hitledger.settings import broadcast_threshold
 from hitledger.sources.scratch import materialize, staged
 
 # A row weighs on its block as much as this many bytes of text, which bounds a block's rows.
 _ROW_WEIGHT = 64
 # A rack is copied for every so many blocks, so that much text on few racks still makes many tasks.
 _BLOCKS_PER_LANE = 16
+# Questions are larger than their texts. Blocks go in waves, so only a part is on disk at a time.
+_WAVES = 4
 
 KeysOf = Callable[[pa.Array], Ragged]
 ScoresOf = Callable[[Ragged], pa.Array]
@@ -35,7 +40,10 @@ ScoresOf = Callable[[Ragged], pa.Array]
 
 @dataclass(frozen=True)
 class ProbeLimits:
-    """The most bytes of filter that are broadcast, and the usual bytes of a rack and of a block."""
+    """The most bytes of filter that are broadcast, and the usual bytes of a rack and of a block.
+
+    A filter above the session's ``spark.sql.autoBroadcastJoinThreshold`` is never broadcast.
+    """
 
     broadcast_bytes: int = 256 * 1024 * 1024
     rack_bytes: int = 64 * 1024 * 1024
@@ -59,12 +67,12 @@ class StoredFilter:
         self, docs: DataFrame, keys_of: KeysOf, scores_of: ScoresOf, limits: ProbeLimits
     ) -> DataFrame:
         """Add ``score``: what ``scores_of`` makes of the levels of the ``keys_of`` each text."""
-        if self.size_bytes <= limits.broadcast_bytes:
+        if self.size_bytes <= min(limits.broadcast_bytes, broadcast_threshold(docs.sparkSession)):
             return self._by_broadcast(docs, keys_of, scores_of)
         return self._by_exchange(docs, keys_of, scores_of, limits)
 
     def _by_broadcast(self, docs: DataFrame, keys_of: KeysOf, scores_of: ScoresOf) -> DataFrame:
-        whole = _loaded(self.table.toArrow().to_struct_array(), range(self.shards), self.shards)
+        whole = _loaded(_words_by_shard(self.table.toArrow()), range(self.shards), self.shards)
         shared = docs.sparkSession.sparkContext.broadcast(whole)
 
         def score(texts: pa.Array) -> pa.Array:
@@ -77,11 +85,35 @@ class StoredFilter:
     def _by_exchange(
         self, docs: DataFrame, keys_of: KeysOf, scores_of: ScoresOf, limits: ProbeLimits
     ) -> DataFrame:
+        spark = docs.sparkSession
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        fitting = limits.rack_bytes * self.shards // max(self.size_bytes, 1)
+        per_rack = max(min(fitting, self.shards // partitions), 1)
+        # The numbers are stored, so a task that is run again finds the same rows in its block.
+        numbered = docs.select(
+            F.struct("*").alias("row"),
+            F.monotonically_increasing_id().alias("number"),
+            (F.octet_length(whole_text()) + _ROW_WEIGHT).alias("weight"),
+        )
+        with small_footprint(spark), staged(spark, numbered) as rows:
+            count = (rows.agg(F.sum("weight")).first()[0] or 0) // limits.block_bytes + 1
+            dealt = rows.select("row", F.pmod(F.xxhash64("number"), count).alias("block"))
+            waves = min(-(-count // spark.sparkContext.defaultParallelism), _WAVES)
+            parts = (dealt.where(F.col("block") % waves == wave) for wave in range(waves))
+            scored = [
+                materialize(self._scored(part, keys_of, scores_of, per_rack, count // waves))
+                for part in parts
+            ]
+        return reduce(DataFrame.union, scored)
+
+    def _scored(
+        self, dealt: DataFrame, keys_of: KeysOf, scores_of: ScoresOf, per_rack: int, count: int
+    ) -> DataFrame:
+        """The fields of each ``row`` and its ``score``, for rows in about ``count`` blocks."""
         shards = self.shards
-        per_rack = min(max(limits.rack_bytes * shards // max(self.size_bytes, 1), 1), shards)
 
         def ask(block: pa.Table) -> pa.Table:
-            keys = np.sort(_block_keys(block, keys_of).values)
+            keys = np.sort(_block_keys(_block_texts(block), keys_of).values)
             distinct = keys[run_starts(keys)]
             racks = bloom.shard_of(distinct, shards) // per_rack
             starts = run_starts(racks)
@@ -92,26 +124,18 @@ class StoredFilter:
         def score(block: pa.Table, answers: pa.Table) -> pa.Table:
             # Racks ascend with their keys, so the answers line up with the sorted distinct keys.
             levels = Ragged.from_arrow(answers.sort_by("rack")["levels"].combine_chunks()).values
-            keys = _block_keys(block, keys_of)
-            places = pd.factorize(keys.values, sort=True)[0]
-            return pa.table({"row": block["row"], "score": scores_of(keys.holding(levels[places]))})
-
-        # The numbers are stored, so a task that is run again finds the same rows in its block.
-        numbered = docs.select(
-            F.struct("*").alias("row"),
-            F.monotonically_increasing_id().alias("number"),
-            (F.octet_length(whole_text()) + _ROW_WEIGHT).alias("weight"),
-        )
-        with staged(docs.sparkSession, numbered) as rows:
-            count = (rows.agg(F.sum("weight")).first()[0] or 0) // limits.block_bytes + 1
-            dealt = rows.select("row", F.pmod(F.xxhash64("number"), count).alias("block"))
-            blocks = dealt.groupBy("block")
-            questions = blocks.applyInArrow(ask, "block bigint, rack bigint, keys array<bigint>")
-            answers = self._answers(questions, per_rack, count).groupBy("block")
-            returns = StructType([rows.schema["row"], StructField("score", DoubleType())])
-            scored = blocks.cogroup(answers).applyInArrow(score, returns)
-            row = F.col("row").withField("score", F.col("score")).alias("row")
-            return materialize(scored.select(row).select("row.*"))
+            texts = _block_texts(block)
+            found = _spread(levels, _block_keys(texts, keys_of))
+            scores = [scores_of(found.between(rows.start, rows.stop)) for rows in slices(texts)]
+            return pa.table({"row": block["row"], "score": pa.concat_arrays(scores)})
+
+        blocks = dealt.groupBy("block")
+        questions = blocks.applyInArrow(ask, "block bigint, rack bigint, keys array<bigint>")
+        answers = self._answers(questions, per_rack, count).groupBy("block")
+        returns = StructType([dealt.schema["row"], StructField("score", DoubleType())])
+        scored = blocks.cogroup(answers).applyInArrow(score, returns)
+        row = F.col("row").withField("score", F.col("score")).alias("row")
+        return scored.select(row).select("row.*")
 
     def _answers(self, questions: DataFrame, per_rack: int, blocks: int) -> DataFrame:
         """The ``levels`` of each question's keys. A rack's questions stream by right after it."""
@@ -119,42 +143,62 @@ class StoredFilter:
         lanes = blocks * per_rack // (shards * _BLOCKS_PER_LANE) + 1
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            number, rack = None, None
+            number, words, rack = None, {}, None
             for batch in batches:
                 numbers = batch["rack"].to_numpy()
                 for start, stop in pairwise([*run_starts(numbers), len(batch)]):
                     if numbers[start] != number:
-                        number = numbers[start]
+                        number, words, rack = numbers[start], {}, None
+                    words |= _words_by_shard(batch[start:stop])
+                    asked = batch[start:stop].select(["block", "rack", "keys"]).drop_null()
+                    if not len(asked):
+                        continue
+                    if rack is None:
                         own = range(number * per_rack, (number + 1) * per_rack)
-                        rack = _loaded(batch["shards"][start].values or [], own, shards)
-                    asked = batch[start:stop].drop_columns("shards").drop_null()
+                        words, rack = {}, _loaded(words, own, shards)
                     keys = Ragged.from_arrow(asked["keys"])
                     levels = keys.holding(rack.probe(keys.values.view(np.uint64)))
                     yield asked.drop_columns("keys").append_column("levels", levels.to_arrow())
 
-        racks = (
-            self.table.groupBy(F.expr(f"shard DIV {per_rack}").alias("rack"))
-            .agg(F.collect_list(F.struct("shard", "words")).alias("shards"))
-            .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+        racks = self.table.select(
+            "*",
+            F.expr(f"shard DIV {per_rack}").alias("rack"),
+            F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"),
         )
         return (
             questions.withColumn("lane", F.col("block") % lanes)
             .unionByName(racks, allowMissingColumns=True)
             .repartition("rack", "lane")
             .sortWithinPartitions("rack", F.asc_nulls_first("block"))
-            .select("block", "rack", "keys", "shards")
+            .select("block", "rack", "keys", "shard", "words")
             .mapInArrow(answer, "block bigint, rack bigint, levels array<tinyint>")
         )
 
 
-def _loaded(stored: pa.StructArray, numbers: range, shards: int) -> bloom.Shards:
-    words = {row["shard"].as_py(): row["words"].as_buffer() for row in stored}
+def _words_by_shard(rows: pa.Table | pa.RecordBatch) -> dict[int, bytes]:
+    stored = rows.select(["shard", "words"]).drop_null()
+    return dict(zip(stored["shard"].to_pylist(), stored["words"].to_pylist()))
+
+
+def _loaded(words: dict[int, bytes], numbers: range, shards: int) -> bloom.Shards:
     parts = [np.frombuffer(words.get(number, bytes(8)), np.uint64) for number in numbers]
     return bloom.Shards(parts, numbers.start, shards)
 
 
-def _block_keys(block: pa.Table, keys_of: KeysOf) -> Ragged:
-    texts = block["row"].combine_chunks().field("text").fill_null("")
+def _spread(levels: np.ndarray, keys: Ragged) -> Ragged:
+    """The level of every key, from the levels of the distinct keys in ascending order."""
+    order = np.argsort(keys.values)
+    repeats = np.diff(run_starts(keys.values[order]), append=len(order))
+    spread = np.empty(len(order), levels.dtype)
+    spread[order] = np.repeat(levels, repeats)
+    return keys.holding(spread)
+
+
+def _block_texts(block: pa.Table) -> pa.Array:
+    return block["row"].combine_chunks().field("text").fill_null("")
+
+
+def _block_keys(texts: pa.Array, keys_of: KeysOf) -> Ragged:
     parts = [keys_of(texts[rows]) for rows in slices(texts)]
     lengths = np.concatenate([part.lengths for part in parts])
     return Ragged.from_lengths(np.concatenate([part.values for part in parts]), lengths)

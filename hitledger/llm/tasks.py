@@ -1,6 +1,7 @@
 """Running array code in Spark tasks with bounded memory."""
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 from typing import Generic, TypeVar
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hitledger.llm.arrays import run_starts
 from hitledger.llm.corpus import whole_text
+from hitledger.settings import overridden
 
 # Working arrays take many times the size of their text, so a batch is worked off in slices.
 SLICE_BYTES = 2 * 1024 * 1024
@@ -33,6 +35,18 @@ class PerWorker(Generic[T]):
         return state["built"]
 
 
+def small_footprint(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block whose actions hand Python small batches, and free their shuffle files as they end.
+
+    It suits steps that store their result, and so never read those files again.
+    """
+    settings = {
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * SLICE_BYTES),
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    }
+    return overridden(spark, settings)
+
+
 def slices(texts: pa.Array) -> list[slice]:
     """Consecutive ranges of rows with about ``SLICE_BYTES`` of text each. No text is cut."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
