@@ -187,13 +187,26 @@ def _loaded(words: dict[int, bytes], numbers: range, shards: int) -> bloom.Shard
 
 def _spread(levels: np.ndarray, keys: Ragged) -> Ragged:
     """The level of every key, from the levels of the distinct keys in ascending order."""
-    order = np.argsort(keys.values)
+    order = _ascending(keys.values)
     repeats = np.diff(run_starts(keys.values[order]), append=len(order))
     spread = np.empty(len(order), levels.dtype)
     spread[order] = np.repeat(levels, repeats)
     return keys.holding(spread)
 
 
+def _ascending(keys: np.ndarray) -> np.ndarray:
+    """The positions of unsigned keys in ascending order.
+
+    Sorting values is much faster than ``argsort``, so positions ride in the keys' low bits. For
+    hashes that leaves few out of order, which a stable sort then mends in about one pass.
+    """
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    packed = keys & ~low | np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    order = np.bitwise_and(packed, low, out=packed).view(np.int64)
+    return order[np.argsort(keys[order], kind="stable")]
+
+
 def _block_texts(block: pa.Table) -> pa.Array:
     return block["row"].combine_chunks().field("text").fill_null("")
 

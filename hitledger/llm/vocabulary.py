@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hitledger.llm.arrays import Ragged, as_bytes, numbered_words, struct_array
 from hitledger.llm.corpus import whole_text
-from hitledger.llm.tasks import PerWorker, apply_to_text, in_slices
+from hitledger.llm.tasks import PerWorker, apply_to_text, in_slices, small_footprint
 from hitledger.sources.scratch import materialize
 
 # No word can hold white space, so this token is free to mark the end of a text.
@@ -83,12 +83,12 @@ def unigram_scores(docs: DataFrame, vocabulary: Vocabulary, max_common: int = 1
     )
     lookup = PerWorker(docs.sparkSession, _CommonTokens, common.toArrow())
     returns = "n_tokens bigint, log_counts double, rare array<string>"
-    rows = materialize(
-        docs.select(
-            F.struct("*").dropFields("text").alias("row"),
-            apply_to_text(lambda texts: lookup.get().tally(texts), returns).alias("tally"),
-        ).select("row", "tally.*", F.monotonically_increasing_id().alias("number"))
-    )
+    tallied = docs.select(
+        F.struct("*").dropFields("text").alias("row"),
+        apply_to_text(lambda texts: lookup.get().tally(texts), returns).alias("tally"),
+    ).select("row", "tally.*", F.monotonically_increasing_id().alias("number"))
+    with small_footprint(docs.sparkSession):
+        rows = materialize(tallied)
     rare = (
         rows.select("number", F.explode("rare").alias("token"))
         .join(vocabulary.counts, "token")

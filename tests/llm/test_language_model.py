@@ -1,15 +1,19 @@
 import math
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from hitledger.llm import bloom, queries
+from hitledger.llm import bloom, queries, stored_filter
 from hitledger.llm.language_model import ModelSettings, train_language_model, with_lm_score
 from hitledger.llm.stored_filter import ProbeLimits, StoredFilter
+from hitledger.llm.tasks import SLICE_BYTES
 from hitledger.llm.vocabulary import count_vocabulary, unigram_scores
 from hitledger.settings import overridden
 from tests.compare import assert_same_rows, rows_of
@@ -100,6 +104,46 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, model, lim
     assert_same_rows(rows_of(at_shards), rows_of(in_place))
 
 
+@pytest.mark.parametrize(
+    ("threshold", "broadcasts"), [("10MB", 1), ("64k", 1), ("1k", 0), ("1000b", 0), ("-1", 0)]
+)
+def test_a_filter_is_broadcast_only_within_the_sessions_limit(spark, model, threshold, broadcasts):
+    docs, context = documents(spark, [*TRAINING, *odd_rows()]), spark.sparkContext
+    expected = Counter(rows_of(with_lm_score(docs, model)))
+    with (
+        overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}),
+        mock.patch.object(context, "broadcast", wraps=context.broadcast) as broadcast,
+    ):
+        assert Counter(rows_of(with_lm_score(docs, model))) == expected
+    assert broadcast.call_count == broadcasts
+
+
+def test_a_rack_may_arrive_in_several_batches(spark, model):
+    docs = documents(spark, TRAINING)
+    one_rack_row_by_row = {
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "1",
+    }
+    with overridden(spark, one_rack_row_by_row):
+        at_shards = with_lm_score(docs, model, ProbeLimits(0, block_bytes=2000))
+    assert Counter(rows_of(at_shards)) == Counter(rows_of(with_lm_score(docs, model)))
+
+
+def test_unigram_scoring_takes_a_large_partition_in_small_batches(spark, model):
+    @F.arrow_udf("bigint")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.repeat(texts.nbytes, len(texts))
+
+    text = F.concat(F.repeat(F.lit("x" * 999 + " "), 100), F.col("id").cast("string"))
+    docs = spark.range(300, numPartitions=1).select(text.alias("text"))
+    before = spark.conf.getAll
+    result = unigram_scores(docs.withColumn("batch", batch_bytes("text")), model.vocabulary)
+    rows = result.collect()
+    assert [row.n_tokens for row in rows] == [102] * 300
+    assert max(row.batch for row in rows) < 5 * SLICE_BYTES
+    assert spark.conf.getAll == before
+
+
 def test_an_ngram_travels_to_its_shard_once_per_block(spark, model):
     asked, answers = [], StoredFilter._answers
 
@@ -146,3 +190,21 @@ def test_the_filter_never_underestimates_and_seldom_overestimates():
     words = bloom.build_shard(keys, levels)
     probed = bloom.Shards([words]).probe(keys)
     assert (probed >= levels).all() and (probed > levels).mean() < 0.01
+
+
+def test_a_probe_takes_less_memory_than_its_keys():
+    keys = np.random.default_rng(0).integers(0, 2**64, 1_000_000, np.uint64)
+    shards = bloom.Shards([bloom.build_shard(keys, np.ones(len(keys), int))])
+    tracemalloc.start()
+    try:
+        assert shards.probe(keys).all()
+        assert tracemalloc.get_traced_memory()[1] < keys.nbytes
+    finally:
+        tracemalloc.stop()
+
+
+def test_keys_that_differ_only_in_their_low_bits_are_put_in_order():
+    rng = np.random.default_rng(0)
+    high = rng.choice(rng.integers(0, 2**64, 20, np.uint64), 5000)
+    keys = high ^ rng.integers(0, 100, len(high), np.uint64)
+    assert (stored_filter._ascending(keys) == np.argsort(keys, kind="stable")).all()
