lm_scoring: score texts where they are stored

Symptom: Scoring 0.51 GB of documents wrote 3,588 MB of shuffle and read 4,154 MB.
Evidence: The texts were stored, then shuffled into blocks (566 MB) and read back twice. To fit the disk this ran in four waves, and each wave shuffled the whole filter again.
Fix: Store the texts bucketed by block, so that only keys and answers travel and one pass fits the disk. The session now creates and drops a short-lived table for this.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 830 -> 816 s, shuffle 3.86 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 5.75 -> 4.83 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 5672 -> 5655 s, shuffle 36.50 -> 24.42 GB, spill 0.00 -> 0.00 GB, read 55.17 -> 47.15 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 478 -> 478 MB; with hot keys, at 0.6 GB of input CPU 468 -> 473 s, shuffle 1.19 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.46 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -94,7 +94,8 @@ def with_lm_score(
 ) -> DataFrame:
     """Add ``score``, the model's log10 probability of the whole text with its end.
 
-    It is finite and never above 0. A null or empty text scores its end alone.
+    It is finite and never above 0. A null or empty text scores its end alone. With a filter too
+    large to broadcast ``docs`` is read twice, so it should be a plain scan or a materialized table.
     """
     smoothing = _Smoothing(model.settings, model.vocabulary.total + model.vocabulary.distinct + 1)
     keys_of = partial(_ngram_keys, order=model.settings.order)

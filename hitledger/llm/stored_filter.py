@@ -2,16 +2,17 @@
 
 A broadcast passes through the driver and leaves a copy in every Python worker, so it serves only
 a filter as small as the tables that the session itself broadcasts. A larger one stays in its
-table, and is probed by exchange: texts are dealt into blocks, and each block sends its distinct
+table, and is probed by exchange: texts are stored in blocks, and each block sends its distinct
 keys to the racks, runs of consecutive shards, that hold them. A question is one row per block and
 rack, and its answer has a byte per key. So a frequent key travels once per block and can make no
-task larger than another, and a task holds one block or one rack at a time.
+task larger than another, and a task holds one block or one rack at a time. The answers return to
+the stored blocks, so no text is shuffled.
 """
 
+import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pandas as pd
@@ -25,14 +26,12 @@ from hitledger.llm.arrays import Ragged, run_starts
 from hitledger.llm.corpus import whole_text
 from hitledger.llm.tasks import apply_to_text, slices, small_footprint
 from hitledger.settings import broadcast_threshold
-from hitledger.sources.scratch import materialize, staged
+from hitledger.sources.scratch import materialize, staged, staged_in_buckets
 
 # A row weighs on its block as much as this many bytes of text, which bounds a block's rows.
 _ROW_WEIGHT = 64
 # A rack is copied for every so many blocks, so that much text on few racks still makes many tasks.
 _BLOCKS_PER_LANE = 16
-# Questions are larger than their texts. Blocks go in waves, so only a part is on disk at a time.
-_WAVES = 4
 
 KeysOf = Callable[[pa.Array], Ragged]
 ScoresOf = Callable[[Ragged], pa.Array]
@@ -89,22 +88,10 @@ class StoredFilter:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         fitting = limits.rack_bytes * self.shards // max(self.size_bytes, 1)
         per_rack = max(min(fitting, self.shards // partitions), 1)
-        # The numbers are stored, so a task that is run again finds the same rows in its block.
-        numbered = docs.select(
-            F.struct("*").alias("row"),
-            F.monotonically_increasing_id().alias("number"),
-            (F.octet_length(whole_text()) + _ROW_WEIGHT).alias("weight"),
-        )
-        with small_footprint(spark), staged(spark, numbered) as rows:
-            count = (rows.agg(F.sum("weight")).first()[0] or 0) // limits.block_bytes + 1
-            dealt = rows.select("row", F.pmod(F.xxhash64("number"), count).alias("block"))
-            waves = min(-(-count // spark.sparkContext.defaultParallelism), _WAVES)
-            parts = (dealt.where(F.col("block") % waves == wave) for wave in range(waves))
-            scored = [
-                materialize(self._scored(part, keys_of, scores_of, per_rack, count // waves))
-                for part in parts
-            ]
-        return reduce(DataFrame.union, scored)
+        dealt, count = _in_blocks(docs, limits.block_bytes)
+        # The blocks are stored, so a task that is run again finds the same rows in its block.
+        with small_footprint(spark), staged_in_buckets(dealt, "block", count) as stored:
+            return self._scored(stored, keys_of, scores_of, per_rack, count)
 
     def _scored(
         self, dealt: DataFrame, keys_of: KeysOf, scores_of: ScoresOf, per_rack: int, count: int
@@ -131,11 +118,12 @@ class StoredFilter:
 
         blocks = dealt.groupBy("block")
         questions = blocks.applyInArrow(ask, "block bigint, rack bigint, keys array<bigint>")
-        answers = self._answers(questions, per_rack, count).groupBy("block")
         returns = StructType([dealt.schema["row"], StructField("score", DoubleType())])
-        scored = blocks.cogroup(answers).applyInArrow(score, returns)
         row = F.col("row").withField("score", F.col("score")).alias("row")
-        return scored.select(row).select("row.*")
+        # Storing the small answers frees the questions' disk before the scored texts need it.
+        with staged(dealt.sparkSession, self._answers(questions, per_rack, count)) as answers:
+            scored = blocks.cogroup(answers.groupBy("block")).applyInArrow(score, returns)
+            return materialize(scored.select(row).select("row.*"))
 
     def _answers(self, questions: DataFrame, per_rack: int, blocks: int) -> DataFrame:
         """The ``levels`` of each question's keys. A rack's questions stream by right after it."""
@@ -165,16 +153,36 @@ class StoredFilter:
             F.expr(f"shard DIV {per_rack}").alias("rack"),
             F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"),
         )
+        # Each lane of a rack has a task of its own; hashing would put several into one.
+        task = (F.col("rack") * lanes + F.col("lane")).cast("int")
         return (
             questions.withColumn("lane", F.col("block") % lanes)
             .unionByName(racks, allowMissingColumns=True)
-            .repartition("rack", "lane")
+            .repartitionById(-(-shards // per_rack) * lanes, task)
             .sortWithinPartitions("rack", F.asc_nulls_first("block"))
             .select("block", "rack", "keys", "shard", "words")
             .mapInArrow(answer, "block bigint, rack bigint, levels array<tinyint>")
         )
 
 
+def _in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """Each ``row`` with its ``block`` of about ``block_bytes``, and the number of blocks.
+
+    The partitions are laid end to end by weight, and each deals its rows into the blocks that it
+    covers. The weights affect only the balance of the blocks, never a score.
+    """
+    partition = F.spark_partition_id()
+    weight = F.sum(F.octet_length(whole_text()) + _ROW_WEIGHT)
+    weights = dict(docs.groupBy(partition).agg(weight).collect())
+    partitions = max(weights, default=0) + 1
+    offsets = list(accumulate((weights.get(number, 0) for number in range(partitions)), initial=0))
+    bounds = F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")
+    start, stop = bounds[partition % partitions], bounds[partition % partitions + 1]
+    block = F.floor((start + F.rand(seed=0) * (stop - start)) / block_bytes)
+    dealt = docs.select(F.struct("*").alias("row"), block.alias("block"))
+    return dealt, offsets[-1] // block_bytes + 1
+
+
 def _words_by_shard(rows: pa.Table | pa.RecordBatch) -> dict[int, bytes]:
     stored = rows.select(["shard", "words"]).drop_null()
     return dict(zip(stored["shard"].to_pylist(), stored["words"].to_pylist()))

@@ -1,6 +1,7 @@
 """Intermediate results that outlive the executors that computed them."""
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, ExitStack, contextmanager
 
@@ -39,6 +40,23 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         yield _write_and_read(spark, rows, path)
 
 
+@contextmanager
+def staged_in_buckets(rows: DataFrame, key: str, buckets: int) -> Iterator[DataFrame]:
+    """``staged`` in buckets of ``key``, so that grouping by it needs no shuffle.
+
+    A task writes a file for each bucket that it has rows of, so it should hold few keys. Spark
+    knows buckets only from its catalog, where the table has a new name during the block.
+    """
+    spark, name = rows.sparkSession, f"hitledger_stage_{uuid.uuid4().hex}"
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    with short_lived_folder(spark, "stage") as path:
+        try:
+            rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path)
+            yield spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 class Workspace(ExitStack):
     """A block whose intermediate tables are all removed at its end."""
 

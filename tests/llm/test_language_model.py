@@ -8,6 +8,7 @@ from unittest import mock
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hitledger.llm import bloom, queries, stored_filter
@@ -157,6 +158,34 @@ def test_an_ngram_travels_to_its_shard_once_per_block(spark, model):
     assert 0 < len(asked) == len(set(asked)) < 15
 
 
+def test_scoring_at_the_shards_shuffles_the_filter_once_and_the_texts_never(spark, model):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().simpleString())
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", recording):
+        with_lm_score(documents(spark, TRAINING), model, ProbeLimits(0, block_bytes=2000))
+    # One exchange takes the questions and the filter to the racks, and one brings the answers back.
+    assert sum(plan.count("Exchange") for plan in plans) == 2
+
+
+def test_odd_rows_in_uneven_and_empty_partitions_keep_their_scores(spark, model):
+    docs = documents(spark, [*TRAINING, *odd_rows()]).repartition(9, F.length("text") % 3)
+    at_shards = with_lm_score(docs, model, ProbeLimits(0, block_bytes=20_000))
+    assert Counter(rows_of(at_shards)) == Counter(rows_of(with_lm_score(docs, model)))
+
+
+def test_blocks_are_even_and_span_few_of_the_uneven_partitions(spark):
+    text = F.expr("repeat('x', if(id < 1000, 2000, 100))").alias("text")
+    dealt, count = stored_filter._in_blocks(spark.range(0, 8000, 1, 4).select(text), 400_000)
+    blocks = dealt.withColumn("partition", F.spark_partition_id()).groupBy("block")
+    sizes = blocks.agg(F.sum(F.length("row.text")), F.count_distinct("partition")).collect()
+    assert max(size for _, size, _ in sizes) < 500_000
+    assert sum(partitions for _, _, partitions in sizes) < count + 4
+
+
 def test_no_rows_are_scored_at_the_shards_without_error(spark, model):
     assert with_lm_score(documents(spark, []), model, ProbeLimits(0)).isEmpty()
 

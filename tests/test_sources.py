@@ -182,6 +182,17 @@ def test_staged_rows_are_removed_after_their_block(spark):
     assert not folder.exists() and folder.parent.exists()
 
 
+def test_rows_in_buckets_are_grouped_in_place_and_removed_even_after_an_error(spark):
+    rows = spark.range(100).selectExpr("id", "id % 5 AS key")
+    with pytest.raises(InterruptedError), scratch.staged_in_buckets(rows, "key", 3) as stored:
+        files, counts = stored.inputFiles(), stored.groupBy("key").count()
+        assert "Exchange" not in counts._jdf.queryExecution().simpleString()
+        assert dict(counts.collect()) == dict.fromkeys(range(5), 20)
+        raise InterruptedError
+    assert files and not any(Path(file.removeprefix("file:")).exists() for file in files)
+    assert not spark.catalog.listTables(pattern="hitledger_stage_*")
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
