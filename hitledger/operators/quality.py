repeated_lines: shuffle each line once

Symptom: Finding repeats in 53 MB of log wrote and read 339 MB of shuffle.
Evidence: The lines were shuffled by text and file (148 MB) and again by text (191 MB). Most occur once, so the two steps folded 3.29 million rows to just 3.26 million.
Fix: Shuffle by text once, and count copies and files in one window. Only lines frequent enough to overload a task are still folded in two steps.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 324 -> 284 s, shuffle 3.96 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.99 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 604 -> 201 MB; at 6 GB of input CPU 1243 -> 949 s, shuffle 23.98 -> 10.15 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 5.95 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 805 -> 201 MB; with hot keys, at 1 GB of input CPU 381 -> 280 s, shuffle 3.96 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.99 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 604 -> 201 MB.

@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitledger.functions import clf
@@ -15,6 +15,7 @@ from hitledger.operators.parsing import (
     with_clean_fields,
     with_fields,
 )
+from hitledger.operators.skew import has_hot_key
 from hitledger.sources.scratch import materialize
 
 TEXT_FIELDS = ("host", "method", "endpoint", "protocol")
@@ -133,13 +134,38 @@ def line_damage_report(lines: DataFrame) -> DataFrame:
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """The non-empty lines that occur more than once, a sign of double deliveries.
 
-    ``lines`` needs ``line_id`` and ``file_id``. Copies are folded before each shuffle, so a
-    line repeated without end costs no more than any other.
+    ``lines`` needs ``line_id`` and ``file_id``. It is counted right away and read up to twice more
+    later, so it should be a plain scan or a materialized table. Most lines have no copy to be
+    folded with, and are shuffled once as they are. A line repeated without end is folded first.
     """
-    per_file = (
-        lines.where(F.col("value") != "")
-        .groupBy("value", "file_id")
-        .agg(F.count("*").alias("copies"), F.min("line_id").alias("line_id"))
+    lines = lines.where(F.col("value") != "")
+    is_hot = has_hot_key(lines, "value")
+    ordinary = _repeats_by_sorting(lines.where(~is_hot))
+    return ordinary.unionByName(_repeats_by_folding(lines.where(is_hot)))
+
+
+def _repeats_by_sorting(lines: DataFrame) -> DataFrame:
+    """One shuffle puts a line's copies in order of file, so the last one has ranked all files."""
+    by_file = Window.partitionBy("value").orderBy("file_id")
+    so_far = by_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        lines.select(
+            F.min("line_id").over(so_far).alias("first_line_id"),
+            F.min_by("file_id", "line_id").over(so_far).alias("first_file_id"),
+            "value",
+            F.count("*").over(so_far).alias("copies"),
+            F.dense_rank().over(by_file).cast("bigint").alias("n_files"),
+            F.lead(F.lit(False), default=True).over(by_file).alias("is_last"),
+        )
+        .where("is_last AND copies > 1")
+        .drop("is_last")
+    )
+
+
+def _repeats_by_folding(lines: DataFrame) -> DataFrame:
+    """Two shuffles, with a line's copies folded before each, so that no task gets them all."""
+    per_file = lines.groupBy("value", "file_id").agg(
+        F.count("*").alias("copies"), F.min("line_id").alias("line_id")
     )
     return (
         per_file.groupBy("value")
