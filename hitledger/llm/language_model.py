lm_scoring: take token counts from the vocabulary

Symptom: On 0.51 GB of documents, building the filter took 909 MB of the query's 2,622 MB of shuffle.
Evidence: Every run of texts sent its own counts of single tokens to the shards, although the vocabulary had just summed them exactly.
Fix: Send each token's count once, from the vocabulary, and count only longer n-grams in the texts. The filter and the scores stay the same. The block offsets now use the shared helper for array literals.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 830 -> 816 s, shuffle 3.86 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 5.75 -> 4.83 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 5672 -> 5655 s, shuffle 36.50 -> 24.42 GB, spill 0.00 -> 0.00 GB, read 55.17 -> 47.15 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 478 -> 478 MB; with hot keys, at 0.6 GB of input CPU 468 -> 473 s, shuffle 1.19 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.46 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hitledger.llm import bloom
 from hitledger.llm.arrays import GOLDEN, Ragged, hash_strings, mix, run_starts
@@ -26,6 +27,8 @@ from hitledger.llm.tasks import in_slices, small_footprint
 from hitledger.llm.vocabulary import Vocabulary, count_vocabulary, tokens_of
 
 _KEYS_BEFORE_SHUFFLE = 1 << 20
+# Counts are shuffled as 32-bit numbers, so a larger one goes in several parts.
+_MAX_PART = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -60,17 +63,6 @@ def train_language_model(
         vocabulary = count_vocabulary(docs)
     shards = vocabulary.total * settings.order // settings.shard_keys + 1
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
-        for batch in in_slices(batches):
-            keys = _ngram_keys(batch["text"], settings.order).values
-            pending.append(keys[keys != 0])
-            if sum(map(len, pending)) >= _KEYS_BEFORE_SHUFFLE * settings.order:
-                yield _counts_by_shard(np.concatenate(pending), shards)
-                pending = []
-        if pending:
-            yield _counts_by_shard(np.concatenate(pending), shards)
-
     def build(parts: pa.Table) -> pa.Table:
         keys, counts = (parts[name].combine_chunks().flatten() for name in ("keys", "counts"))
         numbers, distinct = pd.factorize(keys.to_numpy().view(np.uint64))
@@ -80,8 +72,7 @@ def train_language_model(
         return pa.table({"shard": parts["shard"][:1], "words": [words.tobytes()]})
 
     built = (
-        docs.select(whole_text().alias("text"))
-        .mapInArrow(count, "shard bigint, keys array<bigint>, counts array<int>")
+        _partial_counts(docs, vocabulary, settings.order, shards)
         .groupBy("shard")
         .applyInArrow(build, "shard bigint, words binary")
     )
@@ -130,6 +121,10 @@ def _typical_counts(levels: np.ndarray, least: int) -> np.ndarray:
     return np.append(0, np.sqrt(lowest * (2 * lowest - 1)))[levels]
 
 
+def _token_keys(tokens: pa.Array) -> np.ndarray:
+    return hash_strings(tokens) | 1
+
+
 def _ngram_keys(texts: pa.Array, order: int) -> Ragged:
     """For each token of a text in turn, the keys of the n-grams of each size that end with it.
 
@@ -137,18 +132,52 @@ def _ngram_keys(texts: pa.Array, order: int) -> Ragged:
     """
     tokens, distinct = tokens_of(texts)
     positions = Ragged.ranges(np.zeros(len(tokens), np.int64), tokens.lengths).values
-    by_order = [(hash_strings(distinct) | 1)[tokens.values]]
+    by_order = [_token_keys(distinct)[tokens.values]]
     for size in range(2, order + 1):
         longer = mix(np.roll(by_order[-1], 1) * GOLDEN + by_order[0]) << 1
         by_order.append(np.where(positions >= size - 2, longer, 0))
     return Ragged(np.stack(by_order, axis=1).ravel(), tokens.offsets * order)
 
 
-def _counts_by_shard(keys: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Sum equal keys, so that a hot n-gram travels once, and pack them into a row per shard."""
-    distinct, counts = np.unique(keys, return_counts=True)
-    owners = bloom.shard_of(distinct, shards)
+def _partial_counts(docs: DataFrame, vocabulary: Vocabulary, order: int, shards: int) -> DataFrame:
+    """Rows of a ``shard``, some of its ``keys``, and ``counts`` that add up to theirs.
+
+    Single tokens are already summed in the vocabulary. Longer n-grams are summed over a run of
+    texts, so that a hot one travels once for the run.
+    """
+
+    def of_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = _token_keys(batch["token"])
+            ascending = np.argsort(keys)
+            yield _counts_by_shard(keys[ascending], batch["count"].to_numpy()[ascending], shards)
+
+    def of_longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending = []
+        for batch in in_slices(batches):
+            keys = _ngram_keys(batch["text"], order).values.reshape(-1, order)[:, 1:]
+            pending.append(keys[keys != 0])
+            if sum(map(len, pending)) >= _KEYS_BEFORE_SHUFFLE * order:
+                yield summed(pending)
+                pending = []
+        if pending:
+            yield summed(pending)
+
+    def summed(keys: list[np.ndarray]) -> pa.RecordBatch:
+        return _counts_by_shard(*np.unique(np.concatenate(keys), return_counts=True), shards)
+
+    left = F.explode(F.sequence("count", F.lit(1), F.lit(-_MAX_PART))).alias("left")
+    part = F.least("left", F.lit(_MAX_PART)).alias("count")
+    tokens = vocabulary.counts.select("token", left).select("token", part)
+    texts = docs.select(whole_text().alias("text"))
+    schema = "shard bigint, keys array<bigint>, counts array<int>"
+    return texts.mapInArrow(of_longer, schema).union(tokens.mapInArrow(of_tokens, schema))
+
+
+def _counts_by_shard(keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Pack ascending keys and their counts into a row per shard."""
+    owners = bloom.shard_of(keys, shards)
     starts = run_starts(owners)
-    packed = Ragged(distinct.view(np.int64), np.append(starts, len(distinct)))
+    packed = Ragged(keys.view(np.int64), np.append(starts, len(keys)))
     columns = [owners[starts], packed.to_arrow(), packed.holding(counts.astype("i4")).to_arrow()]
     return pa.record_batch(columns, ["shard", "keys", "counts"])

@@ -9,7 +9,6 @@ task larger than another, and a task holds one block or one rack at a time. The
 the stored blocks, so no text is shuffled.
 """
 
-import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
@@ -19,8 +18,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from hitledger.functions.arrays import constant_array
 from hitledger.llm import bloom
 from hitledger.llm.arrays import Ragged, run_starts
 from hitledger.llm.corpus import whole_text
@@ -176,7 +176,7 @@ def _in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     weights = dict(docs.groupBy(partition).agg(weight).collect())
     partitions = max(weights, default=0) + 1
     offsets = list(accumulate((weights.get(number, 0) for number in range(partitions)), initial=0))
-    bounds = F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")
+    bounds = constant_array(offsets, LongType())
     start, stop = bounds[partition % partitions], bounds[partition % partitions + 1]
     block = F.floor((start + F.rand(seed=0) * (stop - start)) / block_bytes)
     dealt = docs.select(F.struct("*").alias("row"), block.alias("block"))

@@ -11,11 +11,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from hitledger.llm import bloom, queries, stored_filter
+from hitledger.llm import bloom, language_model, queries, stored_filter
 from hitledger.llm.language_model import ModelSettings, train_language_model, with_lm_score
 from hitledger.llm.stored_filter import ProbeLimits, StoredFilter
 from hitledger.llm.tasks import SLICE_BYTES
-from hitledger.llm.vocabulary import count_vocabulary, unigram_scores
+from hitledger.llm.vocabulary import Vocabulary, count_vocabulary, unigram_scores
 from hitledger.settings import overridden
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import documents, odd_rows, prose, stored_rows, write_corpus
@@ -190,6 +190,37 @@ def test_no_rows_are_scored_at_the_shards_without_error(spark, model):
     assert with_lm_score(documents(spark, []), model, ProbeLimits(0)).isEmpty()
 
 
+def counts_sent(docs, vocabulary):
+    rows = language_model._partial_counts(docs, vocabulary, order=2, shards=3).collect()
+    return [pair for row in rows for pair in zip(row["keys"], row["counts"])]
+
+
+def test_a_token_travels_to_its_shard_once_in_all_of_training(spark):
+    docs = documents(spark, TRAINING).repartition(4)
+    vocabulary = count_vocabulary(docs)
+    of_tokens = [count for key, count in counts_sent(docs, vocabulary) if key & 1]
+    assert (len(of_tokens), sum(of_tokens)) == (vocabulary.distinct, vocabulary.total)
+
+
+def test_token_counts_beyond_32_bits_reach_their_shards_whole(spark):
+    counts = [1, 2**31 - 1, 2**31, 2**32 - 2, 10**11]
+    table = spark.createDataFrame([(str(n), n) for n in counts], "token string, count bigint")
+    totals = Counter()
+    for key, count in counts_sent(documents(spark, []), Vocabulary(table, sum(counts), 5)):
+        totals[key] += count
+    assert sorted(totals.values()) == counts
+
+
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_the_filter_of_odd_rows_is_that_of_their_exact_counts(spark, order):
+    texts = pa.array([text or "" for _, text in odd_rows()])
+    keys = language_model._ngram_keys(texts, order).values
+    keys, counts = np.unique(keys[keys != 0], return_counts=True)
+    trained = train_language_model(documents(spark, odd_rows()), ModelSettings(order))
+    [shard] = trained.filter.table.collect()
+    assert shard.words == bloom.build_shard(keys, bloom.quantise(counts)).tobytes()
+
+
 def test_word_order_matters(spark, model):
     docs = documents(spark, [(1, "the cat sat on the mat."), (2, "mat. the on sat cat the")])
     fluent, shuffled = with_lm_score(docs, model).orderBy("doc_id").collect()
